@@ -30,7 +30,8 @@ _READABLE_DATES = ", ".join(
 
 CATALOG_CLEANUP_SQL = f"""
     WITH parsed AS (
-        SELECT lower(rtrim(part_no, ' ')) AS item_key, coalesce(trim(catalog_date, ' '), '') AS text,
+        SELECT lower(rtrim(part_no, ' ')) AS item_key,
+               coalesce(trim(catalog_date, ' '), '') AS text,
                coalesce({_READABLE_DATES}) AS parsed_date
         FROM item_catalog
     )

@@ -73,7 +73,8 @@ ASSORTMENT_SNAPSHOT_DIFF_SQL = f"""
         FROM item_events GROUP BY item_key
     )
     SELECT item_key,
-           if(at_start, if(at_end, 'Change', 'Delete'), if(at_end, 'Add', 'Inactive')) AS net_status,
+           if(at_start, if(at_end, 'Change', 'Delete'), if(at_end, 'Add', 'Inactive'))
+               AS net_status,
            count(*) AS rows_between, max(process_date) AS last_process_date
     FROM dated JOIN states USING (item_key)
     WHERE process_date >= '2023-07-01' AND process_date < '2024-01-01' GROUP BY ALL

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.feed.items import tracked_item_numbers, with_item_key
+from shelfwatch.feed.items import tracked_item_numbers, tracked_rows, with_item_key
 from shelfwatch.functions.dates import has_catalog_date
 from shelfwatch.functions.keys import has_prefix, key_has_prefix, match_key
 from shelfwatch.history.log import dated_actions, latest_tallies

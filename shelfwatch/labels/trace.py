@@ -42,7 +42,8 @@ def label_evidence(items: DataFrame, history: DataFrame, catalog: DataFrame) ->
     """Each label of each item, next to the history row and catalog date that gave it."""
     # Equal history rows go through the second join as one, so that it is never many to many.
     tied = _latest_rows(history).groupBy("item_key", "process_date", "action").count()
-    latest = materialize(items.join(tied, "item_key", "left").fillna(1, ["count"]))
+    found = items.join(tied, "item_key", "left").fillna(1, ["count"])
+    latest = materialize(found.select(*items.columns, "process_date", "action", "count"))
     most_ties = latest.agg(F.max("count")).first()[0] or 1
     status = status_of(is_delete(), has_catalog_date("catalog_date"))
     labelled = catalog_lookup(latest, catalog).withColumn("status", status)

@@ -63,10 +63,12 @@ def mail_pickup_overlap(
 
 
 def message_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each message, the run that is due to pick it up and the date its items are reported on."""
+    """For each message, the run that is due to pick it up and the day that this run reports on."""
     run_date = dates.next_business_day(dates.day_of("received_at"))
     return Tables(spark, data_dir).messages.select(
-        "message_id", run_date.alias("run_date"), dates.status_date_of(run_date).alias("status_date")
+        "message_id",
+        run_date.alias("run_date"),
+        dates.status_date_of(run_date).alias("status_date"),
     )
 
 

@@ -61,13 +61,13 @@ def suggest_header_mappings(
         # There are 14 columns and at most a few thousand shapes.
         .join(F.broadcast(_shape_shares(feed_cells)), ["suggested_header", "looks"], "left")
     )
-    total = F.sum("cells")
+    total, overlap = F.sum("cells"), F.sum(F.sqrt(F.col("cells") * F.col("share")))
     scored = (
         per_shape.groupBy(*_COLUMN, "suggested_header")
         .agg(
             F.try_divide(F.sum("known"), total).alias("known_values"),
             # The Bhattacharyya coefficient of the two distributions of shapes.
-            F.try_divide(F.sum(F.sqrt(F.col("cells") * F.col("share"))), F.sqrt(total)).alias("shape"),
+            F.try_divide(overlap, F.sqrt(total)).alias("shape"),
         )
         .fillna(0.0, ["known_values", "shape"])
         .withColumn("wording", _wording(F.col("header"), F.col("suggested_header")))

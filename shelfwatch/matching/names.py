@@ -74,7 +74,7 @@ def _bundles(feed: DataFrame) -> DataFrame:
 
 
 def _candidates(bundles: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of bundles that share a signature, with their words and items as ``a`` and ``b``."""
+    """The pairs of bundles that share a signature, with their contents as ``a`` and ``b``."""
     signatures = materialize(
         _remainders(bundles, threshold).unionByName(_rare_words(bundles, threshold))
     )
@@ -92,8 +92,9 @@ def _candidates(bundles: DataFrame, threshold: float) -> DataFrame:
     joined, pair_count = pairs, pairs.count()
     for side in "ab":
         key = f"bundle_{side}"
-        contents = bundles.select(F.col("bundle").alias(key), F.struct("words", "items").alias(side))
-        joined = lookup_join(joined, contents, [key], profile=KeyProfile.of(pairs, [key], pair_count))
+        contents = bundles.select("bundle", F.struct("words", "items")).toDF(key, side)
+        profile = KeyProfile.of(pairs, [key], pair_count)
+        joined = lookup_join(joined, contents, [key], profile=profile)
     return joined
 
 
@@ -104,14 +105,18 @@ def _spare_words(share: float) -> Column:
 
 def _remainders(bundles: DataFrame, threshold: float) -> DataFrame:
     """Signatures of short names: a remainder, and how many words the name sought has dropped."""
-    hashes = F.col("hashes")
+    hashes, nothing = F.col("hashes"), F.lit(0).cast("long")
+
+    def xor(first: Column, second: Column) -> Column:
+        return first.bitwiseXOR(second)
 
     def later_pairs(first: Column, index: Column) -> Column:
-        return F.transform(F.slice(hashes, index + 2, F.size(hashes)), lambda it: it.bitwiseXOR(first))
+        later = F.slice(hashes, index + 2, F.size(hashes))
+        return F.transform(later, lambda second: xor(first, second))
 
     # A set of words hashes to the XOR of its words, so dropping a word is one more XOR.
     ways_to_drop = F.array(
-        F.array(F.lit(0).cast("long")),
+        F.array(nothing),
         F.when(F.col("spare") >= 1, hashes),
         F.when(F.col("spare") >= 2, F.flatten(F.transform(hashes, later_pairs))),
     )
@@ -121,7 +126,7 @@ def _remainders(bundles: DataFrame, threshold: float) -> DataFrame:
         bundles.withColumn("spare", _spare_words(threshold))
         .where(F.col("spare") <= _MAX_DROPPED_WORDS)
         .withColumn("hashes", F.transform("words", lambda word: F.xxhash64("maker", word)))
-        .withColumn("whole", F.aggregate(hashes, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)))
+        .withColumn("whole", F.aggregate(hashes, nothing, xor))
         .select("*", F.posexplode(ways_to_drop).alias("dropped", "ways"))
         .withColumn("sought_dropped", F.explode(F.sequence(F.lit(0), dropped)))
         .where(similarity >= threshold)

@@ -22,7 +22,7 @@ _DOUBT = 2
 
 def learn_word_votes(examples: DataFrame) -> DataFrame:
     """From items with ``words`` and ``sin``: each word's ``predicted_sin`` and ``weight``."""
-    sightings = examples.select(F.explode("words").alias("word"), "sin").groupBy("word", "sin").count()
+    sightings = examples.withColumn("word", F.explode("words")).groupBy("word", "sin").count()
     purity = F.max("count") / (F.sum("count") + _DOUBT)
     return sightings.groupBy("word").agg(
         F.max_by("sin", F.struct("count", "sin")).alias("predicted_sin"),

@@ -67,7 +67,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _downward(edges)
     # The roots of one pass were merged further by the later ones.
     for index, (forest, size) in enumerate(reversed(forests)):
-        roots = roots.union(materialize(_to_roots(forest, size, roots, "root")) if index else forest)
+        merged = materialize(_to_roots(forest, size, roots, "root")) if index else forest
+        roots = roots.union(merged)
     return roots
 
 

@@ -49,13 +49,14 @@ from shelfwatch.storage.folders import Folder
 log = logging.getLogger(__name__)
 
 _SERVED = Table("stores", STORES)
-_ROUTED = Table("rows", T.StructType([*STORE_REPORT.struct(), T.StructField("row_no", T.LongType())]))
+_ROUTED = Table("rows", T.StructType(list(STORE_REPORT.struct())).add("row_no", "long"))
 
 
 class Run:
     """One run of the job, named by its date and config. Creating it validates the config.
 
     With ``resume`` it continues the run of that name, if that is the one in the output folder.
+    ``source`` keeps a run on the mailbox from continuing one on a folder.
     """
 
     def __init__(
@@ -66,6 +67,7 @@ class Run:
         output_dir: str,
         settings: Settings = Settings(),
         resume: bool = True,
+        source: str = "mail",
     ):
         self._stores = require_stores(tables.routing_configs, config_name)
         self._tables, self._spark = tables, tables.spark
@@ -78,9 +80,9 @@ class Run:
             for step in ("mail", "ingest", "routed", "outbox")
         )
 
-        name = f"{run_date}_{quote(config_name, safe='')}" + ("" if resume else "_once")
+        name = f"{run_date}_{quote(config_name, safe='')}_{source}"
         marker = Folder(self._spark, f"{run_dir}/_run")
-        previous = marker.names()
+        previous = marker.file_names()
         if resume and previous == [name]:
             log.info("resuming run %s", name)
             return
@@ -92,7 +94,8 @@ class Run:
 
     def prepare_from_mail(self) -> None:
         """Land, parse, label and route the run's mail. Stops if all workbooks lack a column."""
-        if not self.mail.exists():
+        # Until a feed is accepted, mail is fetched anew: a correction may have come in.
+        if not self.ingest.exists():
             land_attachments(
                 self._tables.messages,
                 self._tables.attachments,
@@ -124,7 +127,7 @@ class Run:
         rows = with_workbook_name(self.routed_rows())
         if stores is not None:
             rows = rows.join(stores, "store_name", "left_semi")
-        written = Folder(self._spark, self.reports_dir).names()
+        written = Folder(self._spark, self.reports_dir).file_names()
         missing = rows.where(~file_name_of(F.col("workbook")).isin(written))
         write_workbooks(missing, self.reports_dir, report_layout(self._settings))
 
@@ -187,7 +190,7 @@ def run_on_folder(
     Every call starts afresh, since the folder may have changed.
     """
     files = read_files(tables.spark, input_dir)
-    run = Run(tables, run_date, config_name, output_dir, settings, resume=False)
+    run = Run(tables, run_date, config_name, output_dir, settings, resume=False, source="folder")
     run.prepare(files)
     run.deliver()
     return run

@@ -15,7 +15,8 @@ PRODUCT = ("mfr", "part", "unit")
 
 
 def _current_products(feed: DataFrame) -> DataFrame:
-    return current_items(feed, "mfr_name", "part_number", "uom", "vendor_name", "sell_price").select(
+    items = current_items(feed, "mfr_name", "part_number", "uom", "vendor_name", "sell_price")
+    return items.select(
         "item_key",
         folded("mfr_name").alias("mfr"),
         folded("part_number").alias("part"),

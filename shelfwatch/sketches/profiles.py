@@ -76,8 +76,8 @@ def hot_values(history: DataFrame, feed: DataFrame, min_share: float = 0.0075) -
     }
     mentions = reduce(
         DataFrame.union,
-        (rows.toDF("text").withColumn("dimension", F.lit(name)) for name, rows in dimensions.items()),
-    )
+        (rows.select("*", F.lit(name)) for name, rows in dimensions.items()),
+    ).toDF("text", "dimension")
     lanes = frequent_values(mentions.where(F.rtrim("text") != ""), match_key("text"), ["dimension"])
     return (
         lanes.withColumn("total_rows", F.sum("row_count").over(Window.partitionBy("dimension")))

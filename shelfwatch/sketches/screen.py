@@ -52,4 +52,5 @@ def screen_items(feed: DataFrame, filter_dir: str) -> DataFrame:
     for word, bit in _bits().items():
         maybe_listed &= F.col(word).bitwiseAND(bit) != 0
     items = keyed_rows(feed).select("item_key").distinct().select("item_key", block)
-    return items.join(blocks, "block", "left").select("item_key", maybe_listed.alias("maybe_listed"))
+    probes = items.join(blocks, "block", "left")
+    return probes.select("item_key", maybe_listed.alias("maybe_listed"))

@@ -6,6 +6,7 @@ does not depend on its collation and no vendor's text can end up in a statement.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ class ItemDatabase:
     catalog: DatabaseTable
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_dict(cls, settings: Mapping) -> Self:
+        """Build the settings from parsed JSON with the same field names."""
+        tables = {name: DatabaseTable(**settings[name]) for name in ("history", "catalog")}
+        return cls(**{**settings, **tables})
+
     def read_history(self, spark: SparkSession) -> DataFrame:
         rows = self._read(spark, self.history, schemas.ITEM_HISTORY.names)
         return rows.withColumn("process_date", F.col("process_date").cast(schemas.TIME))

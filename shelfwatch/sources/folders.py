@@ -26,7 +26,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select(_file_name(), "content")
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """Like ``read_files``, as a stream that takes each name once, however old the file is."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     files = reader.load(folder, maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
@@ -36,7 +36,10 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 100_00
 def stream_table(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The rows of the Parquet files that are delivered to a folder, as a stream."""
+    """The rows of the Parquet files that are delivered to a folder, as a stream.
+
+    The files' names must be free of glob characters, which make Spark repeat files of a batch.
+    """
     reader = spark.readStream.format("parquet").schema(schema)
     return reader.load(folder, maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
 

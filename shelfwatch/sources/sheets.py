@@ -93,13 +93,12 @@ def _to_arrow(records: Iterable[tuple[int, xlsx.Cells | None]]) -> dict[str, pa.
 
 
 def has_header(header_text: Column) -> Column:
-    return F.array_contains("header", F.concat(F.lit(xlsx.TEXT), header_text))
+    return _column_no(header_text) > 0
 
 
 def cell_under(header_text: Column) -> Column:
     """The cell of a row below the leftmost header with exactly this text; null if there is none."""
-    position = F.array_position("header", F.concat(F.lit(xlsx.TEXT), header_text))
-    return F.get("cells", (position - 1).cast("int"))
+    return F.get("cells", _column_no(header_text) - 1)
 
 
 def cell_date(cell: Column) -> Column:
@@ -143,5 +142,9 @@ def stored_text(cell: Column) -> Column:
     return F.substr(cell, F.lit(2))
 
 
+def _column_no(header_text: Column) -> Column:
+    return F.array_position("header", F.concat(F.lit(xlsx.TEXT), header_text)).cast("int")
+
+
 def _split(cell: Column) -> tuple[Column, Column]:
     return F.substring(cell, 1, 1), stored_text(cell)

@@ -64,7 +64,7 @@ class Dataset:
 
     def commits(self) -> list[Commit]:
         """All completed writes, oldest first."""
-        fields = (name.split("_", 2) for name in self._markers.names())
+        fields = (name.split("_", 2) for name in self._markers.file_names())
         return [Commit(version, mode, unquote(batch)) for version, mode, batch in fields]
 
     def live_commits(self) -> list[Commit]:
@@ -117,8 +117,8 @@ class Dataset:
         """Folders of a table that no new reader needs: replaced and abandoned versions."""
         live = [f"version={commit.version}" for commit in self.live_commits()]
         root = Folder(self.spark, f"{self.path}/{table.name}")
-        newest = max(live, default="")
-        return [f"{root.uri}/{name}" for name in root.names() if name < newest and name not in live]
+        older = (name for name in root.folder_names() if name < max(live, default=""))
+        return [f"{root.uri}/{name}" for name in older if name not in live]
 
     def _commit(self, contents: Mapping[Table, DataFrame], mode: str, batch: str) -> None:
         # The random part keeps a new attempt clear of what a stopped one left behind.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -33,11 +35,11 @@ class Folder:
         self._fs.deleteOnExit(self._path)
         return self
 
-    def names(self) -> list[str]:
-        """The sorted names of its entries."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def file_names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isFile())
+
+    def folder_names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
     def add_marker(self, name: str) -> None:
         """Create an empty file, failing if it is already there."""
@@ -47,3 +49,6 @@ class Folder:
         self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
+
+    def _entries(self) -> Sequence:
+        return self._fs.listStatus(self._path) if self.exists() else []

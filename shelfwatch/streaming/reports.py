@@ -42,7 +42,8 @@ def follow_workbooks(
     """
 
     def process(batch: DataFrame, commit: Commit) -> None:
-        with cached(vendor_sheets(batch, sheet)) as records:
+        # Spark lists a batch's files again for each one with a glob character, as in "a [1].xlsx".
+        with cached(vendor_sheets(batch.dropDuplicates(["file_name"]), sheet)) as records:
             report = build_report(feed_rows(records), labeller, run_date, keep=LINEAGE)
             commit({WORKBOOK_REPORT: report, SET_ASIDE: set_aside_files(records)})
 
