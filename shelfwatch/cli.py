@@ -26,6 +26,7 @@ from shelfwatch.streaming import history, mail, reports
 # The packages that have a ``queries`` module.
 _TOPICS = "catalog feed history labels mail matching models plans pricing routing sketches".split()
 _STREAMS = ("workbooks", "store-reports", "updates", "item-state", "daily-counts", "mail")
+_PARSERS = {date: date.fromisoformat, int: int, float: float, Sequence[str]: str.split}
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -43,7 +44,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in ready_made_queries().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+            options = "".join(f" [{option}]" for option in _options_of(query))
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}{options}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -105,13 +107,26 @@ def _follow(tables: Tables, args: argparse.Namespace) -> None:
 
 
 def _query(tables: Tables, args: argparse.Namespace) -> None:
-    result = ready_made_queries()[args.name](tables.spark, tables.data_dir)
+    query = ready_made_queries()[args.name]
+    parsers, values = _options_of(query), {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        try:
+            values[name] = parsers[name](text)
+        except (KeyError, ValueError) as error:
+            raise InputError(f"{args.name} cannot take {name}={text}") from error
+    result = query(tables.spark, tables.data_dir, **values)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
 
+def _options_of(query: Callable[..., DataFrame]) -> dict[str, Callable[[str], object]]:
+    """A query's parameters after ``spark`` and ``data_dir``, each with a parser for its type."""
+    parameters = list(inspect.signature(query).parameters.values())[2:]
+    return {parameter.name: _PARSERS.get(parameter.annotation, str) for parameter in parameters}
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(
         tuple(args.prefixes), args.subject, args.feed_sheet, args.report_sheet, args.report_header
@@ -166,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("query", parents=[common], help="run a ready-made query")
     command.add_argument("name", choices=ready_made_queries(), metavar="NAME")
+    command.add_argument("--set", nargs="+", default=[], metavar="OPTION=VALUE", help="see 'list'")
     command.add_argument("--output", help="a new folder for the result as Parquet")
     command.set_defaults(run=_query, database=None, config_dir=None)
 

@@ -45,7 +45,7 @@ class ItemMaster:
     def upsert(self, batch: DataFrame) -> None:
         rows = keyed_rows(batch).select("item_key", *_RECORD, *ARRIVAL_ORDER)
         merged = self._dataset.read(_MERGED_ROWS)
-        with cached(unseen_rows(rows, merged, LINEAGE, "received_at")) as unseen:
+        with cached(unseen_rows(rows, merged, LINEAGE, ["received_at"])) as unseen:
             if unseen.count() == 0:
                 return
             records = unseen.withColumns(

@@ -33,8 +33,8 @@ def has_history_key() -> Column:
 
 
 def action_is(code: str) -> Column:
-    """Whether a history row has this action, compared like a key. Never null."""
-    return match_key("action").eqNullSafe(code.lower())
+    """Whether a history row has this one-letter action, compared like a key. Never null."""
+    return F.rtrim("action").isin(code.upper(), code.lower()).eqNullSafe(True)
 
 
 def is_delete() -> Column:

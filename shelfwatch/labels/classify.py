@@ -18,7 +18,7 @@ from shelfwatch.feed.items import tracked_item_numbers, tracked_rows, with_item_
 from shelfwatch.functions.dates import has_catalog_date
 from shelfwatch.functions.keys import has_prefix, key_has_prefix, match_key
 from shelfwatch.history.log import dated_actions, latest_tallies
-from shelfwatch.operators.joins import lookup_join, narrow_to
+from shelfwatch.operators.joins import fits_broadcast, lookup_join, narrow_to
 from shelfwatch.operators.rows import repeat_rows
 from shelfwatch.operators.skew import KeyProfile
 from shelfwatch.settings import TRACKED_PREFIXES
@@ -57,12 +57,12 @@ def item_facts(
     ``dated_rows``; null for a side without rows. Items that are not in ``feed`` may be left out,
     so a day's feed does not cause a shuffle of the whole history.
     """
-    sides = [dated_actions(history), catalog.withColumn("item_key", match_key("part_no"))]
-    sides = [side.where(key_has_prefix("item_key", prefixes)) for side in sides]
-    if feed is not None:
-        feed_size = feed.count()
-        sides = [narrow_to(side, with_item_key(feed), ["item_key"], feed_size) for side in sides]
-    actions, listings = sides
+    sides = dated_actions(history), catalog.withColumn("item_key", match_key("part_no"))
+    if feed is not None and fits_broadcast(feed.sparkSession, feed_size := feed.count()):
+        wanted = tracked_rows(feed, prefixes)
+        actions, listings = (narrow_to(side, wanted, ["item_key"], feed_size) for side in sides)
+    else:
+        actions, listings = (side.where(key_has_prefix("item_key", prefixes)) for side in sides)
     listed = listings.groupBy("item_key").agg(
         F.count("*").alias("catalog_rows"),
         F.count_if(has_catalog_date("catalog_date")).alias("dated_rows"),

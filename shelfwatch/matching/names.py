@@ -18,7 +18,8 @@ from shelfwatch.feed.items import current_items
 from shelfwatch.functions.text import folded, words
 from shelfwatch.operators.joins import lookup_join, tiled_join
 from shelfwatch.operators.ordered import OrderedGroups
-from shelfwatch.operators.skew import KeyProfile, shuffle_partitions
+from shelfwatch.operators.skew import KeyProfile
+from shelfwatch.session import shuffle_partitions
 from shelfwatch.storage.scratch import materialize
 
 _BUNDLE_ITEMS = 256

@@ -15,8 +15,8 @@ _DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 _TILE_ROWS = 128
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_MAX_BROADCAST_ROWS)))
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    return row_count <= int(spark.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_MAX_BROADCAST_ROWS)))
 
 
 def lookup_join(
@@ -56,7 +56,7 @@ def dimension_join(
     The dimension is counted unless ``row_bound`` already limits its number of rows.
     """
     size = dimension.count() if row_bound is None else row_bound
-    if size <= _broadcast_limit(rows.sparkSession):
+    if fits_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(dimension), list(keys), how)
     return lookup_join(rows, dimension, keys, how)
 
@@ -90,24 +90,27 @@ def narrow_to(
     With few enough wanted rows, their key hashes are broadcast and filter ``rows`` during the
     scan. Otherwise all rows stay. Either way the join itself is still to be done.
     """
-    if wanted_count > _broadcast_limit(rows.sparkSession):
+    if not fits_broadcast(rows.sparkSession, wanted_count):
         return rows
     hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def unseen_rows(
+    rows: DataFrame, seen: DataFrame, keys: Sequence[str], times: Sequence[str]
+) -> DataFrame:
     """The distinct ``rows`` whose keys are not in the stored table ``seen``; null equals null.
 
-    Rows with equal keys must have an equal, non-null ``time``. Only the span of times that occurs
+    Rows with equal keys must have equal, non-null ``times``. Only the span of times that occurs
     in ``rows`` is then read from ``seen``.
     """
-    kind = rows.schema[time].dataType
-    span = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    recent = seen.where(F.col(time).between(*(F.lit(end).cast(kind) for end in span)))
+    ends = (F.array(F.min(time), F.max(time)).cast("array<string>") for time in times)
+    for time, span in zip(times, rows.agg(*ends).first()):
+        kind = rows.schema[time].dataType
+        seen = seen.where(F.col(time).between(*(F.lit(end).cast(kind) for end in span)))
     # An anti join may be moved below ``distinct``, where all copies of a row would meet.
     identity = F.struct(*keys)
     marked = rows.distinct().join(
-        recent.select(identity.alias("_seen")), identity == F.col("_seen"), "left"
+        seen.select(identity.alias("_seen")), identity == F.col("_seen"), "left"
     )
     return marked.where(F.col("_seen").isNull()).drop("_seen")

@@ -8,7 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.skew import KeyProfile, shuffle_partitions
+from shelfwatch.operators.skew import KeyProfile
+from shelfwatch.session import shuffle_partitions
 from shelfwatch.storage.scratch import materialize
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -46,7 +47,8 @@ class OrderedGroups:
         profile = KeyProfile.of(rows, keys)
         blocks = None
         if profile.is_skewed:
-            block_count = 2 * shuffle_partitions(rows.sparkSession)
+            pieces = len(profile.hot_hashes) * profile.pieces
+            block_count = min(pieces, 4 * shuffle_partitions(rows.sparkSession))
             # Ranges are chosen by sampling, so store the blocks to have them cut only once.
             blocks = materialize(
                 collapse(rows.where(profile.is_hot))

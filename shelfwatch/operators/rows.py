@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.skew import KeyProfile, shuffle_partitions
+from shelfwatch.operators.skew import KeyProfile
+from shelfwatch.session import shuffle_partitions
 from shelfwatch.storage.scratch import materialize
 
 # The most copies of one row that a task makes in one go.
@@ -39,16 +40,17 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     The rows are sorted into ranges and stored with their place in the range. Adding the sizes of
     the earlier ranges then gives the position, and the result is cheap to read again.
     """
-    range_count = shuffle_partitions(rows.sparkSession)
-    # The id holds the partition in its upper bits and counts rows in the lower 33.
+    # Ordering ties by their input partition lets a range end inside a long run of copies.
     stored = materialize(
-        rows.repartitionByRange(range_count, *order)
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin")
         .sortWithinPartitions(*order)
-        .withColumn("_id", F.monotonically_increasing_id())
+        .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
     )
+    # The id holds the partition in its upper bits and counts rows in the lower 33.
     range_no = F.shiftright("_id", 33).cast("int")
     sizes = dict(stored.groupBy(range_no).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(range_count)), initial=0)
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[range_no]
     return stored.withColumn(name, start + F.col("_id") % (1 << 33)).drop("_id")
 
@@ -64,7 +66,7 @@ def repeat_rows(rows: DataFrame, copies: str, most_copies: int) -> DataFrame:
         run = F.lit(_COPIES_PER_RUN).cast("long")
         runs = rows.withColumn("_first", F.explode(F.sequence(one, F.col(copies), run)))
         rows = (
-            runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
+            runs.repartition(shuffle_partitions(rows.sparkSession))
             .withColumn(copies, F.least(run, F.col(copies) - F.col("_first") + 1))
             .drop("_first")
         )

@@ -7,9 +7,11 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.session import shuffle_partitions
+
 # Session setting: groups up to this size are never split, whatever their share of the rows.
 MIN_SPLIT_ROWS = "spark.shelfwatch.minSplitRows"
 _DEFAULT_MIN_SPLIT_ROWS = 50_000
@@ -20,10 +22,6 @@ _REPORTED_VALUES = 1_000
 _TRACKED_VALUES = 6_000
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def frequent_values(rows: DataFrame, value: Column, by: Sequence[str] = ()) -> DataFrame:
     """Sketch the most frequent values in one pass that shuffles only the sketches.
 
@@ -43,6 +41,9 @@ def frequent_values(rows: DataFrame, value: Column, by: Sequence[str] = ()) -> D
 class KeyProfile:
     """The hot keys of a table: those with more than half a shuffle partition's worth of rows.
 
+    ``pieces`` is the number of parts into which the hottest key should be split. Keys with under
+    about a thousandth of the rows escape the sketch, which also limits the number of hot keys.
+
     The profile only chooses between plans that give the same result, so an estimate that is off
     or a hash collision can cost time but not correctness.
     """

@@ -53,44 +53,20 @@ _ROUTED = Table("rows", T.StructType(list(STORE_REPORT.struct())).add("row_no",
 
 
 class Run:
-    """One run of the job, named by its date and config. Creating it validates the config.
-
-    With ``resume`` it continues the run of that name, if that is the one in the output folder.
-    ``source`` keeps a run on the mailbox from continuing one on a folder.
-    """
+    """The steps of one run, in its folder. Get one from ``start_run``."""
 
     def __init__(
-        self,
-        tables: Tables,
-        run_date: date,
-        config_name: str,
-        output_dir: str,
-        settings: Settings = Settings(),
-        resume: bool = True,
-        source: str = "mail",
+        self, tables: Tables, stores: DataFrame, run_date: date, run_dir: str, settings: Settings
     ):
-        self._stores = require_stores(tables.routing_configs, config_name)
-        self._tables, self._spark = tables, tables.spark
-        self._run_date, self._settings = run_date, settings
-
-        run_dir = f"{output_dir}/current"
+        self._tables = tables
+        self._stores = stores
+        self._run_date = run_date
+        self._settings = settings
+        self.mail = Dataset(tables.spark, f"{run_dir}/mail")
+        self.ingest = Dataset(tables.spark, f"{run_dir}/ingest")
+        self._routed = Dataset(tables.spark, f"{run_dir}/routed")
         self.reports_dir = f"{run_dir}/reports"
-        self.mail, self.ingest, self._routed, self._outbox = (
-            Dataset(self._spark, f"{run_dir}/{step}")
-            for step in ("mail", "ingest", "routed", "outbox")
-        )
-
-        name = f"{run_date}_{quote(config_name, safe='')}_{source}"
-        marker = Folder(self._spark, f"{run_dir}/_run")
-        previous = marker.file_names()
-        if resume and previous == [name]:
-            log.info("resuming run %s", name)
-            return
-        if previous:
-            archive = Folder(self._spark, f"{output_dir}/archive/{previous[0]}_{uuid.uuid4().hex}")
-            Folder(self._spark, run_dir).move_to(archive)
-            log.info("moved the previous run to %s", archive.uri)
-        marker.add_marker(name)
+        self._outbox = Dataset(tables.spark, f"{run_dir}/outbox")
 
     def prepare_from_mail(self) -> None:
         """Land, parse, label and route the run's mail. Stops if all workbooks lack a column."""
@@ -127,7 +103,7 @@ class Run:
         rows = with_workbook_name(self.routed_rows())
         if stores is not None:
             rows = rows.join(stores, "store_name", "left_semi")
-        written = Folder(self._spark, self.reports_dir).file_names()
+        written = Folder(self._tables.spark, self.reports_dir).file_names()
         missing = rows.where(~file_name_of(F.col("workbook")).isin(written))
         write_workbooks(missing, self.reports_dir, report_layout(self._settings))
 
@@ -162,6 +138,37 @@ class Run:
         )
 
 
+def start_run(
+    tables: Tables,
+    run_date: date,
+    config_name: str,
+    output_dir: str,
+    settings: Settings = Settings(),
+    resume: bool = True,
+    kind: str = "daily",
+) -> Run:
+    """Validate the config and make ``<output_dir>/current`` this run's folder.
+
+    With ``resume``, a run of the same date, config and kind that is already there is continued.
+    Any other is archived.
+    """
+    spark, run_dir = tables.spark, f"{output_dir}/current"
+    stores = require_stores(tables.routing_configs, config_name)
+
+    name = f"{run_date}_{quote(config_name, safe='')}_{kind}"
+    marker = Folder(spark, f"{run_dir}/_run")
+    previous = next(iter(marker.file_names()), None)
+    if resume and previous == name:
+        log.info("resuming run %s", name)
+    else:
+        if previous:
+            archive = Folder(spark, f"{output_dir}/archive/{previous}_{uuid.uuid4().hex[:8]}")
+            Folder(spark, run_dir).move_to(archive)
+            log.info("moved the previous run to %s", archive.uri)
+        marker.add_marker(name)
+    return Run(tables, stores, run_date, run_dir, settings)
+
+
 def run_daily(
     tables: Tables,
     run_date: date,
@@ -171,7 +178,7 @@ def run_daily(
     resume: bool = True,
 ) -> Run:
     """Run the job on the mailbox, or finish it if it was stopped. Safe to call repeatedly."""
-    run = Run(tables, run_date, config_name, output_dir, settings, resume)
+    run = start_run(tables, run_date, config_name, output_dir, settings, resume)
     run.prepare_from_mail()
     run.deliver()
     return run
@@ -190,7 +197,7 @@ def run_on_folder(
     Every call starts afresh, since the folder may have changed.
     """
     files = read_files(tables.spark, input_dir)
-    run = Run(tables, run_date, config_name, output_dir, settings, resume=False, source="folder")
+    run = start_run(tables, run_date, config_name, output_dir, settings, resume=False, kind="trial")
     run.prepare(files)
     run.deliver()
     return run

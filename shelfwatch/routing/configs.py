@@ -3,6 +3,8 @@
 ``configs`` is a table of ``config_name`` and ``body``, as ``read_routing_files`` returns.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from shelfwatch.routing.routes import flatten_routes
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The layout of a routing file. Every top-level key holds a list of stores.
 CONFIG_SCHEMA = """
     map<string, array<struct<
@@ -83,6 +87,8 @@ def load_routes(configs: DataFrame, output_dir: str) -> DataFrame:
     rejected = parsed.where(F.col("problem").isNotNull())
     dataset = Dataset(configs.sparkSession, output_dir)
     dataset.replace({ROUTES: flatten_routes(config_stores(parsed)), REJECTED: rejected})
+    for config_name, problem in dataset.read(REJECTED).toLocalIterator():
+        log.warning("rejected routing config %s: %s", config_name, problem)
     return dataset.read(ROUTES)
 
 

@@ -1,5 +1,8 @@
 """A Spark session suited to these jobs. Any other classic Spark session works as well."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -11,12 +14,36 @@ def build_session(app_name: str = "shelfwatch", local_cores: int | None = None)
         .config("spark.sql.session.timeZone", "UTC")
         # Recording the Python call site of every column expression slows down planning.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The jobs run many short plans that share generated code.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
     )
     if local_cores:
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.driver.memory", "8g")
+            # Opening a local file is cheap, so even small ones are worth dividing among cores.
+            .config("spark.sql.files.openCostInBytes", "1m")
             .config("spark.ui.showConsoleProgress", "false")
         )
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

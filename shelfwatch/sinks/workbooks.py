@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwatch.operators.skew import shuffle_partitions
 from shelfwatch.sinks import xlsx
 from shelfwatch.sources import sheets
 from shelfwatch.storage.folders import Folder
@@ -23,8 +22,8 @@ from shelfwatch.storage.task_files import create_file
 
 MAX_SHEET_ROWS = 1_048_576
 
-_SEGMENT_ROWS = 8_192
-_MAX_READERS_PER_SHEET = 32
+_SEGMENT_ROWS = 4_096
+_MAX_READERS_PER_SHEET = 8
 _SEGMENT_KEYS = ("workbook", "sheet_no", "segment_no")
 _SEGMENT = "workbook string, sheet_no long, segment_no long, data binary, crc long, size long"
 
@@ -84,21 +83,20 @@ def write_workbooks(rows: DataFrame, folder: str, layout: SheetLayout) -> None:
 
     A file replaces one of the same name, and has that name only once it is complete.
     """
-    spark = rows.sparkSession
-    uri = Folder(spark, folder).create().uri
-    tasks = shuffle_partitions(spark)
+    uri = Folder(rows.sparkSession, folder).create().uri
     line_no = (F.col("row_no") - 1) % layout.capacity + layout.header_rows + 1
     segments = (
         rows.withColumns({"sheet_no": layout.sheet_no(F.col("row_no")), "line_no": line_no})
         .withColumn("segment_no", F.floor(F.col("line_no") / _SEGMENT_ROWS))
-        .repartition(tasks, *_SEGMENT_KEYS)
+        # Shuffle before rendering, since the XML is several times larger than the values.
+        .repartition(*_SEGMENT_KEYS)
         .select(*_SEGMENT_KEYS, "line_no", _line_xml(layout).alias("xml"))
         .groupBy(*_SEGMENT_KEYS)
         .applyInArrow(_compress_segment, _SEGMENT)
         .withColumns({"path": _path(uri), "sheet": layout.sheet_name(F.col("sheet_no"))})
     )
     (
-        segments.repartition(tasks, "path")
+        segments.repartition("path")
         .sortWithinPartitions("path", "sheet_no", "segment_no")
         .mapInArrow(_pack_files, "path string")
         .write.format("noop")
@@ -168,10 +166,12 @@ def _row_xml(line_no: Column, values: list[tuple[Column, T.DataType]]) -> Column
     return F.concat_ws("", F.lit('<row r="'), line_no, F.lit('">'), *cells, F.lit("</row>"))
 
 
-def _cell_xml(value: Column, kind: T.DataType) -> tuple[Column, Column, Column]:
+def _cell_xml(value: Column, kind: T.DataType) -> tuple[Column, ...]:
     if isinstance(kind, T.StringType):
-        opening = F.lit('" t="inlineStr"><is><t xml:space="preserve">')
-        return opening, _escaped(value), F.lit("</t></is></c>")
+        # Outer white space has to be marked as meant, which makes a cell slower to read.
+        is_padded = F.trim(value, F.lit(" \t\r\n")) != value
+        tag = F.when(is_padded, '<t xml:space="preserve">').otherwise("<t>")
+        return F.lit('" t="inlineStr"><is>'), tag, _escaped(value), F.lit("</t></is></c>")
     if isinstance(kind, T.DateType):
         day_no = F.datediff(value, F.lit(sheets.DAY_ZERO).cast("date")).cast("string")
         return F.lit(f'" s="{xlsx.DATE_STYLE}"><v>'), day_no, F.lit("</v></c>")

@@ -48,7 +48,7 @@ class Segment(NamedTuple):
 
 def compress(xml: str, last: bool = False) -> Segment:
     raw = _NOT_ALLOWED_IN_XML.sub(lambda match: f"_x{ord(match[0]):04X}_", xml).encode()
-    deflate = zlib.compressobj(level=4, wbits=-zlib.MAX_WBITS)
+    deflate = zlib.compressobj(level=2, wbits=-zlib.MAX_WBITS)
     data = deflate.compress(raw) + deflate.flush(zlib.Z_FINISH if last else zlib.Z_FULL_FLUSH)
     return Segment(data, zlib.crc32(raw), len(raw))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwatch.functions.dates import CELL_DATE
-from shelfwatch.operators.skew import shuffle_partitions
+from shelfwatch.session import shuffle_partitions
 from shelfwatch.sources import xlsx
 from shelfwatch.storage.task_files import open_file
 

@@ -7,7 +7,7 @@ from shelfwatch.functions.dates import day_of
 from shelfwatch.functions.keys import action_is, is_delete, prefix_of
 from shelfwatch.history.log import dated_actions, keyed_actions
 from shelfwatch.storage.datasets import Dataset, Table
-from shelfwatch.streaming.runner import Commit, drain
+from shelfwatch.streaming.runner import CommitBatch, drain
 
 _ACTION_COUNTS = {"adds": "A", "changes": "C", "deletes": "D"}
 
@@ -50,7 +50,7 @@ DAILY_COUNTS = Table(
 def follow_item_state(history: DataFrame, output_dir: str) -> DataFrame:
     """Bring the table of every item's latest state up to date with a history stream."""
 
-    def process(batch: DataFrame, commit: Commit) -> None:
+    def process(batch: DataFrame, commit: CommitBatch) -> None:
         row_states = keyed_actions(batch).select(
             "item_key",
             F.lit(1).alias("history_rows"),

@@ -18,7 +18,7 @@ from shelfwatch.mail.pickup import (
 from shelfwatch.settings import MAIL_SUBJECT
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.scratch import cached
-from shelfwatch.streaming.runner import Commit, drain
+from shelfwatch.streaming.runner import CommitBatch, drain
 
 # Each row is either an entry of a message or, with ``has_payload``, a payload.
 WAITING = Table(
@@ -41,7 +41,7 @@ def follow_mail(
     arrivals = entries.dropna(subset=PAYLOAD_KEY).unionByName(payloads, allowMissingColumns=True)
     dataset = Dataset(messages.sparkSession, output_dir)
 
-    def process(batch: DataFrame, commit: Commit) -> None:
+    def process(batch: DataFrame, commit: CommitBatch) -> None:
         pool = batch.unionByName(dataset.read(WAITING))
         has_entry, has_payload = F.col("filename").isNotNull(), F.col("has_payload").isNotNull()
         paired = (

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch.feed.items import keyed_rows
@@ -17,7 +18,7 @@ from shelfwatch.schemas import LINEAGE, REPORT, VENDOR_FEED
 from shelfwatch.settings import FEED_SHEET
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.scratch import cached
-from shelfwatch.streaming.runner import Commit, drain
+from shelfwatch.streaming.runner import CommitBatch, drain
 
 WORKBOOK_REPORT = Table("report", T.StructType([*(VENDOR_FEED[name] for name in LINEAGE), *REPORT]))
 ROUTED_ROWS = Table(
@@ -28,8 +29,8 @@ ROUTED_ROWS = Table(
 UPDATES = Table(
     "updates",
     "item_key string, received_day date, vendor_name string, item_name string, uom string, "
-    "sell_price double",
-    partition_by=("received_day",),
+    "sell_price double, received_month date",
+    partition_by=("received_month",),
 )
 
 
@@ -41,7 +42,7 @@ def follow_workbooks(
     Unreadable files go to ``set_aside`` and do not stop the job.
     """
 
-    def process(batch: DataFrame, commit: Commit) -> None:
+    def process(batch: DataFrame, commit: CommitBatch) -> None:
         # Spark lists a batch's files again for each one with a glob character, as in "a [1].xlsx".
         with cached(vendor_sheets(batch.dropDuplicates(["file_name"]), sheet)) as records:
             report = build_report(feed_rows(records), labeller, run_date, keep=LINEAGE)
@@ -57,7 +58,7 @@ def follow_store_reports(
 ) -> DataFrame:
     """Label and route the new rows of a feed stream into a table that is divided by store."""
 
-    def process(batch: DataFrame, commit: Commit) -> None:
+    def process(batch: DataFrame, commit: CommitBatch) -> None:
         dated = batch.withColumn("received_day", day_of("received_at"))
         report = build_report(dated, labeller, run_date, keep=["received_day"])
         commit({ROUTED_ROWS: route(report, stores)})
@@ -75,14 +76,15 @@ def daily_store_totals(routed: DataFrame) -> DataFrame:
 def follow_distinct_updates(feed: DataFrame, output_dir: str) -> DataFrame:
     """Append each day's item updates from a feed stream once, however often they are resent.
 
-    New rows are checked against the stored updates of their own days only.
+    New rows are checked against only those stored updates that fall within their span of days.
     """
-    columns = UPDATES.struct().names
-    updates = keyed_rows(feed).withColumn("received_day", day_of("received_at")).select(columns)
+    columns, day = UPDATES.struct().names, day_of("received_at")
+    times = {"received_day": day, "received_month": F.trunc(day, "month")}
+    updates = keyed_rows(feed).withColumns(times).select(columns)
     dataset = Dataset(feed.sparkSession, output_dir)
 
-    def process(batch: DataFrame, commit: Commit) -> None:
-        commit({UPDATES: unseen_rows(batch, dataset.read(UPDATES), columns, "received_day")})
+    def process(batch: DataFrame, commit: CommitBatch) -> None:
+        commit({UPDATES: unseen_rows(batch, dataset.read(UPDATES), columns, list(times))})
 
     drain(updates, dataset, process)
-    return dataset.read(UPDATES)
+    return dataset.read(UPDATES).drop("received_month")

@@ -4,15 +4,18 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from shelfwatch.session import configured
 from shelfwatch.storage.datasets import Dataset, Table
 
-Commit = Callable[[Mapping[Table, DataFrame]], None]
+CommitBatch = Callable[[Mapping[Table, DataFrame]], None]
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def drain(
     stream: DataFrame,
     dataset: Dataset,
-    process: Callable[[DataFrame, Commit], None],
+    process: Callable[[DataFrame, CommitBatch], None],
     output_mode: str = "append",
 ) -> None:
     """Process all that has arrived since the last call, in micro-batches, and then stop.
@@ -31,14 +34,16 @@ def drain(
             return
         process(batch, lambda changes: dataset.add(changes, name))
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{dataset.path}/_progress")
         .trigger(availableNow=True)
-        .start()
     )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    # Left alone, Spark starts a task for every file of a batch just to look up its size.
+    with configured(dataset.spark, {_LISTING_TASKS: dataset.spark.sparkContext.defaultParallelism}):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

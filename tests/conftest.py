@@ -1,13 +1,12 @@
 """Shared fixtures. TEST_DATA_DIR must name the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from shelfwatch.operators.joins import MAX_BROADCAST_ROWS
 from shelfwatch.operators.skew import MIN_SPLIT_ROWS
-from shelfwatch.session import build_session
+from shelfwatch.session import build_session, configured
 from shelfwatch.sources.tables import Tables
 from tests import awkward
 from tests.builders import write_tables
@@ -17,23 +16,10 @@ AT_SCALE = {
     MIN_SPLIT_ROWS: "2",
     MAX_BROADCAST_ROWS: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name)
-            if value is not None:
-                spark.conf.set(name, value)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("tests", local_cores=4)

@@ -82,8 +82,16 @@ def test_follow(run, tmp_path, stream, folder):
     assert list(tmp_path.glob("out/_commits/*batch-0"))
 
 
-def test_queries_are_listed_and_run(spark, sample_dir, tmp_path, capsys):
-    assert main(["list"]) == 0 and "\nroute_coverage: Which routes" in capsys.readouterr().out
+def test_queries_are_listed_with_their_options(capsys):
+    assert main(["list"]) == 0
+    assert "\ntop_price_moves: The items of each store whose price moved most. [top]\n" in (
+        capsys.readouterr().out
+    )
+
+
+def test_a_query_takes_its_own_options_only(spark, sample_dir, tmp_path):
     output = str(tmp_path / "result")
-    assert main(["query", "route_coverage", "--data", sample_dir, "--output", output]) == 0
-    assert "feed_rows" in spark.read.parquet(output).columns
+    query = ["query", "top_price_moves", "--data", sample_dir, "--output", output, "--set"]
+    assert main([*query, "top=many"]) == main([*query, "bottom=2"]) == 1
+    assert main([*query, "top=2"]) == 0
+    assert {row.move_rank for row in spark.read.parquet(output).collect()} == {1, 2}

@@ -5,7 +5,7 @@ import pytest
 from shelfwatch.errors import MissingColumnError, RoutingConfigError
 from shelfwatch.feed.workbooks import SET_ASIDE
 from shelfwatch.plans import queries
-from shelfwatch.plans.daily import Run, run_daily, run_on_folder
+from shelfwatch.plans.daily import run_daily, run_on_folder, start_run
 from shelfwatch.schemas import FEED_HEADERS, REPORT_HEADERS
 from shelfwatch.settings import Settings
 from tests import plain
@@ -68,7 +68,7 @@ def test_every_store_gets_its_rows_in_order(tables_with, tmp_path):
 
 def test_a_failed_run_queues_nothing_and_a_restart_completes_it(tables_with, tmp_path):
     tables = tables_with(FILES)
-    run = Run(tables, MONDAY, "active", str(tmp_path))
+    run = start_run(tables, MONDAY, "active", str(tmp_path))
     run.prepare_from_mail()
     run.write_workbooks(tables.spark.createDataFrame([("Depot & Co",)], ["store_name"]))
     first = report_files(tmp_path)

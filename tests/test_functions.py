@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from shelfwatch.functions import dates, keys, names, payloads, text
-from tests.conftest import configured
+from shelfwatch.session import configured
 
 
 @pytest.fixture

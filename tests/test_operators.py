@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelfwatch.operators import graphs, joins, rows
 from shelfwatch.operators.ordered import OrderedGroups
 from shelfwatch.operators.skew import KeyProfile
+from shelfwatch.session import configured
 from tests.compare import assert_same_rows, rows_of
-from tests.conftest import configured
 
 few_examples = settings(
     max_examples=4,
@@ -123,12 +123,19 @@ def test_latest_with_ties(skewed, any_scale):
     assert_same_rows(rows.latest_with_ties(skewed, ["key"], "value"), rows_of(expected))
 
 
-def test_positions_follow_the_order_without_gaps(skewed):
+def test_positions_follow_the_order_without_gaps(skewed, any_scale):
     values = skewed.select("value").dropna()
     expected = [(*row, position) for position, row in enumerate(sorted(rows_of(values)))]
     assert_same_rows(rows.with_position(values, ["value"], "position"), expected)
 
 
+def test_numbering_spreads_even_identical_rows(spark, at_scale):
+    copies = spark.range(0, 4_000, 1, 16).select(F.lit("same").alias("text"))
+    numbered = rows.with_position(copies, ["text"], "position")
+    assert_same_rows(numbered, [("same", position) for position in range(4_000)])
+    assert len(numbered.inputFiles()) == 4
+
+
 @pytest.mark.parametrize("counts", [[1, 3], [1, 255, 256, 257, 5_000]])
 def test_rows_are_repeated_exactly(spark, counts):
     wanted = spark.createDataFrame(list(enumerate(counts)), "id int, copies long")
