@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.errors import MissingColumnError
 from shelfwatch.feed.items import with_prefix
+from shelfwatch.operators.joins import lookup_join
 from shelfwatch.schemas import FEED_HEADERS, KEY_HEADER, PRICE, SHEET_COLUMNS, TEXT
 from shelfwatch.settings import FEED_SHEET
 from shelfwatch.sources.sheets import (
@@ -14,6 +15,7 @@ from shelfwatch.sources.sheets import (
     cell_under,
     has_header,
     read_sheets,
+    text_cell,
 )
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.scratch import cached
@@ -40,6 +42,22 @@ def vendor_sheets(files: DataFrame, sheet: str = FEED_SHEET) -> DataFrame:
     return read_sheets(requests).select("origin.*", "problem", "header", "row_no", "cells")
 
 
+def with_renamed_headers(records: DataFrame, renames: DataFrame) -> DataFrame:
+    """The raw records of the files that have ``renames``, under their corrected headers.
+
+    ``renames`` has a ``suggested_header`` for any ``file_name`` and ``column_no``, from 1.
+    """
+    entry = F.struct("column_no", text_cell(F.col("suggested_header")))
+    per_file = renames.groupBy(F.col("file_name").alias("source_file")).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("renames")
+    )
+    header = F.transform(
+        "header", lambda cell, index: F.coalesce(F.try_element_at("renames", index + 1), cell)
+    )
+    renamed = lookup_join(records, per_file, ["source_file"]).withColumn("header", header)
+    return renamed.drop("renames")
+
+
 def missing_headers() -> Column:
     """The expected headers that a raw record's sheet lacks."""
     return F.filter(F.lit(list(FEED_HEADERS)), lambda text: ~has_header(text))

@@ -1,17 +1,19 @@
 """Vendor rows set against the history of their items."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.feed.items import tracked_item_numbers, tracked_rows
-from shelfwatch.functions.dates import day_of
-from shelfwatch.functions.keys import is_delete, key_has_prefix, prefix_of
-from shelfwatch.history.log import dated_actions, keyed_actions
+from shelfwatch.functions.dates import date_literal, day_of
+from shelfwatch.functions.keys import history_key, is_delete, key_has_prefix, prefix_of
+from shelfwatch.history.log import dated_actions, item_states, keyed_actions
 from shelfwatch.operators.ordered import OrderedGroups, distinct_rows
 from shelfwatch.schemas import LINEAGE
 from shelfwatch.settings import TRACKED_PREFIXES
+from shelfwatch.storage.scratch import materialize
 
 
 def item_last_processed(
@@ -43,15 +45,18 @@ def point_in_time_deletes(
     """For each distinct tracked feed row: was its item deleted when it arrived, and is it now?
 
     Feed rows are sorted into their item's history and pick up the latest event before them, so no
-    row is ever paired with a whole history.
+    row is ever paired with a whole history. The years before the feed count as one event per item.
     """
     submissions = tracked_rows(feed, prefixes).select(
         "item_key", F.col("received_at").alias("time"), *LINEAGE, "item_number"
     )
+    is_recent = F.col("process_date") >= _first_day(feed)
+    is_tracked = key_has_prefix(history_key(), prefixes)
+    recent = dated_actions(history.where(is_recent & is_tracked))
     events = (
-        dated_actions(history)
-        .where(key_has_prefix("item_key", prefixes))
-        .select("item_key", F.col("process_date").alias("time"), is_delete().alias("deleted"))
+        materialize(item_states(history.where(~is_recent & is_tracked)))
+        .union(recent.select("item_key", "process_date", is_delete()))
+        .toDF("item_key", "time", "deleted")
     )
     # Events have no lineage, so they sort before feed rows of the same time. Of tied events, a
     # delete is the greater.
@@ -89,7 +94,7 @@ def feed_processing_lag(
         prefix_of("item_number").alias("prefix"),
     )
     entries = (
-        dated_actions(history)
+        dated_actions(history.where(F.col("process_date") >= _first_day(feed)))
         .where(key_has_prefix("item_key", prefixes))
         .select("item_key", (-F.unix_date(day_of("process_date"))).alias("countdown"))
     )
@@ -110,3 +115,8 @@ def feed_processing_lag(
         F.avg(lag).alias("mean_lag_days"),
         F.max(lag).alias("max_lag_days"),
     )
+
+
+def _first_day(feed: DataFrame) -> Column:
+    """The day on which the feed begins, as a constant that can be pushed into the history scan."""
+    return date_literal(feed.agg(day_of(F.min("received_at"))).first()[0] or date.max)

@@ -51,11 +51,19 @@ def search_messages(messages: DataFrame, run_date: date, subject: str = MAIL_SUB
     return messages.where((F.col("received_at") >= status_date_of(run_date)) & has_subject(subject))
 
 
-def attachment_entries(messages: DataFrame, *keep: str) -> DataFrame:
-    """One row per message part that has a file name. ``entry_idx`` counts all parts, from 0."""
-    columns = ("message_id", "received_at", *keep)
-    parts = messages.select(*columns, F.posexplode("mime_parts").alias("entry_idx", "part"))
-    return parts.select(*columns, "entry_idx", "part.*").where(F.col("filename") != "")
+def message_parts(messages: DataFrame) -> DataFrame:
+    """One row per top-level part of a message, with its position ``entry_idx`` from 0."""
+    parts = messages.select("*", F.posexplode("mime_parts").alias("entry_idx", "part"))
+    return parts.select("message_id", "received_at", "subject", "entry_idx", "part.*")
+
+
+def is_attachment() -> Column:
+    """Whether a part is a file. A message's body has no file name."""
+    return F.col("filename") != ""
+
+
+def attachment_entries(messages: DataFrame) -> DataFrame:
+    return message_parts(messages).where(is_attachment()).drop("subject")
 
 
 def decoded_payloads(attachments: DataFrame) -> DataFrame:

@@ -10,12 +10,16 @@ A column with an unknown header is scored against each expected column that its
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.feed.workbooks import missing_headers, vendor_sheets
+from shelfwatch.feed.workbooks import (
+    feed_rows,
+    missing_headers,
+    vendor_sheets,
+    with_renamed_headers,
+)
 from shelfwatch.functions.text import folded
 from shelfwatch.operators.joins import lookup_join, narrow_to
 from shelfwatch.operators.skew import KeyProfile
 from shelfwatch.schemas import FEED_HEADERS, PRICE, SHEET_COLUMNS
-from shelfwatch.settings import FEED_SHEET
 from shelfwatch.sources.sheets import cell_text
 from shelfwatch.storage.scratch import materialize
 
@@ -42,13 +46,13 @@ _COLUMN = ("file_name", "column_no", "header")
 
 
 def suggest_header_mappings(
-    files: DataFrame, feed: DataFrame, min_score: float = 0.4, sheet: str = FEED_SHEET
+    records: DataFrame, feed: DataFrame, min_score: float = 0.4
 ) -> DataFrame:
-    """The best ``suggested_header`` for each renamed column, with its score from 0 to 1.
+    """The best ``suggested_header`` for each renamed column of ``vendor_sheets``, scored 0 to 1.
 
     A column that fits nothing gets no row, and no header is suggested twice for one file.
     """
-    cells = _unknown_columns(files, sheet)
+    cells = _unknown_columns(records)
     cell_count = cells.count()
     feed_cells = _feed_cells(feed)
     keys = ["suggested_header", "value"]
@@ -81,11 +85,21 @@ def suggest_header_mappings(
     return scored.select(*_COLUMN, "suggested_header", "score", *_WEIGHTS)
 
 
-def _unknown_columns(files: DataFrame, sheet: str) -> DataFrame:
+def recover_renamed_columns(files: DataFrame, feed: DataFrame, min_score: float = 0.6) -> DataFrame:
+    """The feed rows of the workbooks with renamed headers, read as if these were put right.
+
+    Such files otherwise lose the renamed columns, or all their rows if the key was renamed. Since
+    no one looks at the suggestions here, they must be surer than those shown to a person.
+    """
+    records = materialize(vendor_sheets(files).where(F.size(missing_headers()) > 0))
+    renames = materialize(suggest_header_mappings(records, feed, min_score))
+    return feed_rows(with_renamed_headers(records, renames))
+
+
+def _unknown_columns(records: DataFrame) -> DataFrame:
     """The cells under unknown headers, once for each expected header that their sheet lacks."""
     return materialize(
-        vendor_sheets(files, sheet)
-        .where(F.col("row_no") != 1)
+        records.where(F.col("row_no") != 1)
         .withColumn("suggested_header", F.explode(missing_headers()))
         .select("*", F.posexplode("header").alias("index", "header_cell"))
         .select(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwatch.feed.workbooks import vendor_sheets
 from shelfwatch.matching import headers, makers, names, products
 from shelfwatch.sources.tables import Tables
 
@@ -29,4 +30,10 @@ def manufacturer_name_resolution(spark: SparkSession, data_dir: str) -> DataFram
 def header_mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected column that each renamed workbook header probably stands for."""
     tables = Tables(spark, data_dir)
-    return headers.suggest_header_mappings(tables.workbook_files, tables.feed)
+    return headers.suggest_header_mappings(vendor_sheets(tables.workbook_files), tables.feed)
+
+
+def recovered_workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the workbooks with renamed headers, read with those headers put right."""
+    tables = Tables(spark, data_dir)
+    return headers.recover_renamed_columns(tables.workbook_files, tables.feed).drop("message_id")

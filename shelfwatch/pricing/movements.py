@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfwatch.feed.items import keyed_rows, newest, with_prefix
 from shelfwatch.operators.joins import dimension_join, lookup_join
-from shelfwatch.operators.ordered import OrderedGroups
+from shelfwatch.operators.ordered import OrderedGroups, distinct_rows
 from shelfwatch.routing.routes import enabled_routes
-from shelfwatch.schemas import ARRIVAL_ORDER
+from shelfwatch.schemas import ARRIVAL_ORDER, LINEAGE
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.scratch import materialize
 
@@ -46,6 +46,28 @@ def price_quotes(feed: DataFrame) -> DataFrame:
     return priced.select("item_key", *ARRIVAL_ORDER, "sell_price")
 
 
+def price_spikes(feed: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Prices that are ``factor`` times both the item's previous and its next, or that much less.
+
+    A price that jumps and comes straight back is most likely a slipped decimal point or a wrong
+    unit, whereas one that stays is a real change. Only positive prices are compared.
+    """
+    quotes = price_quotes(feed).where(F.col("sell_price") > 0)
+    price, neighbours = F.col("sell_price"), ("price_before", "price_after")
+    is_high = price >= factor * F.greatest(*neighbours)
+    is_low = factor * price <= F.least(*neighbours)
+    return (
+        OrderedGroups.of(quotes, ["item_key"], ARRIVAL_ORDER, distinct_rows)
+        .previous("before", "sell_price")
+        .following("after", "sell_price")
+        .rows()
+        .select(*LINEAGE, "item_key", "before.sell_price", "sell_price", "after.sell_price")
+        .toDF(*LINEAGE, "item_key", "price_before", "sell_price", "price_after")
+        .dropna(subset=neighbours)
+        .where(is_high | is_low)
+    )
+
+
 def price_versions(quotes: DataFrame) -> DataFrame:
     """Turn ``price_quotes`` into numbered periods of one price; the current one has no end."""
 
@@ -101,9 +123,9 @@ class PriceHistory:
     def merge(self, batch: DataFrame) -> None:
         quotes = all_quotes = price_quotes(batch)
         if self._dataset.exists():
-            touched = quotes.select("item_key").distinct()
-            stored = lookup_join(self._dataset.read(_QUOTES), touched, ["item_key"], "left_semi")
-            all_quotes = quotes.unionByName(materialize(stored))
+            stored, touched = self._dataset.read(_QUOTES), quotes.select("item_key").distinct()
+            earlier = dimension_join(stored, touched, ["item_key"], "left_semi", quotes.count())
+            all_quotes = quotes.unionByName(materialize(earlier))
         self._dataset.add({_QUOTES: quotes, _PERIODS: price_versions(all_quotes)})
 
     def read(self) -> DataFrame:

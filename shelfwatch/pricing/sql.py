@@ -56,3 +56,13 @@ TOP_PRICE_MOVES_SQL = f"""
            )::INTEGER AS move_rank, item_key, old_price, new_price, change_rate
     FROM moves QUALIFY move_rank <= 20
 """
+
+PRICE_SPIKES_SQL = f"""
+    WITH {KEYED_FEED}
+    SELECT source_file, source_row, item_key, lag(sell_price) OVER item AS price_before, sell_price,
+           lead(sell_price) OVER item AS price_after
+    FROM (SELECT DISTINCT * FROM keyed_feed WHERE sell_price > 0)
+    WINDOW item AS (PARTITION BY item_key {SENT_ORDER})
+    QUALIFY (sell_price >= 10 * price_before AND sell_price >= 10 * price_after)
+        OR (10 * sell_price <= price_before AND 10 * sell_price <= price_after)
+"""

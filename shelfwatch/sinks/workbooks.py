@@ -23,7 +23,7 @@ from shelfwatch.storage.task_files import create_file
 MAX_SHEET_ROWS = 1_048_576
 
 _SEGMENT_ROWS = 4_096
-_MAX_READERS_PER_SHEET = 8
+_MAX_READERS_PER_SHEET = 16
 _SEGMENT_KEYS = ("workbook", "sheet_no", "segment_no")
 _SEGMENT = "workbook string, sheet_no long, segment_no long, data binary, crc long, size long"
 

@@ -35,7 +35,7 @@ def read_sheets(requests: DataFrame) -> DataFrame:
     """Unpack one sheet for each request, spread over the cluster.
 
     A request has a ``sheet`` name, the file as ``content`` or as a ``path``, and an ``origin`` of
-    any type that tells it from the others. With ``stripe`` and ``stripes`` it asks for only that
+    any type that is passed through. With ``stripe`` and ``stripes`` it asks for only that
     share of the rows, so that several tasks can read a sheet written by this library.
 
     Each request gives one file record, with a ``problem`` if the sheet cannot be read to its end,
@@ -43,7 +43,7 @@ def read_sheets(requests: DataFrame) -> DataFrame:
     """
     schema = StructType([requests.schema["origin"], *StructType.fromDDL(_FIELDS)])
     # Parsing takes far longer than moving the files, so balance is worth a shuffle.
-    balanced = requests.repartition(shuffle_partitions(requests.sparkSession), "origin")
+    balanced = requests.repartition(shuffle_partitions(requests.sparkSession))
     return balanced.mapInArrow(_unpack_all, schema)
 
 
@@ -137,13 +137,18 @@ def cell_number(cell: Column) -> Column:
     return F.when(is_number & (F.abs(number) < float("inf")), number)
 
 
+def text_cell(text: Column) -> Column:
+    """The raw cell that holds this text."""
+    return F.concat(F.lit(xlsx.TEXT), text)
+
+
 def stored_text(cell: Column) -> Column:
     """A cell's value exactly as the file has it."""
     return F.substr(cell, F.lit(2))
 
 
 def _column_no(header_text: Column) -> Column:
-    return F.array_position("header", F.concat(F.lit(xlsx.TEXT), header_text)).cast("int")
+    return F.array_position("header", text_cell(header_text)).cast("int")
 
 
 def _split(cell: Column) -> tuple[Column, Column]:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from shelfwatch.mail.pickup import (
     LANDING,
     PAYLOAD_KEY,
-    attachment_entries,
     decoded_payloads,
     has_subject,
+    is_attachment,
     landing_changes,
+    message_parts,
 )
 from shelfwatch.settings import MAIL_SUBJECT
 from shelfwatch.storage.datasets import Dataset, Table
@@ -34,16 +35,17 @@ def follow_mail(
 ) -> DataFrame:
     """Bring the ``landing`` table, the newest file under each name, up to date with both streams.
 
-    Entries of other mail are matched too, so that their payloads stop waiting, and then dropped.
+    Other mail and message bodies are matched too and then dropped, so their payloads do not wait.
     """
-    entries = attachment_entries(messages.withColumn("wanted", has_subject(subject)), "wanted")
+    is_wanted = has_subject(subject) & is_attachment()
+    entries = message_parts(messages).withColumn("wanted", is_wanted).drop("subject")
     payloads = attachments.withColumn("has_payload", F.lit(True))
     arrivals = entries.dropna(subset=PAYLOAD_KEY).unionByName(payloads, allowMissingColumns=True)
     dataset = Dataset(messages.sparkSession, output_dir)
 
     def process(batch: DataFrame, commit: CommitBatch) -> None:
         pool = batch.unionByName(dataset.read(WAITING))
-        has_entry, has_payload = F.col("filename").isNotNull(), F.col("has_payload").isNotNull()
+        has_entry, has_payload = F.col("entry_idx").isNotNull(), F.col("has_payload").isNotNull()
         paired = (
             pool.where(has_entry)
             .select(entries.columns)

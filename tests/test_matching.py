@@ -5,12 +5,13 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwatch.feed.workbooks import feed_rows, vendor_sheets
 from shelfwatch.matching import headers, makers, names, queries
 from shelfwatch.schemas import FEED_COLUMNS, FEED_HEADERS
 from shelfwatch.sources.tables import Tables
 from tests import plain
 from tests.builders import feed_of, feed_row, workbook
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
@@ -94,13 +95,26 @@ def test_renamed_headers_are_recognised_by_wording_or_by_cells(spark, sample_dir
         ("text", b"not a workbook"),
     ]
     result = headers.suggest_header_mappings(
-        spark.createDataFrame(files, "file_name string, content binary"),
+        vendor_sheets(spark.createDataFrame(files, "file_name string, content binary")),
         Tables(spark, sample_dir).feed,
     )
     expected = [("renamed", title, header) for header, title in renamed.items()]
     assert_same_rows(result.select("file_name", "header", "suggested_header"), expected)
 
 
+def test_a_workbook_with_renamed_headers_is_recovered_whole(spark, sample_dir):
+    rows = plain.pick(plain.table(sample_dir, "vendor_feed")[::200], FEED_COLUMNS) + [(), (7, None)]
+
+    def files(**contents):
+        return spark.createDataFrame(list(contents.items()), "file_name string, content binary")
+
+    original = workbook(*rows)
+    renamed = workbook(*rows, headers=["Item #", "Supplier", "Description", *FEED_HEADERS[3:]])
+    given = files(renamed=renamed, intact=original, text=b"not a workbook")
+    recovered = headers.recover_renamed_columns(given, Tables(spark, sample_dir).feed)
+    assert_same_rows(recovered, rows_of(feed_rows(vendor_sheets(files(renamed=original)))))
+
+
 def test_every_renamed_header_of_the_samples_gets_its_column(spark, large_sample_dir):
     meanings = {
         "Item #": "Item Number",

@@ -136,12 +136,12 @@ def test_messages_and_payloads_wait_for_each_other(spark, deliver, output):
     box = mailbox(
         ("new", january(20), "Item Updates", {"a": b"new"}),
         ("old", january(2), "Item Updates", {"a": b"old"}),
-        ("early payload", january(3), "item updates", {"b": b"b"}),
+        ("early payload", january(3), "item updates", {"b": b"b", "": b"a body"}),
         ("other", january(4), "Lunch", {"c": b"c"}),
         ("broken", january(25), "Item Updates", {"a": "*broken on purpose*"}),
         ("no payload", january(26), "Item Updates", {"a": b"never sent"}),
     )
-    for messages, payloads in (([0, 3, 5], [2]), ([4], [0, 4]), ([1, 2], [1, 3]), ([], [])):
+    for messages, payloads in (([0, 3, 5], [2, 3]), ([4], [0, 5]), ([1, 2], [1, 4]), ([], [])):
         landing = mail.follow_mail(
             deliver(schemas.MAIL_MESSAGES, [box["messages"][it] for it in messages], "messages"),
             deliver(schemas.MAIL_ATTACHMENTS, [box["attachments"][it] for it in payloads]),
