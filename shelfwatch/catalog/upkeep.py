@@ -12,12 +12,12 @@ from shelfwatch.functions.keys import key_has_prefix, match_key
 from shelfwatch.functions.text import is_blank
 from shelfwatch.history.log import item_states
 from shelfwatch.operators.joins import lookup_join
-from shelfwatch.schemas import ITEM_CATALOG
+from shelfwatch.schemas import ITEM_CATALOG, ddl
 from shelfwatch.settings import TRACKED_PREFIXES
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.scratch import materialize
 
-CATALOG = Table("catalog", ITEM_CATALOG)
+CATALOG = Table("catalog", ddl(ITEM_CATALOG))
 CLEANED = Table(
     "cleaned",
     "item_key string, catalog_rows long, blank_dates long, unreadable_dates long, latest_date date",

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfwatch.feed.items import keyed_rows, newest
 from shelfwatch.operators.joins import unseen_rows
-from shelfwatch.schemas import ARRIVAL_ORDER, LINEAGE
+from shelfwatch.schemas import ARRIVAL, ARRIVAL_ORDER, LINEAGE, ddl
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.scratch import cached
 
 _RECORD = ("item_number", "vendor_name", "item_name", "uom", "sell_price")
-_ARRIVAL = "received_at timestamp_ntz, source_file string, source_row long"
 
 
 def _one_per_item(records: DataFrame) -> DataFrame:
@@ -26,10 +25,10 @@ def _one_per_item(records: DataFrame) -> DataFrame:
 _ITEMS = Table(
     "items",
     "item_key string, item_number string, vendor_name string, item_name string, uom string, "
-    f"sell_price double, {_ARRIVAL}, first_received_at timestamp_ntz, submissions long",
+    f"sell_price double, {ddl(ARRIVAL)}, first_received_at timestamp_ntz, submissions long",
     combine=_one_per_item,
 )
-_MERGED_ROWS = Table("merged_rows", _ARRIVAL)
+_MERGED_ROWS = Table("merged_rows", ddl(ARRIVAL))
 
 
 class ItemMaster:

@@ -4,20 +4,19 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwatch.feed.items import with_item_key
 from shelfwatch.functions.dates import business_days_between, date_literal, day_of
 from shelfwatch.functions.keys import match_key
 from shelfwatch.functions.text import folded, is_blank
 from shelfwatch.operators.ordered import OrderedGroups, distinct_rows
-from shelfwatch.schemas import ARRIVAL_ORDER, LINEAGE, TEXT, VENDOR_FEED
+from shelfwatch.schemas import ARRIVAL_ORDER, LINEAGE, VENDOR_FEED, ddl
 from shelfwatch.settings import PREFIX_LENGTH
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.scratch import cached
 
-CLEAN = Table("clean", VENDOR_FEED)
-QUARANTINE = Table("quarantine", T.StructType(list(VENDOR_FEED)).add("rules", T.ArrayType(TEXT)))
+CLEAN = Table("clean", ddl(VENDOR_FEED))
+QUARANTINE = Table("quarantine", f"{CLEAN.schema}, rules array<string>")
 
 
 def _row_rules() -> dict[str, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfwatch.errors import MissingColumnError
 from shelfwatch.feed.items import with_prefix
 from shelfwatch.operators.joins import lookup_join
-from shelfwatch.schemas import FEED_HEADERS, KEY_HEADER, PRICE, SHEET_COLUMNS, TEXT
+from shelfwatch.schemas import FEED_HEADERS, KEY_HEADER, PRICE, SHEET_COLUMNS, SHEET_ROW, TEXT, ddl
 from shelfwatch.settings import FEED_SHEET
 from shelfwatch.sources.sheets import (
     FILE_RECORD,
@@ -20,11 +20,9 @@ from shelfwatch.sources.sheets import (
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.scratch import cached
 
-_SHEET_FIELDS = ", ".join(f"{name} {kind.simpleString()}" for name, _, kind in SHEET_COLUMNS)
-
 FEED = Table(
     "feed",
-    f"source_file string, source_row long, message_id string, prefix string, {_SHEET_FIELDS}",
+    f"source_file string, source_row long, message_id string, prefix string, {ddl(SHEET_ROW)}",
 )
 SET_ASIDE = Table("set_aside", "source_file string, message_id string, reason string")
 
@@ -81,13 +79,13 @@ def feed_rows(records: DataFrame) -> DataFrame:
         rows = rows.withColumn(group, F.transform(cells, convert))
         values |= {name: F.get(group, index) for index, name in enumerate(names)}
         has_value |= F.exists(group, F.isnotnull)
-    return with_prefix(rows.where(has_value).withColumns(values)).select(FEED.struct().names)
+    return with_prefix(rows.where(has_value).withColumns(values)).select(FEED.columns)
 
 
 def set_aside_files(records: DataFrame) -> DataFrame:
     """The files that give no feed rows, each with its ``reason``."""
     files = records.where(F.col("row_no") == FILE_RECORD).withColumn("reason", rejection())
-    return files.where(F.col("reason").isNotNull()).select(SET_ASIDE.struct().names)
+    return files.where(F.col("reason").isNotNull()).select(SET_ASIDE.columns)
 
 
 def require_all_headers(records: DataFrame) -> None:

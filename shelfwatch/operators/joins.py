@@ -33,6 +33,7 @@ def lookup_join(
     the same key. ``how`` is inner, left, left_semi or left_anti. Pass ``profile`` if it is known,
     or cheaper to take from an earlier form of ``rows``.
     """
+    _require_same_key_types(rows, lookup, keys)
     profile = profile or KeyProfile.of(rows, keys)
     if not profile.is_skewed:
         return rows.join(lookup, list(keys), how)
@@ -90,6 +91,7 @@ def narrow_to(
     With few enough wanted rows, their key hashes are broadcast and filter ``rows`` during the
     scan. Otherwise all rows stay. Either way the join itself is still to be done.
     """
+    _require_same_key_types(rows, wanted, keys)
     if not fits_broadcast(rows.sparkSession, wanted_count):
         return rows
     hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
@@ -114,3 +116,11 @@ def unseen_rows(
         seen.select(identity.alias("_seen")), identity == F.col("_seen"), "left"
     )
     return marked.where(F.col("_seen").isNull()).drop("_seen")
+
+
+def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """A join would convert the keys, but their hashes would differ and matches would be lost."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"key {key} is both {left_types[key]} and {right_types[key]}")

@@ -7,7 +7,6 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwatch.functions.dates import (
     business_days,
@@ -18,16 +17,12 @@ from shelfwatch.functions.dates import (
 )
 from shelfwatch.labels.classify import Labeller, item_facts
 from shelfwatch.labels.report import build_report
-from shelfwatch.schemas import REPORT
+from shelfwatch.schemas import REPORT, ddl
 from shelfwatch.settings import TRACKED_PREFIXES
 from shelfwatch.sources.tables import Tables
 from shelfwatch.storage.datasets import Commit, Dataset, Table
 
-DATED_REPORT = Table(
-    "report",
-    T.StructType([T.StructField("run_date", T.DateType()), *REPORT]),
-    partition_by=("run_date",),
-)
+DATED_REPORT = Table("report", f"run_date date, {ddl(REPORT)}", partition_by=("run_date",))
 
 
 def backfill_reports(
@@ -74,7 +69,7 @@ def read_dated_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return (
         dataset.read_versions(DATED_REPORT, sorted(set(current.values())))
         .where(partition.isin([f"{commit.version} {day}" for day, commit in current.items()]))
-        .select(DATED_REPORT.struct().names)
+        .select(DATED_REPORT.columns)
     )
 
 

@@ -21,7 +21,6 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwatch.feed.workbooks import FEED, ingest_workbooks
 from shelfwatch.functions.dates import status_date_of
@@ -31,16 +30,15 @@ from shelfwatch.mail.pickup import LANDING, as_files, land_attachments
 from shelfwatch.routing.configs import require_stores
 from shelfwatch.routing.delivery import (
     OUTBOX,
-    STORE_REPORT,
     build_outbox,
     read_store_workbooks,
     report_layout,
     with_workbook_name,
 )
 from shelfwatch.routing.routes import route_in_order
-from shelfwatch.schemas import LINEAGE, REPORT_COLUMNS, STORES
+from shelfwatch.schemas import LINEAGE, REPORT, REPORT_COLUMNS, STORES, ddl
 from shelfwatch.settings import Settings
-from shelfwatch.sinks.workbooks import file_name_of, write_workbooks
+from shelfwatch.sinks.workbooks import workbook_path, write_workbooks
 from shelfwatch.sources.folders import read_files
 from shelfwatch.sources.tables import Tables
 from shelfwatch.storage.datasets import Dataset, Table
@@ -48,8 +46,10 @@ from shelfwatch.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
-_SERVED = Table("stores", STORES)
-_ROUTED = Table("rows", T.StructType(list(STORE_REPORT.struct())).add("row_no", "long"))
+RUN_OUTBOX = Table("outbox", f"{OUTBOX.schema}, attachment_path string")
+
+_SERVED = Table("stores", ddl(STORES))
+_ROUTED = Table("rows", f"store_name string, row_no long, {ddl(REPORT)}")
 
 
 class Run:
@@ -65,7 +65,7 @@ class Run:
         self.mail = Dataset(tables.spark, f"{run_dir}/mail")
         self.ingest = Dataset(tables.spark, f"{run_dir}/ingest")
         self._routed = Dataset(tables.spark, f"{run_dir}/routed")
-        self.reports_dir = f"{run_dir}/reports"
+        self.reports = Folder(tables.spark, f"{run_dir}/reports")
         self._outbox = Dataset(tables.spark, f"{run_dir}/outbox")
 
     def prepare_from_mail(self) -> None:
@@ -103,9 +103,9 @@ class Run:
         rows = with_workbook_name(self.routed_rows())
         if stores is not None:
             rows = rows.join(stores, "store_name", "left_semi")
-        written = Folder(self._tables.spark, self.reports_dir).file_names()
-        missing = rows.where(~file_name_of(F.col("workbook")).isin(written))
-        write_workbooks(missing, self.reports_dir, report_layout(self._settings))
+        written = [f"{self.reports.uri}/{name}" for name in self.reports.file_names()]
+        missing = rows.where(~workbook_path(self.reports).isin(written))
+        write_workbooks(missing, self.reports.uri, report_layout(self._settings))
 
     def deliver(self) -> None:
         """Complete the workbooks and then queue the messages, unless they are already queued."""
@@ -114,18 +114,19 @@ class Run:
         self.write_workbooks()
         row_counts = self.routed_rows().groupBy("store_name").agg(F.count("*").alias("row_count"))
         messages = build_outbox(self._routed.read(_SERVED), row_counts, self._run_date)
-        self._outbox.replace({OUTBOX: messages})
+        path = workbook_path(self.reports, "attachment_name")
+        self._outbox.replace({RUN_OUTBOX: messages.withColumn("attachment_path", path)})
 
     def routed_rows(self) -> DataFrame:
         return self._routed.read(_ROUTED)
 
     def outbox(self) -> DataFrame:
-        return self._outbox.read(OUTBOX)
+        return self._outbox.read(RUN_OUTBOX)
 
     def workbook_rows(self) -> DataFrame:
         """What the stores will see, read back from their workbooks."""
         layout = report_layout(self._settings)
-        rows = read_store_workbooks(self.routed_rows(), self.reports_dir, layout)
+        rows = read_store_workbooks(self.routed_rows(), self.reports.uri, layout)
         return rows.select("store_name", "row_no", "attachment_name", *REPORT_COLUMNS)
 
     def summary(self) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfwatch.feed.items import keyed_rows, newest, with_prefix
 from shelfwatch.operators.joins import dimension_join, lookup_join
 from shelfwatch.operators.ordered import OrderedGroups, distinct_rows
 from shelfwatch.routing.routes import enabled_routes
-from shelfwatch.schemas import ARRIVAL_ORDER, LINEAGE
+from shelfwatch.schemas import ARRIVAL, ARRIVAL_ORDER, LINEAGE, ddl
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.scratch import materialize
 
@@ -97,11 +97,7 @@ def _last_written(periods: DataFrame) -> DataFrame:
     return lookup_join(periods, last, ["item_key", "version"], "left_semi")
 
 
-_QUOTES = Table(
-    "quotes",
-    "item_key string, received_at timestamp_ntz, source_file string, source_row long, "
-    "sell_price double",
-)
+_QUOTES = Table("quotes", f"item_key string, {ddl(ARRIVAL)}, sell_price double")
 _PERIODS = Table(
     "periods",
     "item_key string, version_no long, sell_price double, valid_from timestamp_ntz, "

@@ -4,14 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwatch.feed.items import with_prefix
 from shelfwatch.functions.dates import day_of, next_business_day, status_date_of
 from shelfwatch.functions.names import attachment_name, report_subject
 from shelfwatch.labels.classify import count_statuses
 from shelfwatch.routing.routes import enabled_stores, route
-from shelfwatch.schemas import REPORT, REPORT_HEADERS, TEXT
+from shelfwatch.schemas import REPORT, REPORT_HEADERS, ddl
 from shelfwatch.settings import Settings
 from shelfwatch.sinks.workbooks import (
     SheetLayout,
@@ -22,9 +21,7 @@ from shelfwatch.sinks.workbooks import (
 from shelfwatch.storage.datasets import Dataset, Table
 
 STORE_REPORT = Table(
-    "store_report",
-    T.StructType([T.StructField("store_name", TEXT), *REPORT]),
-    partition_by=("store_name",),
+    "store_report", f"store_name string, {ddl(REPORT)}", partition_by=("store_name",)
 )
 OUTBOX = Table(
     "outbox",

@@ -61,12 +61,9 @@ def _struct(**fields: T.DataType) -> T.StructType:
 
 
 REPORT = _struct(**{name: kind for name, _, kind in REPORT_LAYOUT})
-VENDOR_FEED = _struct(
-    **{name: kind for name, _, kind in SHEET_COLUMNS},
-    source_file=TEXT,
-    source_row=T.LongType(),
-    received_at=TIME,
-)
+SHEET_ROW = _struct(**{name: kind for name, _, kind in SHEET_COLUMNS})
+ARRIVAL = _struct(source_file=TEXT, source_row=T.LongType(), received_at=TIME)
+VENDOR_FEED = T.StructType([*SHEET_ROW, *ARRIVAL])
 ITEM_HISTORY = _struct(proj_code=TEXT, item_no=TEXT, process_date=TIME, action=TEXT)
 ITEM_CATALOG = _struct(part_no=TEXT, catalog_date=TEXT)
 MAIL_MESSAGES = _struct(
@@ -89,6 +86,11 @@ STORES = _struct(
 ROUTING_CONFIGS = _struct(config_name=TEXT, body=TEXT)
 
 
+def ddl(fields: Iterable[T.StructField]) -> str:
+    """Fields as the text of a schema, to be combined with further columns."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], source: str) -> DataFrame:
     """Return ``rows`` unchanged, or raise an error that names each absent column."""
     present = set(rows.columns)

@@ -55,11 +55,12 @@ class SheetLayout:
         return F.concat_ws("_", F.lit(self.name), F.when(sheet_no > 1, sheet_no.cast("string")))
 
 
-def file_name_of(workbook: Column) -> Column:
-    """A workbook's name, percent-encoded if it is unfit for a file or would leave the folder."""
+def workbook_path(folder: Folder, name_column: str = "workbook") -> Column:
+    """Where a workbook lies. A name that is unfit for a file in the folder is percent-encoded."""
+    workbook = F.col(name_column)
     unfit = workbook.rlike(r"\A\.|[/\\:%\p{Cntrl}]")
     encoded = F.regexp_replace(F.url_encode(workbook), r"\A\.", "%2E")
-    return F.when(unfit, encoded).otherwise(workbook)
+    return F.concat(F.lit(f"{folder.uri}/"), F.when(unfit, encoded).otherwise(workbook))
 
 
 def describe_workbooks(
@@ -69,11 +70,11 @@ def describe_workbooks(
 
     ``keep`` names further columns that are the same throughout a workbook.
     """
-    uri = Folder(rows.sparkSession, folder).uri
+    path = workbook_path(Folder(rows.sparkSession, folder))
     return (
         rows.groupBy("workbook", *keep)
         .agg(F.count("*").alias("row_count"))
-        .withColumn("path", _path(uri))
+        .withColumn("path", path)
         .withColumn("sheet_count", layout.sheet_no(F.col("row_count")).cast("int"))
     )
 
@@ -83,7 +84,7 @@ def write_workbooks(rows: DataFrame, folder: str, layout: SheetLayout) -> None:
 
     A file replaces one of the same name, and has that name only once it is complete.
     """
-    uri = Folder(rows.sparkSession, folder).create().uri
+    path = workbook_path(Folder(rows.sparkSession, folder).create())
     line_no = (F.col("row_no") - 1) % layout.capacity + layout.header_rows + 1
     segments = (
         rows.withColumns({"sheet_no": layout.sheet_no(F.col("row_no")), "line_no": line_no})
@@ -93,7 +94,7 @@ def write_workbooks(rows: DataFrame, folder: str, layout: SheetLayout) -> None:
         .select(*_SEGMENT_KEYS, "line_no", _line_xml(layout).alias("xml"))
         .groupBy(*_SEGMENT_KEYS)
         .applyInArrow(_compress_segment, _SEGMENT)
-        .withColumns({"path": _path(uri), "sheet": layout.sheet_name(F.col("sheet_no"))})
+        .withColumns({"path": path, "sheet": layout.sheet_name(F.col("sheet_no"))})
     )
     (
         segments.repartition("path")
@@ -136,10 +137,6 @@ def read_workbooks(manifest: DataFrame, layout: SheetLayout) -> DataFrame:
     )
 
 
-def _path(folder_uri: str) -> Column:
-    return F.concat(F.lit(f"{folder_uri}/"), file_name_of(F.col("workbook")))
-
-
 def _cell_value(index: int, field: T.StructField) -> Column:
     cell = F.get("cells", index)
     if isinstance(field.dataType, T.DateType):

@@ -14,6 +14,7 @@ what a retention job may remove. A dataset has one writer at a time.
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -39,13 +40,18 @@ class Table:
     """
 
     name: str
-    schema: StructType | str
+    schema: str
     partition_by: tuple[str, ...] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
     is_snapshot: bool = False
 
+    @cached_property
     def struct(self) -> StructType:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return StructType.fromDDL(self.schema)
+
+    @property
+    def columns(self) -> list[str]:
+        return self.struct.fieldNames()
 
 
 class Commit(NamedTuple):
@@ -85,11 +91,11 @@ class Dataset:
         rows = self.read_versions(table, live[-1:] if table.is_snapshot else live)
         if table.combine and len(live) > 1:
             rows = table.combine(rows)
-        return rows.select(*table.struct().names)
+        return rows.select(*table.columns)
 
     def read_versions(self, table: Table, commits: list[Commit]) -> DataFrame:
         """The rows stored by some commits, as they are, with the column ``version``."""
-        schema = StructType(list(table.struct())).add("version", "string")
+        schema = StructType(list(table.struct)).add("version", "string")
         if not commits:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
@@ -99,14 +105,15 @@ class Dataset:
         # Spark reads an empty text back from a partition's name as null.
         return rows.fillna("", table.partition_by) if table.partition_by else rows
 
-    def replace(self, contents: Mapping[Table, DataFrame], batch: str = "") -> None:
+    def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Make ``contents`` the whole dataset, even where a table gets no rows."""
-        self._commit(contents, _REPLACE, batch)
+        self._commit(contents, _REPLACE, batch="")
 
     def add(self, changes: Mapping[Table, DataFrame], batch: str = "") -> None:
         """Add rows to each of the dataset's tables, which upserts if the table has a ``combine``.
 
         A batch costs only its own size, except that upserted tables are compacted now and then.
+        ``batch`` is a name under which ``has_batch`` will find this write.
         """
         self._commit(changes, _ADD, batch)
         upserts = any(table.combine for table in changes)
@@ -124,6 +131,6 @@ class Dataset:
         # The random part keeps a new attempt clear of what a stopped one left behind.
         version = f"{len(self.commits()) + 1:08d}-{uuid.uuid4().hex[:8]}"
         for table, rows in contents.items():
-            writer = rows.select(*table.struct().names).write.partitionBy(*table.partition_by)
+            writer = rows.to(table.struct).write.partitionBy(*table.partition_by)
             writer.parquet(f"{self.path}/{table.name}/version={version}")
         self._markers.add_marker(f"{version}_{mode}_{quote(batch, safe='')}")

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwatch.feed.items import keyed_rows
 from shelfwatch.feed.workbooks import SET_ASIDE, feed_rows, set_aside_files, vendor_sheets
@@ -14,17 +13,15 @@ from shelfwatch.labels.report import build_report
 from shelfwatch.operators.joins import unseen_rows
 from shelfwatch.routing.delivery import STORE_REPORT
 from shelfwatch.routing.routes import route
-from shelfwatch.schemas import LINEAGE, REPORT, VENDOR_FEED
+from shelfwatch.schemas import LINEAGE, REPORT, ddl
 from shelfwatch.settings import FEED_SHEET
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.scratch import cached
 from shelfwatch.streaming.runner import CommitBatch, drain
 
-WORKBOOK_REPORT = Table("report", T.StructType([*(VENDOR_FEED[name] for name in LINEAGE), *REPORT]))
+WORKBOOK_REPORT = Table("report", f"source_file string, source_row long, {ddl(REPORT)}")
 ROUTED_ROWS = Table(
-    "store_report",
-    T.StructType([*STORE_REPORT.struct(), T.StructField("received_day", T.DateType())]),
-    partition_by=("store_name",),
+    "store_report", f"{STORE_REPORT.schema}, received_day date", partition_by=("store_name",)
 )
 UPDATES = Table(
     "updates",
@@ -78,7 +75,7 @@ def follow_distinct_updates(feed: DataFrame, output_dir: str) -> DataFrame:
 
     New rows are checked against only those stored updates that fall within their span of days.
     """
-    columns, day = UPDATES.struct().names, day_of("received_at")
+    columns, day = UPDATES.columns, day_of("received_at")
     times = {"received_day": day, "received_month": F.trunc(day, "month")}
     updates = keyed_rows(feed).withColumns(times).select(columns)
     dataset = Dataset(feed.sparkSession, output_dir)

@@ -63,6 +63,8 @@ def test_every_store_gets_its_rows_in_order(tables_with, tmp_path):
     assert_same_rows(run.workbook_rows().select(*shown), expected)
     assert_same_rows(messages_of(run), MESSAGES)
     assert report_files(tmp_path).keys() == {name for _, name, _ in MESSAGES if name}
+    paths = [(name and f"file:{tmp_path}/current/reports/{name}",) for _, name, _ in MESSAGES]
+    assert_same_rows(run.outbox().select("attachment_path"), paths)
     assert_same_rows(run.ingest.read(SET_ASIDE), [("logo.png", "m1", "not_workbook")])
 
 

@@ -57,6 +57,11 @@ def test_joins_equal_a_plain_join(spark, skewed, any_scale, join, how):
     assert_same_rows(join(skewed, lookup, ["key"], how), expected)
 
 
+def test_keys_of_different_types_are_refused(spark, skewed):
+    with pytest.raises(TypeError, match="both int and bigint"):
+        joins.lookup_join(skewed, spark.range(3).toDF("key"), ["key"])
+
+
 def test_lookup_join_spreads_even_identical_rows(spark, at_scale):
     facts = spark.range(0, 48_000, 1, 24).select(F.expr("if(id % 2 = 0, 0, id)").alias("key"))
     lookup = facts.groupBy("key").count()
