@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from shelfwatch import schemas
 from shelfwatch.errors import InputError
-from shelfwatch.labels.classify import Labeller, item_facts
+from shelfwatch.labels.classify import Labeller
 from shelfwatch.plans import backfill, daily
 from shelfwatch.session import build_session
 from shelfwatch.settings import Settings
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"shelfwatch {args.command}", args.local)
     database = args.database and ItemDatabase.from_dict(json.loads(args.database.read_text()))
     try:
-        args.run(Tables(spark, args.data, database, args.config_dir), args)
+        args.run(Tables(spark, args.data, database, args.config_dir, args.state_dir), args)
     except InputError as error:
         print(f"shelfwatch: {error}", file=sys.stderr)
         return 1
@@ -82,10 +83,7 @@ def _backfill(tables: Tables, args: argparse.Namespace) -> None:
 
 def _follow(tables: Tables, args: argparse.Namespace) -> None:
     spark, source, output = tables.spark, args.input, args.output
-
-    def labeller() -> Labeller:
-        return Labeller(item_facts(tables.history, tables.catalog, args.prefixes), args.prefixes)
-
+    labeller = partial(Labeller.of, tables, args.prefixes)
     match args.stream:
         case "workbooks":
             files = stream_files(spark, source)
@@ -143,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", required=True, help="the job's folder on shared storage")
     job.add_argument("--database", type=Path, help="a JSON file of item database settings")
     job.add_argument("--config-dir", help="a folder of routing files, instead of the table")
+    job.add_argument("--state-dir", help="the output of 'follow item-state', to label from")
     job.add_argument("--prefixes", nargs="+", default=defaults.tracked_prefixes, metavar="PREFIX")
 
     dated = argparse.ArgumentParser(add_help=False, parents=[job])
@@ -183,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     command.add_argument("--set", nargs="+", default=[], metavar="OPTION=VALUE", help="see 'list'")
     command.add_argument("--output", help="a new folder for the result as Parquet")
-    command.set_defaults(run=_query, database=None, config_dir=None)
+    command.set_defaults(run=_query, database=None, config_dir=None, state_dir=None)
 
     commands.add_parser("list", help="list the ready-made queries")
     return parser

@@ -8,20 +8,23 @@ The pairs are never formed. Both sides are reduced to counts per item, the count
 and rows are repeated only at the very end, by the jobs that need them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.catalog.upkeep import keyed_listings
 from shelfwatch.feed.items import tracked_item_numbers, tracked_rows, with_item_key
 from shelfwatch.functions.dates import has_catalog_date
-from shelfwatch.functions.keys import has_prefix, key_has_prefix, match_key
+from shelfwatch.functions.keys import has_prefix, key_has_prefix
 from shelfwatch.history.log import dated_actions, latest_tallies
 from shelfwatch.operators.joins import fits_broadcast, lookup_join, narrow_to
 from shelfwatch.operators.rows import repeat_rows
 from shelfwatch.operators.skew import KeyProfile
 from shelfwatch.settings import TRACKED_PREFIXES
+from shelfwatch.sources.tables import Tables
 from shelfwatch.storage.scratch import materialize
 
 ADD, CHANGE, DELETE = "Add", "Change", "Delete"
@@ -57,17 +60,38 @@ def item_facts(
     ``dated_rows``; null for a side without rows. Items that are not in ``feed`` may be left out,
     so a day's feed does not cause a shuffle of the whole history.
     """
-    sides = dated_actions(history), catalog.withColumn("item_key", match_key("part_no"))
+    relevant = _relevant_items(prefixes, feed)
+    tallies = latest_tallies(relevant(dated_actions(history)))
+    return _with_listings(tallies, relevant(keyed_listings(catalog)))
+
+
+def item_facts_from_states(
+    states: DataFrame,
+    catalog: DataFrame,
+    prefixes: Sequence[str] = TRACKED_PREFIXES,
+    feed: DataFrame | None = None,
+) -> DataFrame:
+    """``item_facts`` from the stored ``ITEM_STATE`` table instead of the history."""
+    relevant = _relevant_items(prefixes, feed)
+    tallies = states.where("latest_rows > 0").select("item_key", "latest_rows", "latest_deletes")
+    return _with_listings(relevant(tallies), relevant(keyed_listings(catalog)))
+
+
+def _relevant_items(
+    prefixes: Sequence[str], feed: DataFrame | None
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter on ``item_key``: for the items of a small feed, else for all tracked items."""
     if feed is not None and fits_broadcast(feed.sparkSession, feed_size := feed.count()):
-        wanted = tracked_rows(feed, prefixes)
-        actions, listings = (narrow_to(side, wanted, ["item_key"], feed_size) for side in sides)
-    else:
-        actions, listings = (side.where(key_has_prefix("item_key", prefixes)) for side in sides)
+        return lambda rows: narrow_to(rows, tracked_rows(feed, prefixes), ["item_key"], feed_size)
+    return lambda rows: rows.where(key_has_prefix("item_key", prefixes))
+
+
+def _with_listings(tallies: DataFrame, listings: DataFrame) -> DataFrame:
     listed = listings.groupBy("item_key").agg(
         F.count("*").alias("catalog_rows"),
         F.count_if(has_catalog_date("catalog_date")).alias("dated_rows"),
     )
-    return latest_tallies(actions).join(listed, "item_key", "full")
+    return tallies.join(listed, "item_key", "full")
 
 
 def with_status_counts(rows: DataFrame, prefixes: Sequence[str] = TRACKED_PREFIXES) -> DataFrame:
@@ -114,6 +138,20 @@ class Labeller:
         self._facts = facts
         self._prefixes = prefixes
 
+    @classmethod
+    def of(
+        cls,
+        tables: Tables,
+        prefixes: Sequence[str] = TRACKED_PREFIXES,
+        feed: DataFrame | None = None,
+    ) -> Self:
+        """A labeller for the items of ``feed``, or for all, from stored states if there are any."""
+        if tables.state_dir:
+            facts = item_facts_from_states(tables.item_states, tables.catalog, prefixes, feed)
+        else:
+            facts = item_facts(tables.history, tables.catalog, prefixes, feed)
+        return cls(facts, prefixes)
+
     @cached_property
     def _stored_facts(self) -> DataFrame:
         return materialize(self._facts)

@@ -39,8 +39,7 @@ def classify_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with all its columns, each row once per label of its item."""
     tables = Tables(spark, data_dir)
-    facts = classify.item_facts(tables.history, tables.catalog, feed=tables.feed)
-    return classify.Labeller(facts).label(tables.feed)
+    return classify.Labeller.of(tables, feed=tables.feed).label(tables.feed)
 
 
 def feed_without_contract_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfwatch.functions.dates import (
     next_business_day,
     status_date_of,
 )
-from shelfwatch.labels.classify import Labeller, item_facts
+from shelfwatch.labels.classify import Labeller
 from shelfwatch.labels.report import build_report
 from shelfwatch.schemas import REPORT, ddl
 from shelfwatch.settings import TRACKED_PREFIXES
@@ -51,7 +51,7 @@ def backfill_reports(
         return due
 
     feed = _received_for(tables.feed, due[0], due[-1])
-    labeller = Labeller(item_facts(tables.history, tables.catalog, prefixes, feed), prefixes)
+    labeller = Labeller.of(tables, prefixes, feed)
     for days in batched(due, days_per_commit):
         rows = _received_for(feed, days[0], days[-1])
         rows = rows.withColumn("run_date", next_business_day(day_of("received_at")))

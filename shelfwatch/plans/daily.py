@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from shelfwatch.feed.workbooks import FEED, ingest_workbooks
 from shelfwatch.functions.dates import status_date_of
-from shelfwatch.labels.classify import STATUS_COUNTS, count_statuses
-from shelfwatch.labels.report import change_report
+from shelfwatch.labels.classify import STATUS_COUNTS, Labeller, count_statuses
+from shelfwatch.labels.report import build_report
 from shelfwatch.mail.pickup import LANDING, as_files, land_attachments
 from shelfwatch.routing.configs import require_stores
 from shelfwatch.routing.delivery import (
@@ -87,14 +87,9 @@ class Run:
             return
         if not self.ingest.exists():
             ingest_workbooks(files, self.ingest.path, self._settings.feed_sheet, strict)
-        report = change_report(
-            self.ingest.read(FEED),
-            self._tables.history,
-            self._tables.catalog,
-            self._run_date,
-            self._settings.tracked_prefixes,
-            keep=LINEAGE,
-        )
+        feed = self.ingest.read(FEED)
+        labeller = Labeller.of(self._tables, self._settings.tracked_prefixes, feed)
+        report = build_report(feed, labeller, self._run_date, keep=LINEAGE)
         stores = self._stores.limit(0) if files.isEmpty() else self._stores
         self._routed.replace({_SERVED: stores, _ROUTED: route_in_order(report, stores)})
 

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfwatch import schemas
+from shelfwatch.errors import InputError
+from shelfwatch.history.state import ITEM_STATE
 from shelfwatch.sources.database import ItemDatabase
 from shelfwatch.sources.folders import read_routing_files
+from shelfwatch.storage.datasets import Dataset
 
 
 @dataclass
@@ -16,13 +19,14 @@ class Tables:
     """Opens ``<data_dir>/<table>.parquet`` on first use and checks that no column is missing.
 
     History and catalog come from ``database`` instead if there is one, and the routing configs
-    from the JSON files in ``config_dir``.
+    from the JSON files in ``config_dir``. ``state_dir`` is the output of ``follow_item_state``.
     """
 
     spark: SparkSession
     data_dir: str
     database: ItemDatabase | None = None
     config_dir: str | None = None
+    state_dir: str | None = None
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -34,6 +38,13 @@ class Tables:
             return self.database.read_history(self.spark)
         return self._read("item_history", schemas.ITEM_HISTORY)
 
+    @cached_property
+    def item_states(self) -> DataFrame:
+        dataset = Dataset(self.spark, self.state_dir)
+        if not dataset.exists():
+            raise InputError(f"there are no item states in {self.state_dir}")
+        return dataset.read(ITEM_STATE)
+
     @cached_property
     def catalog(self) -> DataFrame:
         if self.database:

@@ -4,41 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.dates import day_of
-from shelfwatch.functions.keys import action_is, is_delete, prefix_of
-from shelfwatch.history.log import dated_actions, keyed_actions
+from shelfwatch.functions.keys import action_is, prefix_of
+from shelfwatch.history.log import dated_actions
+from shelfwatch.history.state import ITEM_STATE, summarize_history
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.streaming.runner import CommitBatch, drain
 
 _ACTION_COUNTS = {"adds": "A", "changes": "C", "deletes": "D"}
 
 
-def _one_state_per_item(states: DataFrame) -> DataFrame:
-    """Merge the states of single rows or of whole deliveries; their order does not matter."""
-    per_date = states.groupBy("item_key", "last_process_date").agg(
-        F.sum("history_rows").alias("history_rows"),
-        F.sum("latest_rows").alias("latest_rows"),
-        F.bool_or("deleted").alias("deleted"),
-    )
-    return per_date.groupBy("item_key").agg(
-        F.sum("history_rows").alias("history_rows"),
-        F.max("last_process_date").alias("last_process_date"),
-        F.coalesce(F.max_by("latest_rows", "last_process_date"), F.lit(0)).alias("latest_rows"),
-        F.coalesce(F.max_by("deleted", "last_process_date"), F.lit(False)).alias("deleted"),
-    )
-
-
 def _last_counts(updates: DataFrame) -> DataFrame:
     counts = F.max_by(F.struct(*_ACTION_COUNTS, "other_actions"), "version").alias("counts")
     days = updates.groupBy("key_prefix", "calendar_day").agg(counts)
     return days.select("key_prefix", "calendar_day", "counts.*")
 
 
-ITEM_STATE = Table(
-    "item_state",
-    "item_key string, history_rows long, last_process_date timestamp_ntz, latest_rows long, "
-    "deleted boolean",
-    combine=_one_state_per_item,
-)
 DAILY_COUNTS = Table(
     "daily_counts",
     "key_prefix string, calendar_day date, adds long, changes long, deletes long, "
@@ -48,21 +28,18 @@ DAILY_COUNTS = Table(
 
 
 def follow_item_state(history: DataFrame, output_dir: str) -> DataFrame:
-    """Bring the table of every item's latest state up to date with a history stream."""
+    """Bring the table of every item's latest state up to date with a history stream.
+
+    Given to ``Tables`` as its ``state_dir``, that table is what the jobs label items from.
+    """
 
     def process(batch: DataFrame, commit: CommitBatch) -> None:
-        row_states = keyed_actions(batch).select(
-            "item_key",
-            F.lit(1).alias("history_rows"),
-            F.col("process_date").alias("last_process_date"),
-            F.lit(1).alias("latest_rows"),
-            is_delete().alias("deleted"),
-        )
-        commit({ITEM_STATE: _one_state_per_item(row_states)})
+        commit({ITEM_STATE: summarize_history(batch)})
 
     dataset = Dataset(history.sparkSession, output_dir)
     drain(history, dataset, process)
-    return dataset.read(ITEM_STATE)
+    states = dataset.read(ITEM_STATE)
+    return states.withColumn("deleted", F.col("latest_deletes") > 0).drop("latest_deletes")
 
 
 def follow_daily_counts(history: DataFrame, output_dir: str) -> DataFrame:

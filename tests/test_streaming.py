@@ -7,14 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfwatch import schemas
+from shelfwatch.errors import InputError
 from shelfwatch.feed.workbooks import SET_ASIDE
-from shelfwatch.labels.classify import Labeller, item_facts
+from shelfwatch.labels.classify import Labeller
 from shelfwatch.sources.folders import stream_files, stream_table
+from shelfwatch.sources.tables import Tables
 from shelfwatch.storage.datasets import Dataset
 from shelfwatch.storage.folders import Folder
 from shelfwatch.streaming import history, mail, reports
+from tests import awkward
 from tests.builders import feed_row, january, mailbox, store, workbook, write_rows
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 MONDAY = date(2024, 1, 29)
 
@@ -57,7 +60,7 @@ def deliver(spark, tmp_path):
 @pytest.fixture
 def labeller(make_tables):
     tables = make_tables(history=[("V000", "1", january(1), action) for action in "AD"])
-    return Labeller(item_facts(tables.history, tables.catalog))
+    return Labeller.of(tables)
 
 
 @pytest.mark.parametrize(("follow", "expected"), HISTORY_JOBS)
@@ -87,6 +90,20 @@ def test_a_crash_around_a_commit_neither_loses_nor_doubles_rows(
     assert_same_rows(follow(deliver(schemas.ITEM_HISTORY, third), output), expected)
 
 
+def test_the_followed_state_labels_like_the_history(spark, awkward_dir, deliver, output, any_scale):
+    with pytest.raises(InputError, match="no item states"):
+        Labeller.of(Tables(spark, awkward_dir, state_dir=output))
+
+    rows = awkward.tables()["history"]
+    for delivery in (rows[150:], rows[:150]):
+        history.follow_item_state(deliver(schemas.ITEM_HISTORY, delivery), output)
+    from_state, from_history = (
+        rows_of(Labeller.of(tables, feed=tables.feed).label(tables.feed))
+        for tables in (Tables(spark, awkward_dir, state_dir=output), Tables(spark, awkward_dir))
+    )
+    assert_same_rows(from_state, from_history)
+
+
 def test_updates_pass_once_per_day(deliver, output):
     deliveries = [
         [feed_row("V0001", 2, "a", january(9)), feed_row("V0001", 3, "a", january(9, 5))],
