@@ -13,6 +13,7 @@ from shelfwatch.feed.items import keyed_rows
 from shelfwatch.storage.datasets import Dataset, Table
 
 _KEYS_PER_BLOCK = 32
+_BLOCKS_PER_FILE = 2_000
 _WORDS = [f"word_{index}" for index in range(8)]
 
 CATALOG_FILTER = Table(
@@ -39,6 +40,8 @@ def store_catalog_filter(catalog: DataFrame, filter_dir: str) -> None:
         .groupBy(_block(block_count))
         .agg(*(F.bit_or(bit).alias(word) for word, bit in _bits().items()))
         .withColumn("block_count", F.lit(block_count).cast("long"))
+        # Every file has a footer of a few kilobytes, so small files would outweigh their blocks.
+        .coalesce(block_count // _BLOCKS_PER_FILE + 1)
     )
     Dataset(catalog.sparkSession, filter_dir).replace({CATALOG_FILTER: blocks})
 

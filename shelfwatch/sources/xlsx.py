@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, BadZipFile, ZipFile
 
 # Cell kinds. Most dates are numbers with a date format, counting days from 1900 or from 1904.
 TEXT, NUMBER, DATE_1900, DATE_1904, DATE_ISO = "t", "n", "d", "m", "i"
@@ -25,6 +25,7 @@ DAMAGE = (
     EOFError,
     ElementTree.ParseError,
     LookupError,
+    OverflowError,
     RuntimeError,
     ValueError,
     struct.error,
@@ -49,6 +50,8 @@ def sheet_rows(
 ) -> Iterator[tuple[int, Cells]]:
     """Yield the row number and cells of each non-empty row, or of one stripe of the rows."""
     with ZipFile(file) as archive:
+        if {part.compress_type for part in archive.infolist()} - {ZIP_STORED, ZIP_DEFLATED}:
+            raise ValueError("compressed in a way that workbooks are not")
         book_part = _links(archive, "")["officeDocument"]
         book = ElementTree.fromstring(archive.read(book_part))
         if not book.tag.endswith("workbook"):

@@ -76,10 +76,13 @@ def test_the_top_moves_are_cut_before_their_shuffle(spark, sample_dir, plan_of):
 
 @contextmanager
 def losing_shuffle_output(spark):
-    """Make Spark forget one finished map task of each new shuffle, as if its executor had died."""
+    """Make Spark forget the first output of each new shuffle, as if its executor had died.
+
+    Gives a list that afterwards holds the stages which Spark had to start again.
+    """
     tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    location = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().shuffleServerId()
-    done, lost = threading.Event(), []
+    status, done, restarted = spark.sparkContext.statusTracker(), threading.Event(), []
+    earlier_jobs = set(status.getJobIdsForGroup())
 
     def shuffle_ids():
         return {int(text) for text in tracker.shuffleStatuses().keys().mkString(" ").split()}
@@ -88,29 +91,28 @@ def losing_shuffle_output(spark):
         while not done.wait(0.002):
             for shuffle_id in shuffle_ids() - handled:
                 if tracker.getNumAvailableOutputs(shuffle_id):
-                    tracker.unregisterMapOutput(shuffle_id, 0, location)
+                    tracker.unregisterAllMapAndMergeOutput(shuffle_id)
                     handled.add(shuffle_id)
-                    lost.append(shuffle_id)
 
     thread = threading.Thread(target=lose, args=[shuffle_ids()])
     thread.start()
     try:
-        yield lost
+        yield restarted
     finally:
         done.set()
         thread.join()
-
-
-@pytest.mark.parametrize(
-    ("name", "sql"),
-    [
-        ("route_to_stores", ROUTE_TO_STORES_SQL),
-        ("store_workbook_export", STORE_WORKBOOK_EXPORT_SQL),
-        ("item_active_periods", ITEM_ACTIVE_PERIODS_SQL),
-    ],
-    ids=["salts and positions", "workbooks", "blocks"],
-)
-def test_lost_work_is_redone_to_the_same_result(spark, awkward_dir, at_scale, name, sql):
-    with losing_shuffle_output(spark) as lost:
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql)
-    assert len(lost) > 3
+    jobs = map(status.getJobInfo, set(status.getJobIdsForGroup()) - earlier_jobs)
+    stages = (status.getStageInfo(stage_id) for job in jobs if job for stage_id in job.stageIds)
+    restarted += [stage for stage in stages if stage and stage.currentAttemptId > 0]
+
+
+def test_lost_work_is_redone_to_the_same_result(spark, awkward_dir, at_scale):
+    statements = {
+        "route_to_stores": ROUTE_TO_STORES_SQL,
+        "store_workbook_export": STORE_WORKBOOK_EXPORT_SQL,
+        "item_active_periods": ITEM_ACTIVE_PERIODS_SQL,
+    }
+    with losing_shuffle_output(spark) as restarted:
+        for name, sql in statements.items():
+            assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql)
+    assert restarted
