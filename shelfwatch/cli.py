@@ -22,11 +22,11 @@ from shelfwatch.settings import Settings
 from shelfwatch.sources.database import ItemDatabase
 from shelfwatch.sources.folders import stream_files, stream_table
 from shelfwatch.sources.tables import Tables
-from shelfwatch.streaming import history, mail, reports
+from shelfwatch.streaming import history, items, mail, reports
 
 # The packages that have a ``queries`` module.
 _TOPICS = "catalog feed history labels mail matching models plans pricing routing sketches".split()
-_STREAMS = ("workbooks", "store-reports", "updates", "item-state", "daily-counts", "mail")
+_STREAMS = "workbooks store-reports updates item-master prices item-state daily-counts mail".split()
 _PARSERS = {date: date.fromisoformat, int: int, float: float, Sequence[str]: str.split}
 
 
@@ -84,20 +84,24 @@ def _backfill(tables: Tables, args: argparse.Namespace) -> None:
 def _follow(tables: Tables, args: argparse.Namespace) -> None:
     spark, source, output = tables.spark, args.input, args.output
     labeller = partial(Labeller.of, tables, args.prefixes)
+    feed = partial(stream_table, spark, source, schemas.VENDOR_FEED)
+    actions = partial(stream_table, spark, source, schemas.ITEM_HISTORY)
     match args.stream:
         case "workbooks":
             files = stream_files(spark, source)
             reports.follow_workbooks(files, labeller(), args.run_date, output, args.feed_sheet)
         case "store-reports":
-            feed = stream_table(spark, source, schemas.VENDOR_FEED)
-            reports.follow_store_reports(feed, labeller(), tables.stores, args.run_date, output)
+            reports.follow_store_reports(feed(), labeller(), tables.stores, args.run_date, output)
         case "updates":
-            feed = stream_table(spark, source, schemas.VENDOR_FEED)
-            reports.follow_distinct_updates(feed, output)
+            reports.follow_distinct_updates(feed(), output)
+        case "item-master":
+            items.follow_item_master(feed(), output)
+        case "prices":
+            items.follow_price_history(feed(), output)
         case "item-state":
-            history.follow_item_state(stream_table(spark, source, schemas.ITEM_HISTORY), output)
+            history.follow_item_state(actions(), output)
         case "daily-counts":
-            history.follow_daily_counts(stream_table(spark, source, schemas.ITEM_HISTORY), output)
+            history.follow_daily_counts(actions(), output)
         case "mail":
             messages = stream_table(spark, f"{source}/messages", schemas.MAIL_MESSAGES)
             payloads = stream_table(spark, f"{source}/attachments", schemas.MAIL_ATTACHMENTS)

@@ -1,4 +1,4 @@
-"""Running a stream into a dataset exactly once."""
+"""Running a stream up to the present, and into a dataset exactly once."""
 
 from collections.abc import Callable, Mapping
 
@@ -12,38 +12,49 @@ CommitBatch = Callable[[Mapping[Table, DataFrame]], None]
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def drain(
+def run_available(
     stream: DataFrame,
-    dataset: Dataset,
-    process: Callable[[DataFrame, CommitBatch], None],
+    output_dir: str,
+    handle: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Process all that has arrived since the last call, in micro-batches, and then stop.
+    """Hand over all that has arrived since the last call, in numbered micro-batches, and stop.
 
-    ``process`` gets a micro-batch and a function that commits its result to the dataset. Progress
-    is saved inside the dataset's folder. After a stop Spark may offer the last micro-batch again,
-    which is skipped if its commit is already there.
+    Progress is saved in ``output_dir``. After a crash, the last micro-batch may come again.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        if dataset.has_batch(name):
-            # Spark saves the state of an aggregation only if its output is consumed.
-            if output_mode != "append":
-                batch.write.format("noop").mode("append").save()
-            return
-        process(batch, lambda changes: dataset.add(changes, name))
-
+    spark = stream.sparkSession
     writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{dataset.path}/_progress")
+        .option("checkpointLocation", f"{output_dir}/_progress")
         .trigger(availableNow=True)
     )
     # Left alone, Spark starts a task for every file of a batch just to look up its size.
-    with configured(dataset.spark, {_LISTING_TASKS: dataset.spark.sparkContext.defaultParallelism}):
+    with configured(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def drain(
+    stream: DataFrame,
+    dataset: Dataset,
+    process: Callable[[DataFrame, CommitBatch], None],
+    output_mode: str = "append",
+) -> None:
+    """``run_available`` into a dataset, skipping any micro-batch that is already committed.
+
+    ``process`` gets a micro-batch and a function that commits its result.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        name = f"batch-{batch_id}"
+        if not dataset.has_batch(name):
+            process(batch, lambda changes: dataset.add(changes, name))
+        elif output_mode != "append":
+            # Spark saves the state of an aggregation only if its output is consumed.
+            batch.write.format("noop").mode("append").save()
+
+    run_available(stream, dataset.path, handle, output_mode)

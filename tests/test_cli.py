@@ -61,6 +61,8 @@ def test_backfill(run):
         ("workbooks", "books"),
         ("store-reports", "feed"),
         ("updates", "feed"),
+        ("item-master", "feed"),
+        ("prices", "feed"),
         ("item-state", "history"),
         ("daily-counts", "history"),
         ("mail", "."),
@@ -79,7 +81,7 @@ def test_follow(run, tmp_path, stream, folder):
     (tmp_path / "books/a.xlsx").write_bytes(BOOK)
 
     assert run("follow", stream, "--input", tmp_path / folder)[0] == 0
-    assert list(tmp_path.glob("out/_commits/*batch-0"))
+    assert len(list(tmp_path.glob("out/_commits/0*"))) == 1
 
 
 def test_queries_are_listed_with_their_options(capsys):

@@ -14,7 +14,7 @@ from shelfwatch.sources.folders import stream_files, stream_table
 from shelfwatch.sources.tables import Tables
 from shelfwatch.storage.datasets import Dataset
 from shelfwatch.storage.folders import Folder
-from shelfwatch.streaming import history, mail, reports
+from shelfwatch.streaming import history, items, mail, reports
 from tests import awkward
 from tests.builders import feed_row, january, mailbox, store, workbook, write_rows
 from tests.compare import assert_same_rows, rows_of
@@ -118,6 +118,17 @@ def test_updates_pass_once_per_day(deliver, output):
     assert_same_rows(result.select("received_day", "uom"), expected)
 
 
+def test_the_item_tables_follow_a_feed_that_comes_late_and_twice(deliver, output):
+    early = feed_row("V0001", 2, "a", january(2), sell_price=1.0)
+    late = feed_row("V0001", 2, "b", january(9), sell_price=2.0)
+    for rows in ([late], [early, late], []):
+        stream = deliver(schemas.VENDOR_FEED, rows)
+        master = items.follow_item_master(stream, f"{output}/master")
+        prices = items.follow_price_history(stream, f"{output}/prices")
+    assert_same_rows(master.select("sell_price", "submissions"), [(2.0, 2)])
+    assert_same_rows(prices.select("sell_price", "valid_to"), [(1.0, january(9)), (2.0, None)])
+
+
 def test_feed_rows_are_labelled_and_routed_as_they_come(deliver, output, labeller, make_tables):
     stores = make_tables(stores=[store("A & B", "V000", "V009", "V009")]).stores
     row, late_row = feed_row("V0001"), feed_row("V0091", 3, "b", january(2))
