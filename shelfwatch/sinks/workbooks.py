@@ -4,6 +4,7 @@ Rows are rendered as XML in the JVM and compressed in bounded segments all over
 one task that a file needs in the end only copies that workbook's compressed segments.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwatch.errors import InputError
 from shelfwatch.sinks import xlsx
 from shelfwatch.sources import sheets
 from shelfwatch.storage.folders import Folder
@@ -22,6 +24,10 @@ from shelfwatch.storage.task_files import create_file
 
 MAX_SHEET_ROWS = 1_048_576
 
+# A sheet name has at most 31 characters; this leaves room for the number of a further sheet.
+_SHEET_NAME = re.compile(r"[^\\/?*:\[\]]{1,25}")
+_CELL_TYPES = (T.StringType, T.NumericType, T.DateType)
+
 _SEGMENT_ROWS = 4_096
 _MAX_READERS_PER_SHEET = 16
 _SEGMENT_KEYS = ("workbook", "sheet_no", "segment_no")
@@ -40,6 +46,13 @@ class SheetLayout:
     headers: tuple[str, ...] = ()
     max_rows: int = MAX_SHEET_ROWS
 
+    def __post_init__(self) -> None:
+        if not _SHEET_NAME.fullmatch(self.name):
+            raise InputError(f"a sheet cannot be named {self.name!r}")
+        writable = all(isinstance(field.dataType, _CELL_TYPES) for field in self.columns)
+        if not writable or len(self.columns) > len(ascii_uppercase):
+            raise InputError(f"a sheet cannot hold {self.columns.simpleString()}")
+
     @property
     def header_rows(self) -> int:
         return 1 if self.headers else 0

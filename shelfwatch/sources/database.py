@@ -4,7 +4,7 @@ The database is only read, and never sees an item number: keys are matched in Sp
 does not depend on its collation and no vendor's text can end up in a statement.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -20,13 +20,15 @@ class DatabaseTable:
 
     ``columns`` maps this library's column names to the database's, where they differ.
     ``split_by`` is a whole-number column or expression, ideally an indexed id. Its range is divided
-    among ``connections`` tasks; without it, one task reads everything.
+    among ``connections`` tasks. Or give ``predicates``, conditions that do not overlap and are
+    read by one task each. With neither, one task reads everything.
     """
 
     name: str
     columns: Mapping[str, str] = field(default_factory=dict)
     split_by: str | None = None
     connections: int = 8
+    predicates: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,10 @@ class ItemDatabase:
         columns = ", ".join(
             f"{table.columns.get(name, name)} AS c{index}" for index, name in enumerate(names)
         )
+        if table.predicates:
+            selection = f"{columns}, whole.* FROM {table.name} whole"
+            rows = self._select(spark, selection, predicates=list(table.predicates))
+            return rows.select(rows.columns[: len(names)]).toDF(*names)
         if table.split_by is None:
             return self._select(spark, f"{columns} FROM {table.name}").toDF(*names)
 
@@ -64,14 +70,14 @@ class ItemDatabase:
         rows = self._select(
             spark,
             f"{columns}, {table.split_by} AS split_key FROM {table.name}",
-            partitionColumn="split_key",
+            column="split_key",
             lowerBound=int(low or 0),
             upperBound=int(high or 0) + 1,
             numPartitions=table.connections,
         )
         return rows.drop("split_key").toDF(*names)
 
-    def _select(self, spark: SparkSession, selection: str, **splitting: str | int) -> DataFrame:
-        options = {"fetchsize": 10_000, "preferTimestampNTZ": True, **self.options, **splitting}
-        reader = spark.read.format("jdbc").options(**options)
-        return reader.load(url=self.url, dbtable=f"(SELECT {selection}) selected")
+    def _select(self, spark: SparkSession, selection: str, **splitting: object) -> DataFrame:
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        query = f"(SELECT {selection}) selected"
+        return spark.read.jdbc(self.url, query, properties=options, **splitting)

@@ -1,6 +1,7 @@
 """These tests use the Derby database that ships with Spark, inside the test's own JVM."""
 
 import uuid
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -44,6 +45,15 @@ def test_a_parallel_read_returns_every_row_once(spark, awkward_dir, load):
     assert_same_rows(count_labels(remote.feed, remote.history, remote.catalog), expected)
 
 
+def test_predicates_choose_the_rows_and_their_tasks(spark, awkward_dir, load):
+    files = Tables(spark, awkward_dir)
+    predicates = ["YEAR(MOMENT) < 2024", "YEAR(MOMENT) >= 2024"]
+    by_year = DatabaseTable("item_log", HISTORY_NAMES, predicates=predicates)
+    history = replace(load(files.history, files.catalog), history=by_year).read_history(spark)
+    assert history.rdd.getNumPartitions() == 2
+    assert_same_rows(history, rows_of(files.history.dropna(subset="process_date")))
+
+
 def test_an_empty_history_and_a_date_typed_catalog(spark, make_tables, load):
     tables = make_tables(feed=feed_of(feed_row("V0001"), feed_row("V0002")))
     catalog = spark.createDataFrame([("V0001", date(2024, 1, 1)), ("V0002", date(1900, 1, 1))])

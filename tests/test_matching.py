@@ -135,3 +135,15 @@ def test_every_renamed_header_of_the_samples_gets_its_column(spark, large_sample
     ]
     result = queries.header_mapping_suggestions(spark, large_sample_dir)
     assert_same_rows(result.select("file_name", "header", "suggested_header"), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.manufacturer_name_resolution,
+        queries.header_mapping_suggestions,
+        queries.recovered_workbook_rows,
+    ],
+)
+def test_empty_tables_give_no_matches(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []

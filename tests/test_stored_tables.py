@@ -3,6 +3,8 @@
 import random
 from datetime import date
 
+import pytest
+
 from shelfwatch.catalog import upkeep
 from shelfwatch.feed import quality
 from shelfwatch.feed.master import ItemMaster
@@ -15,6 +17,11 @@ from tests.builders import feed_row, january
 from tests.compare import assert_same_rows, rows_of
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr("shelfwatch.storage.datasets.MAX_LIVE_VERSIONS", 3)
+
+
 def overlapping_batches(spark):
     rows = awkward.tables()["feed"]
     random.Random(0).shuffle(rows)

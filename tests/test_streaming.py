@@ -160,7 +160,9 @@ def test_each_workbook_is_reported_once_however_old(spark, tmp_path, output, lab
     assert_same_rows(Dataset(spark, output).read(SET_ASIDE), [("text [1]", None, "not_workbook")])
 
 
-def test_messages_and_payloads_wait_for_each_other(spark, deliver, output):
+@pytest.mark.parametrize("versions", [2, 16], ids=["compacted", "not compacted"])
+def test_messages_and_payloads_wait_for_each_other(spark, deliver, output, monkeypatch, versions):
+    monkeypatch.setattr("shelfwatch.storage.datasets.MAX_LIVE_VERSIONS", versions)
     box = mailbox(
         ("new", january(20), "Item Updates", {"a": b"new"}),
         ("old", january(2), "Item Updates", {"a": b"old"}),

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwatch.errors import InputError
 from shelfwatch.sinks import workbooks
 from tests import plain
 from tests.compare import assert_same_rows, rows_of
@@ -99,3 +100,11 @@ def test_reading_back_a_damaged_file_fails(spark, tmp_path):
     (tmp_path / "a.xlsx").write_bytes(b"damaged on purpose")
     with pytest.raises(Exception, match="a.xlsx: not_workbook"):
         written.collect()
+
+
+@pytest.mark.parametrize(
+    "change", [{"name": "Add/Change"}, {"name": ""}, {"columns": T.StructType().add("a", "binary")}]
+)
+def test_a_layout_that_no_workbook_can_have_is_refused(change):
+    with pytest.raises(InputError, match="a sheet cannot"):
+        replace(LAYOUT, **change)
