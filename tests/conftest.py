@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from shelfwatch.operators.joins import MAX_BROADCAST_ROWS
 from shelfwatch.operators.skew import MIN_SPLIT_ROWS
@@ -11,6 +12,16 @@ from shelfwatch.sources.tables import Tables
 from tests import awkward
 from tests.builders import write_tables
 
+# Every generated example costs several Spark jobs, so there are few, and the same each time.
+settings.register_profile(
+    "spark",
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 # Makes a handful of rows take the paths that are otherwise reserved for huge, skewed tables.
 AT_SCALE = {
     MIN_SPLIT_ROWS: "2",

@@ -1,7 +1,7 @@
 import random
 
 import pytest
-from hypothesis import HealthCheck, example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,14 +12,6 @@ from shelfwatch.operators.skew import KeyProfile
 from shelfwatch.session import configured
 from tests.compare import assert_same_rows, rows_of
 
-few_examples = settings(
-    max_examples=4,
-    deadline=None,
-    database=None,
-    derandomize=True,
-    suppress_health_check=list(HealthCheck),
-)
-
 NO_COALESCING = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
 
@@ -148,7 +140,6 @@ def test_rows_are_repeated_exactly(spark, counts):
     assert_same_rows(repeated.groupBy("id").count(), enumerate(counts))
 
 
-@few_examples
 @given(st.dictionaries(st.integers(0, 15), st.integers(0, 20)))
 @example({node: node + 1 for node in range(70)} | {100: 101, 101: 100, 102: 100, 103: 103})
 def test_following_links_equals_walking_them(spark, any_scale, links):
@@ -163,7 +154,6 @@ def test_following_links_equals_walking_them(spark, any_scale, links):
     assert_same_rows(result, [(node, *walk(node)) for node in links])
 
 
-@few_examples
 @given(st.lists(st.tuples(st.integers(0, 25), st.integers(0, 25)), max_size=25))
 @example([(step * 37 % 64, (step + 1) * 37 % 64) for step in range(63)])
 @example([(99, leaf) for leaf in range(30)])
