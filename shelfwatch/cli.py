@@ -15,13 +15,18 @@ from pyspark.sql import DataFrame
 
 from shelfwatch import schemas
 from shelfwatch.errors import InputError
+from shelfwatch.feed.workbooks import SET_ASIDE, ingest_workbooks
 from shelfwatch.labels.classify import Labeller
+from shelfwatch.labels.report import build_report
 from shelfwatch.plans import backfill, daily
+from shelfwatch.routing.configs import load_routes
+from shelfwatch.routing.delivery import publish_store_report, read_store_report
 from shelfwatch.session import build_session
 from shelfwatch.settings import Settings
 from shelfwatch.sources.database import ItemDatabase
-from shelfwatch.sources.folders import stream_files, stream_table
+from shelfwatch.sources.folders import read_files, stream_files, stream_table
 from shelfwatch.sources.tables import Tables
+from shelfwatch.storage.datasets import Dataset
 from shelfwatch.streaming import history, items, mail, reports
 
 # The packages that have a ``queries`` module.
@@ -64,14 +69,46 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _daily(tables: Tables, args: argparse.Namespace) -> None:
     resume = not args.fresh
     run = daily.run_daily(tables, args.run_date, args.config, args.output, _settings(args), resume)
-    run.summary().drop("mail_to").show(truncate=False)
+    _show_run(run)
 
 
 def _trial(tables: Tables, args: argparse.Namespace) -> None:
     run = daily.run_on_folder(
         tables, args.input, args.run_date, args.config, args.output, _settings(args)
     )
-    run.summary().show(truncate=False)
+    _show_run(run)
+
+
+def _show_run(run: daily.Run) -> None:
+    _show("Unusable files", run.unusable_files())
+    _show("Routes without rows", run.empty_routes())
+    _show("Queued messages", run.summary())
+
+
+def _show(title: str, rows: DataFrame) -> None:
+    """Print how many rows there are, and the first of them."""
+    row_count = rows.count()
+    print(f"{title}: {row_count}")
+    if row_count:
+        rows.show(truncate=False)
+
+
+def _ingest(tables: Tables, args: argparse.Namespace) -> None:
+    feed = ingest_workbooks(read_files(tables.spark, args.input), args.output, args.feed_sheet)
+    _show("Unusable files", Dataset(tables.spark, args.output).read(SET_ASIDE))
+    print(f"wrote {feed.count()} feed rows to {args.output}")
+
+
+def _routes(tables: Tables, args: argparse.Namespace) -> None:
+    routes = load_routes(tables.routing_configs, args.output)
+    print(f"wrote {routes.count()} routes to {args.output}")
+
+
+def _publish(tables: Tables, args: argparse.Namespace) -> None:
+    labeller = Labeller.of(tables, args.prefixes, tables.feed)
+    report = build_report(tables.feed, labeller, args.run_date)
+    publish_store_report(report, tables.stores, args.output)
+    print(f"wrote {read_store_report(tables.spark, args.output).count()} rows to {args.output}")
 
 
 def _backfill(tables: Tables, args: argparse.Namespace) -> None:
@@ -136,9 +173,11 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.add_argument("--data", required=True, help="the folder of input tables")
-    common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
 
     defaults = Settings()
     job = argparse.ArgumentParser(add_help=False, parents=[common])
@@ -158,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     delivering.add_argument("--report-header", action="store_true", help="write a header row")
 
     parser = argparse.ArgumentParser(prog="shelfwatch", description=__doc__)
+    parser.set_defaults(data=None, database=None, config_dir=None, state_dir=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     command = commands.add_parser("daily", parents=[delivering], help="run or resume the daily job")
@@ -170,6 +210,20 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--config", default="test", help="the routing config")
     command.set_defaults(run=_trial)
 
+    command = commands.add_parser("ingest", parents=[session], help="read a folder of workbooks")
+    command.add_argument("--input", required=True, help="the folder of workbooks")
+    command.add_argument("--output", required=True, help="the folder for the feed table")
+    command.add_argument("--feed-sheet", default=defaults.feed_sheet)
+    command.set_defaults(run=_ingest)
+
+    command = commands.add_parser("routes", parents=[session], help="load all valid routing files")
+    command.add_argument("--config-dir", required=True, help="the folder of routing files")
+    command.add_argument("--output", required=True, help="the folder for the table of routes")
+    command.set_defaults(run=_routes)
+
+    command = commands.add_parser("publish", parents=[dated], help="store the report by store")
+    command.set_defaults(run=_publish)
+
     command = commands.add_parser("backfill", parents=[job], help="build reports of past days")
     command.add_argument("--first", type=date.fromisoformat, required=True)
     command.add_argument("--last", type=date.fromisoformat, required=True)
@@ -186,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     command.add_argument("--set", nargs="+", default=[], metavar="OPTION=VALUE", help="see 'list'")
     command.add_argument("--output", help="a new folder for the result as Parquet")
-    command.set_defaults(run=_query, database=None, config_dir=None, state_dir=None)
+    command.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the ready-made queries")
     return parser

@@ -71,3 +71,9 @@ def feed_processing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long submitted items wait for their next history entry, per prefix and week."""
     tables = Tables(spark, data_dir)
     return submissions.feed_processing_lag(tables.feed, tables.history)
+
+
+def unreported_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that were deleted after their last report, so that no store has been told."""
+    tables = Tables(spark, data_dir)
+    return submissions.unreported_deletes(tables.feed, tables.history)

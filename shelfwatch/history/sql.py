@@ -159,3 +159,17 @@ FEED_PROCESSING_LAG_SQL = f"""
            max(days)::INTEGER AS max_lag_days
     FROM lags GROUP BY ALL
 """
+
+UNREPORTED_DELETES_SQL = f"""
+    WITH {ACTIONS},
+    last_sent AS (
+        SELECT *, received_at::DATE + [1, 1, 1, 1, 3, 2, 1][isodow(received_at)] AS last_run_date
+        FROM ({TRACKED_FEED_SQL})
+        QUALIFY row_number() OVER (
+            PARTITION BY item_key ORDER BY received_at DESC, source_file DESC, source_row DESC
+        ) = 1
+    )
+    SELECT DISTINCT item_key, item_number, vendor_name, item_name, last_run_date,
+           process_date AS deleted_at
+    FROM last_sent JOIN latest USING (item_key) WHERE is_delete AND process_date >= last_run_date
+"""

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.feed.items import tracked_item_numbers, tracked_rows
-from shelfwatch.functions.dates import date_literal, day_of
+from shelfwatch.feed.items import current_items, tracked_item_numbers, tracked_rows
+from shelfwatch.functions.dates import date_literal, day_of, next_business_day
 from shelfwatch.functions.keys import history_key, is_delete, key_has_prefix, prefix_of
 from shelfwatch.history.log import dated_actions, item_states, keyed_actions
 from shelfwatch.operators.ordered import OrderedGroups, distinct_rows
@@ -117,6 +117,26 @@ def feed_processing_lag(
     )
 
 
+def unreported_deletes(
+    feed: DataFrame, history: DataFrame, prefixes: Sequence[str] = TRACKED_PREFIXES
+) -> DataFrame:
+    """The tracked items that are gone by a delete which no report has carried.
+
+    A report covers only the items in its day's feed. Stores therefore never hear of a delete that
+    is recorded on or after ``last_run_date``, the day on which the item's last row was reported.
+    """
+    shown = ("item_number", "vendor_name", "item_name")
+    last_sent = current_items(tracked_rows(feed, prefixes), *shown, "received_at")
+    recent = history.where(F.col("process_date") >= _first_day(feed))
+    gone = item_states(recent).where(F.col("deleted") & key_has_prefix("item_key", prefixes))
+    return (
+        last_sent.join(gone, "item_key")
+        .withColumn("last_run_date", next_business_day(day_of("received_at")))
+        .where(F.col("last_process_date") >= F.col("last_run_date"))
+        .select("item_key", *shown, "last_run_date", F.col("last_process_date").alias("deleted_at"))
+    )
+
+
 def _first_day(feed: DataFrame) -> Column:
     """The day on which the feed begins, as a constant that can be pushed into the history scan."""
     return date_literal(feed.agg(day_of(F.min("received_at"))).first()[0] or date.max)

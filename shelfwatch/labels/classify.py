@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfwatch.catalog.upkeep import keyed_listings
@@ -20,7 +20,7 @@ from shelfwatch.feed.items import tracked_item_numbers, tracked_rows, with_item_
 from shelfwatch.functions.dates import has_catalog_date
 from shelfwatch.functions.keys import has_prefix, key_has_prefix
 from shelfwatch.history.log import dated_actions, latest_tallies
-from shelfwatch.operators.joins import fits_broadcast, lookup_join, narrow_to
+from shelfwatch.operators.joins import fits_broadcast, lookup_join, narrow_to, size_measures
 from shelfwatch.operators.rows import repeat_rows
 from shelfwatch.operators.skew import KeyProfile
 from shelfwatch.settings import TRACKED_PREFIXES
@@ -157,19 +157,28 @@ class Labeller:
         return materialize(self._facts)
 
     @cached_property
-    def _most_labels(self) -> int:
+    def _size(self) -> Row:
         pairs = F.coalesce("latest_rows", F.lit(1)) * F.coalesce("catalog_rows", F.lit(1))
-        return self._stored_facts.agg(F.max(pairs)).first()[0] or 1
+        most_labels = F.coalesce(F.max(pairs), F.lit(1)).alias("most_labels")
+        return self._stored_facts.agg(most_labels, *size_measures(self._stored_facts)).first()
 
     def label(self, rows: DataFrame, profile: KeyProfile | None = None) -> DataFrame:
         """Repeat each row once per label of its ``item_number``, given as ``status``.
 
         A row whose prefix is not tracked appears once, with a null status.
         """
-        keyed = with_item_key(rows)
-        joined = lookup_join(keyed, self._stored_facts, ["item_key"], "left", profile)
-        per_status = one_row_per_status(with_status_counts(joined, self._prefixes), rows.columns)
-        return repeat_rows(per_status, "label_rows", self._most_labels)
+        known = self._with_facts(with_item_key(rows), profile)
+        per_status = one_row_per_status(with_status_counts(known, self._prefixes), rows.columns)
+        return repeat_rows(per_status, "label_rows", self._size.most_labels)
+
+    def _with_facts(self, keyed: DataFrame, profile: KeyProfile | None) -> DataFrame:
+        """Join the facts. If either side is small, the other is not shuffled whole."""
+        facts, keys = self._stored_facts, ["item_key"]
+        if fits_broadcast(keyed.sparkSession, self._size.row_count, self._size.text_bytes):
+            return keyed.join(F.broadcast(facts), keys, "left")
+        profile = profile or KeyProfile.of(keyed, keys)
+        wanted = narrow_to(facts, keyed, keys, profile.row_bound)
+        return lookup_join(keyed, wanted, keys, "left", profile)
 
 
 def classify_items(

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.feed.workbooks import SET_ASIDE, ingest_workbooks
 from shelfwatch.functions.dates import (
     SEARCH_DATE,
     date_literal,
@@ -15,14 +16,19 @@ from shelfwatch.functions.dates import (
 )
 from shelfwatch.mail.pickup import (
     SENDING_ORDER,
+    SKIPPED,
+    as_files,
     attachment_entries,
     decoded_payloads,
     has_subject,
+    land_attachments,
+    search_messages,
     with_payloads,
 )
 from shelfwatch.operators.ordered import OrderedGroups
-from shelfwatch.settings import MAIL_SUBJECT
-from shelfwatch.storage.scratch import materialize
+from shelfwatch.settings import MAIL_SUBJECT, Settings
+from shelfwatch.storage.datasets import Dataset
+from shelfwatch.storage.scratch import materialize, scratch_dir
 
 
 def attachment_audit(messages: DataFrame, attachments: DataFrame) -> DataFrame:
@@ -40,6 +46,37 @@ def attachment_audit(messages: DataFrame, attachments: DataFrame) -> DataFrame:
     return audited.select(*columns, "copy_no")
 
 
+def attachment_fates(
+    messages: DataFrame, attachments: DataFrame, run_date: date, settings: Settings = Settings()
+) -> DataFrame:
+    """What a run makes of each attachment in its mail, to answer why a vendor's file is absent.
+
+    The ``fate`` is the first that applies: a payload that is missing, empty or invalid; superseded
+    by a newer file of the same name; not_workbook, no_sheet or no_key; no_rows; loaded. The
+    ``feed_rows`` add up to the run's feed, since the run's own steps are rehearsed.
+    """
+    spark, entry = messages.sparkSession, ["message_id", "entry_idx"]
+    mail, ingest = Dataset(spark, scratch_dir(spark)), Dataset(spark, scratch_dir(spark))
+    landing = land_attachments(messages, attachments, run_date, mail.path, settings.mail_subject)
+    feed = ingest_workbooks(as_files(landing), ingest.path, settings.feed_sheet)
+
+    row_counts = feed.groupBy("source_file").agg(F.count("*").alias("feed_rows"))
+    readable = F.when(F.col("feed_rows") > 0, "loaded").otherwise("no_rows")
+    landed = (
+        landing.select(*entry, F.col("filename").alias("source_file"))
+        .join(ingest.read(SET_ASIDE).drop("message_id"), "source_file", "left")
+        .join(row_counts, "source_file", "left")
+        .select(*entry, F.coalesce("reason", readable).alias("fate"), "feed_rows")
+    )
+    skipped = mail.read(SKIPPED).select(*entry, F.col("reason").alias("fate"))
+    return (
+        attachment_entries(search_messages(messages, run_date, settings.mail_subject))
+        .join(landed.unionByName(skipped, allowMissingColumns=True), entry, "left")
+        .fillna({"fate": "superseded", "feed_rows": 0})
+        .select(*entry, "received_at", "filename", "fate", "feed_rows")
+    )
+
+
 def search_text(since: Column, subject: str = MAIL_SUBJECT) -> Column:
     """The search of a run as it would be typed into a mail client."""
     day = F.date_format(since, SEARCH_DATE)

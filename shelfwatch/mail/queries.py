@@ -54,6 +54,12 @@ def attachment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.attachment_audit(tables.messages, tables.attachments)
 
 
+def attachment_fates(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Whether each attachment of a run's mail is loaded, and if not, why."""
+    tables = Tables(spark, data_dir)
+    return audits.attachment_fates(tables.messages, tables.attachments, run_date)
+
+
 def mail_pickup_overlap(
     spark: SparkSession, data_dir: str, last: date = RUN_DATE + timedelta(days=1)
 ) -> DataFrame:

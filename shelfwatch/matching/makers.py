@@ -90,18 +90,21 @@ def _sharing_parts(listings: DataFrame, weights: DataFrame, max_edits: int) -> D
 
 def _lacking_a_letter(weights: DataFrame, rare_share: float) -> DataFrame:
     """Rare forms that equal a much more used form with one letter taken out."""
-    position = F.col("position")
+    position, form_id = F.col("position"), F.xxhash64("form")
+    # A form has as many shortened versions as letters, so only their hashes are shuffled.
     shortened = (
-        weights.where(F.length("form") > _MIN_LENGTH)
+        weights.where((F.length("form") > _MIN_LENGTH) & (F.col("weight") * rare_share >= 1))
+        .withColumn("target_id", form_id)
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("form"))))
         .where(F.col("form").substr(position, F.lit(1)).rlike(r"\p{L}"))
-        .select(
-            F.struct("weight", "form").alias("target"),
-            F.overlay("form", F.lit(""), position, 1).alias("form"),
-        )
+        .select("target_id", F.xxhash64(F.overlay("form", F.lit(""), position, 1)).alias("form_id"))
     )
+    targets = weights.select(form_id.alias("target_id"), F.struct("weight", "form").alias("target"))
     return (
-        weights.join(shortened, "form")
+        weights.withColumn("form_id", form_id)
+        .join(shortened, "form_id")
+        .join(targets, "target_id")
         .where(F.col("weight") <= F.col("target.weight") * rare_share)
+        .where(F.levenshtein("form", "target.form", 1) == 1)
         .select("form", "target", F.lit(0).alias("shared_parts"))
     )

@@ -12,11 +12,27 @@ from shelfwatch.storage.scratch import materialize
 MAX_BROADCAST_ROWS = "spark.shelfwatch.maxBroadcastRows"
 _DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
+# The most text that those rows may hold together, since one value can be of any length.
+_MAX_BROADCAST_TEXT_BYTES = 4 << 20
+
 _TILE_ROWS = 128
 
 
-def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
-    return row_count <= int(spark.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_MAX_BROADCAST_ROWS)))
+def fits_broadcast(spark: SparkSession, row_count: int, text_bytes: int = 0) -> bool:
+    max_rows = int(spark.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_MAX_BROADCAST_ROWS)))
+    return row_count <= max_rows and text_bytes <= _MAX_BROADCAST_TEXT_BYTES
+
+
+def size_measures(rows: DataFrame) -> list[Column]:
+    """Aggregates for the ``row_count`` and ``text_bytes`` of a table without nested columns."""
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    text_bytes = F.coalesce(F.sum(F.octet_length(F.concat_ws("", *texts))), F.lit(0))
+    return [F.count("*").alias("row_count"), text_bytes.alias("text_bytes")]
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Measure whether a table without nested columns may be broadcast."""
+    return fits_broadcast(rows.sparkSession, *rows.agg(*size_measures(rows)).first())
 
 
 def lookup_join(
@@ -50,14 +66,15 @@ def dimension_join(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    row_bound: int | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join to a narrow table that should be small: by broadcast if it is, else by shuffle.
 
-    The dimension is counted unless ``row_bound`` already limits its number of rows.
+    The dimension is measured, unless ``small`` gives the result for a table of the same size.
     """
-    size = dimension.count() if row_bound is None else row_bound
-    if fits_broadcast(rows.sparkSession, size):
+    if small is None:
+        small = is_small(dimension)
+    if small:
         return rows.join(F.broadcast(dimension), list(keys), how)
     return lookup_join(rows, dimension, keys, how)
 
@@ -70,12 +87,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """
     tiles = F.ceil(F.count("*") / _TILE_ROWS).alias("_tiles")
     crowded = materialize(right.groupBy(*keys).agg(tiles).where(F.col("_tiles") > 1))
-    crowded_count = crowded.count()
-    if crowded_count == 0:
+    size = crowded.agg(*size_measures(crowded)).first()
+    if size.row_count == 0:
         return lookup_join(left, right, keys)
+    small = fits_broadcast(left.sparkSession, *size)
 
     def with_tile(side: DataFrame, tile: Column) -> DataFrame:
-        sized = dimension_join(side, crowded, keys, "left", crowded_count).fillna(1, ["_tiles"])
+        sized = dimension_join(side, crowded, keys, "left", small).fillna(1, ["_tiles"])
         return sized.withColumn("_tile", tile).drop("_tiles")
 
     visiting = with_tile(left, F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
@@ -104,12 +122,14 @@ def unseen_rows(
     """The distinct ``rows`` whose keys are not in the stored table ``seen``; null equals null.
 
     Rows with equal keys must have equal, non-null ``times``. Only the span of times that occurs
-    in ``rows`` is then read from ``seen``.
+    in ``rows`` is then read from ``seen``, and for few rows only their matches are shuffled.
     """
     ends = (F.array(F.min(time), F.max(time)).cast("array<string>") for time in times)
-    for time, span in zip(times, rows.agg(*ends).first()):
+    row_count, *spans = rows.agg(F.count("*"), *ends).first()
+    for time, span in zip(times, spans):
         kind = rows.schema[time].dataType
         seen = seen.where(F.col(time).between(*(F.lit(end).cast(kind) for end in span)))
+    seen = narrow_to(seen, rows, keys, row_count)
     # An anti join may be moved below ``distinct``, where all copies of a row would meet.
     identity = F.struct(*keys)
     marked = rows.distinct().join(

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.session import shuffle_partitions
@@ -21,6 +22,13 @@ _LANES = 64
 _REPORTED_VALUES = 1_000
 _TRACKED_VALUES = 6_000
 
+# With more shuffle partitions than this, a hot key's share of the rows is within that error.
+_MAX_SKETCHED_PARTITIONS = 250
+
+# How often a key that is just hot is drawn into a sample. One twice as large is all but certain
+# to be found.
+_DRAWS_PER_HOT_KEY = 100
+
 
 def frequent_values(rows: DataFrame, value: Column, by: Sequence[str] = ()) -> DataFrame:
     """Sketch the most frequent values in one pass that shuffles only the sketches.
@@ -41,8 +49,9 @@ def frequent_values(rows: DataFrame, value: Column, by: Sequence[str] = ()) -> D
 class KeyProfile:
     """The hot keys of a table: those with more than half a shuffle partition's worth of rows.
 
-    ``pieces`` is the number of parts into which the hottest key should be split. Keys with under
-    about a thousandth of the rows escape the sketch, which also limits the number of hot keys.
+    So there are at most about two per partition, whatever the size of the table. ``pieces`` is the
+    number of parts into which the hottest key should be split, and ``row_bound`` the most rows
+    that the table is known to have.
 
     The profile only chooses between plans that give the same result, so an estimate that is off
     or a hash collision can cost time but not correctness.
@@ -51,6 +60,7 @@ class KeyProfile:
     keys: tuple[str, ...]
     hot_hashes: tuple[int, ...] = ()
     pieces: int = 1
+    row_bound: int = sys.maxsize
 
     @classmethod
     def even(cls, keys: Sequence[str]) -> KeyProfile:
@@ -59,24 +69,19 @@ class KeyProfile:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], row_bound: int | None = None) -> KeyProfile:
-        """Scan the key columns once, unless ``row_bound`` shows that no key can be hot."""
+        """Scan the key columns, unless ``row_bound`` shows that no key can be hot."""
         spark = rows.sparkSession
-        floor = int(spark.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS)))
-        if row_bound is not None and row_bound <= floor:
-            return cls.even(keys)
-        shares = 2 * shuffle_partitions(spark)
-        notable = F.filter("top", lambda entry: entry["count"] * 4 * shares > F.col("row_count"))
-        lanes = frequent_values(rows, F.xxhash64(*keys)).select("row_count", notable).collect()
-
-        row_count, counts = 0, Counter()
-        for lane_rows, top in lanes:
-            row_count += lane_rows
-            counts.update(dict(top))
-        limit = max(floor, row_count // shares)
+        if row_bound is not None and row_bound <= _hot_limit(spark, 0):
+            return cls(tuple(keys), row_bound=row_bound)
+        is_wide = shuffle_partitions(spark) > _MAX_SKETCHED_PARTITIONS
+        estimate = _sampled_counts if is_wide else _sketched_counts
+        row_count, counts = estimate(rows, F.xxhash64(*keys))
+
+        limit = _hot_limit(spark, row_count)
         hot = tuple(sorted(key for key, count in counts.items() if count > limit))
         # Several pieces may land in one partition, so make them well below the limit.
         pieces = math.ceil(8 * max(counts.values(), default=1) / limit)
-        return cls(tuple(keys), hot, pieces)
+        return cls(tuple(keys), hot, pieces, row_count)
 
     @property
     def is_skewed(self) -> bool:
@@ -85,4 +90,38 @@ class KeyProfile:
     @property
     def is_hot(self) -> Column:
         """Whether a row has a hot key. Works on any table with the same key columns."""
-        return F.xxhash64(*self.keys).isin(*self.hot_hashes)
+        if not self.is_skewed:
+            return F.lit(False)
+        # As text, thousands of hashes reach the JVM in one call instead of one each.
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        hashes = ", ".join(f"{value}L" for value in self.hot_hashes)
+        return F.expr(f"xxhash64({keys}) IN ({hashes})")
+
+
+def _hot_limit(spark: SparkSession, row_count: int) -> int:
+    """The number of rows above which a key is hot in a table of this size."""
+    floor = int(spark.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS)))
+    return max(floor, row_count // (2 * shuffle_partitions(spark)))
+
+
+def _sketched_counts(rows: DataFrame, value: Column) -> tuple[int, Mapping[int, float]]:
+    """The number of rows and estimates for the frequent values, from a single pass."""
+    shares = 8 * shuffle_partitions(rows.sparkSession)
+    notable = F.filter("top", lambda entry: entry["count"] * shares > F.col("row_count"))
+    row_count, counts = 0, Counter()
+    for lane_rows, top in frequent_values(rows, value).select("row_count", notable).collect():
+        row_count += lane_rows
+        counts.update(dict(top))
+    return row_count, counts
+
+
+def _sampled_counts(rows: DataFrame, value: Column) -> tuple[int, Mapping[int, float]]:
+    """The same from a count and a sample, which has a few hundred rows per shuffle partition."""
+    row_count = rows.count()
+    limit = _hot_limit(rows.sparkSession, row_count)
+    if row_count <= limit:
+        return row_count, {}
+    fraction = min(1.0, _DRAWS_PER_HOT_KEY / limit)
+    estimate = (F.count("*") / fraction).alias("estimate")
+    estimates = rows.sample(fraction, seed=0).groupBy(value).agg(estimate)
+    return row_count, dict(estimates.where(F.col("estimate") > limit).collect())

@@ -22,11 +22,11 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.feed.workbooks import FEED, ingest_workbooks
+from shelfwatch.feed.workbooks import FEED, SET_ASIDE, ingest_workbooks
 from shelfwatch.functions.dates import status_date_of
 from shelfwatch.labels.classify import STATUS_COUNTS, Labeller, count_statuses
 from shelfwatch.labels.report import build_report
-from shelfwatch.mail.pickup import LANDING, as_files, land_attachments
+from shelfwatch.mail.pickup import LANDING, SKIPPED, as_files, land_attachments
 from shelfwatch.routing.configs import require_stores
 from shelfwatch.routing.delivery import (
     OUTBOX,
@@ -35,7 +35,7 @@ from shelfwatch.routing.delivery import (
     report_layout,
     with_workbook_name,
 )
-from shelfwatch.routing.routes import route_in_order
+from shelfwatch.routing.routes import enabled_routes, route_in_order
 from shelfwatch.schemas import LINEAGE, REPORT, REPORT_COLUMNS, STORES, ddl
 from shelfwatch.settings import Settings
 from shelfwatch.sinks.workbooks import workbook_path, write_workbooks
@@ -133,6 +133,16 @@ class Run:
             "store_name", status_date, "mail_to", "subject", "attachment_name", *STATUS_COUNTS
         )
 
+    def unusable_files(self) -> DataFrame:
+        """The attachments that could not be decoded and the files that could not be read."""
+        skipped = self.mail.read(SKIPPED).withColumnRenamed("filename", "source_file")
+        return self.ingest.read(SET_ASIDE).unionByName(skipped.select(SET_ASIDE.columns))
+
+    def empty_routes(self) -> DataFrame:
+        """The routes that brought their store no rows, as when a vendor has sent nothing."""
+        found = self.routed_rows().groupBy("prefix").count()
+        return enabled_routes(self._routed.read(_SERVED)).join(found, "prefix", "left_anti")
+
 
 def start_run(
     tables: Tables,

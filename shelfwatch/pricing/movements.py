@@ -120,7 +120,7 @@ class PriceHistory:
         quotes = all_quotes = price_quotes(batch)
         if self._dataset.exists():
             stored, touched = self._dataset.read(_QUOTES), quotes.select("item_key").distinct()
-            earlier = dimension_join(stored, touched, ["item_key"], "left_semi", quotes.count())
+            earlier = dimension_join(stored, touched, ["item_key"], "left_semi")
             all_quotes = quotes.unionByName(materialize(earlier))
         self._dataset.add({_QUOTES: quotes, _PERIODS: price_versions(all_quotes)})
 

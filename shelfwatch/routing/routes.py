@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.joins import dimension_join
+from shelfwatch.operators.joins import dimension_join, is_small
 from shelfwatch.operators.rows import with_position
 from shelfwatch.schemas import LINEAGE
 
@@ -39,8 +39,8 @@ def route_in_order(report: DataFrame, stores: DataFrame) -> DataFrame:
     the report is numbered once by prefix, and each route shifts its prefix's numbers into place.
     """
     routes = enabled_routes(stores)
-    route_count = routes.count()
-    wanted = dimension_join(report, routes.select("prefix"), ["prefix"], "left_semi", route_count)
+    few_routes = is_small(routes)
+    wanted = dimension_join(report, routes.select("prefix"), ["prefix"], "left_semi", few_routes)
     numbered = with_position(wanted, ["prefix", *LINEAGE, "status"], "position")
 
     spans = numbered.groupBy("prefix").agg(
@@ -49,5 +49,5 @@ def route_in_order(report: DataFrame, stores: DataFrame) -> DataFrame:
     last_row_no = F.sum("row_count").over(Window.partitionBy("store_name").orderBy("route_idx"))
     shifts = routes.join(spans, "prefix").withColumn("shift", last_row_no - F.col("last_position"))
     row_no = (F.col("position") + F.col("shift")).alias("row_no")
-    routed = dimension_join(numbered, shifts, ["prefix"], row_bound=route_count)
+    routed = dimension_join(numbered, shifts, ["prefix"], small=few_routes)
     return routed.select("store_name", row_no, "route_idx", *report.columns)

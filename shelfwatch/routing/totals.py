@@ -72,7 +72,7 @@ def store_status_rollup(
     per_store = F.col("store_name").isNotNull()
     level = F.when(F.col("per_vendor"), "vendor").when(per_store, "store").otherwise("all")
     return (
-        dimension_join(per_prefix, listings, ["prefix"], row_bound=2 * routes.count())
+        dimension_join(per_prefix, listings, ["prefix"])
         .where(per_store | ~F.col("per_vendor"))
         .withColumns({name: F.col(name) * F.col("times_listed") for name in STATUS_COUNTS})
         .groupBy(level.alias("level"), "store_name", "vendor_name")

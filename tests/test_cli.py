@@ -34,6 +34,7 @@ def run(spark, tmp_path, capsys):
 def test_daily(run, tmp_path):
     code, printed = run("daily", "--run-date", "2024-01-29", "--subject", "price list")
     assert code == 0 and "Depot_2024-01-26.xlsx|0   |0      |1 " in printed
+    assert "Unusable files: 0\nRoutes without rows: 0\nQueued messages: 1\n" in printed
     assert (tmp_path / "out/current/reports/Depot_2024-01-26.xlsx").exists()
 
 
@@ -49,6 +50,26 @@ def test_trial(run, tmp_path):
     assert code == 0 and "Depot_2024-01-27.xlsx" in printed
 
 
+def test_ingest(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.xlsx").write_bytes(BOOK)
+    (tmp_path / "in/b.xlsx").write_bytes(b"not a workbook")
+    assert main(["ingest", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]) == 0
+    printed = capsys.readouterr().out
+    assert "not_workbook" in printed and "wrote 1 feed rows" in printed
+
+
+def test_routes(spark, tmp_path, capsys):
+    (tmp_path / "active.json").write_text(config(config_store("Depot", "AB12", "AB13")))
+    assert main(["routes", "--config-dir", str(tmp_path), "--output", f"{tmp_path}/out"]) == 0
+    assert "wrote 2 routes" in capsys.readouterr().out
+
+
+def test_publishing_twice_leaves_one_report(run):
+    for _ in range(2):
+        assert "wrote 1 rows" in run("publish")[1]
+
+
 def test_backfill(run):
     arguments = "backfill", "--first", "2024-01-26", "--last", "2024-01-29", "--id", "once"
     assert "wrote 2 run dates" in run(*arguments)[1]

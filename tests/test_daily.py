@@ -68,6 +68,15 @@ def test_every_store_gets_its_rows_in_order(tables_with, tmp_path):
     assert_same_rows(run.ingest.read(SET_ASIDE), [("logo.png", "m1", "not_workbook")])
 
 
+def test_a_run_names_its_unusable_files_and_empty_routes(tables_with, tmp_path):
+    tables = tables_with(FILES | {"cut.xlsx": "*broken on purpose*"})
+    run = start_run(tables, MONDAY, "active", str(tmp_path))
+    run.prepare_from_mail()
+    unusable = [("logo.png", "m1", "not_workbook"), ("cut.xlsx", "m1", "invalid")]
+    assert_same_rows(run.unusable_files(), unusable)
+    assert_same_rows(run.empty_routes().select("store_name", "prefix"), [("Quiet", "ZZZZ")])
+
+
 def test_a_failed_run_queues_nothing_and_a_restart_completes_it(tables_with, tmp_path):
     tables = tables_with(FILES)
     run = start_run(tables, MONDAY, "active", str(tmp_path))

@@ -9,12 +9,12 @@ import pytest
 
 from shelfwatch.cli import ready_made_queries
 from shelfwatch.history.sql import ITEM_ACTIVE_PERIODS_SQL
-from shelfwatch.labels.classify import item_facts
+from shelfwatch.labels.classify import Labeller, item_facts
 from shelfwatch.mail.pickup import search_messages
 from shelfwatch.routing.sql import ROUTE_TO_STORES_SQL, STORE_WORKBOOK_EXPORT_SQL
 from shelfwatch.session import configured
 from shelfwatch.sources.tables import Tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 QUERIES = ready_made_queries()
 
@@ -43,6 +43,16 @@ def test_a_feed_is_broadcast_to_the_history_only_if_it_is_small(spark, sample_di
     assert "vendor_feed" not in plan
 
 
+def test_a_small_batch_filters_a_large_table_of_facts(spark, sample_dir, plan_of):
+    tables = Tables(spark, sample_dir)
+    labeller, batch = Labeller.of(tables), tables.feed.where("source_row = 2")
+    expected = rows_of(labeller.label(batch))
+    with configured(spark, {"spark.shelfwatch.maxBroadcastRows": batch.count()}):
+        labelled = labeller.label(batch)
+    assert "LeftSemi" in plan_of(labelled)
+    assert_same_rows(labelled, expected)
+
+
 def test_the_report_does_not_read_the_columns_it_drops(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["change_report"](spark, sample_dir))
     assert "sell_price" in plan and not re.search("cost_price|source_file|Python|Arrow", plan)

@@ -1,6 +1,7 @@
+from collections import Counter
 from datetime import date
 
-from shelfwatch.mail import pickup, queries
+from shelfwatch.mail import audits, pickup, queries
 from shelfwatch.storage.datasets import Dataset
 from tests import plain
 from tests.builders import january, mailbox, workbook
@@ -43,6 +44,42 @@ def test_an_older_workbook_does_not_stand_in_for_an_unreadable_one(make_tables,
     assert_same_rows(feed.select("source_file", "message_id"), [("b", "m1"), ("copy of b", "m1")])
 
 
+def test_every_attachment_of_a_run_has_one_fate(make_tables):
+    # The payloads after the first three are broken on purpose.
+    book = workbook(("V0001",), ("V0002",))
+    files = {"a": book, "bare": workbook(), "keyless": workbook(("x",), headers=["Item"])}
+    files |= {"text": b"not a workbook", "b": "*cut*", "blank": "", "lost": b"never arrives"}
+    mail = mailbox(
+        ("early", january(25), SUBJECT, {"early": book}),
+        ("m1", january(26), SUBJECT, {"a": book, "b": workbook(("V0003",))}),
+        ("m2", january(27), SUBJECT, files),
+    )
+    tables = make_tables(messages=mail["messages"], attachments=mail["attachments"][:-1])
+    fates = audits.attachment_fates(tables.messages, tables.attachments, MONDAY)
+    expected = [
+        ("m1", "a", "superseded", 0),
+        ("m1", "b", "loaded", 1),
+        ("m2", "a", "loaded", 2),
+        ("m2", "bare", "no_rows", 0),
+        ("m2", "keyless", "no_key", 0),
+        ("m2", "text", "not_workbook", 0),
+        ("m2", "b", "invalid", 0),
+        ("m2", "blank", "empty", 0),
+        ("m2", "lost", "missing", 0),
+    ]
+    assert_same_rows(fates.select("message_id", "filename", "fate", "feed_rows"), expected)
+
+
+def test_the_loaded_attachments_account_for_the_sample_feed(spark, sample_dir, empty_dir):
+    files = plain.mailed_files(sample_dir, date(2024, 1, 26))
+    feed = plain.feed_from({name: content for name, (_, content) in files.items()})
+    row_counts = Counter(row["source_file"] for row in feed)
+    expected = [(files[name][0], name, count) for name, count in row_counts.items()]
+    loaded = queries.attachment_fates(spark, sample_dir).where("fate = 'loaded'")
+    assert_same_rows(loaded.select("message_id", "filename", "feed_rows"), expected)
+    assert queries.attachment_fates(spark, empty_dir).isEmpty()
+
+
 def test_the_sample_mailbox_is_ingested_as_in_plain_python(spark, large_sample_dir):
     files = plain.mailed_files(large_sample_dir, date(2024, 1, 26))
     expected = [

@@ -37,7 +37,26 @@ def test_profile_finds_exactly_the_hot_keys(skewed, at_scale):
 
 
 def test_small_groups_are_never_hot(skewed):
-    assert not KeyProfile.of(skewed, ["key"]).is_skewed
+    profile = KeyProfile.of(skewed, ["key"])
+    assert not profile.is_skewed and skewed.where(profile.is_hot).isEmpty()
+
+
+def test_on_a_wide_cluster_a_tiny_share_of_the_rows_is_hot(spark, at_scale):
+    # 1,500 keys have 0.04% of the rows each, which is over three partitions' worth.
+    keys = spark.range(4_000_000).select(F.expr("if(id < 2400000, id % 1500, id)").alias("key"))
+    with configured(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+            profile = KeyProfile.of(keys, ["key"])
+    assert profile.row_bound == 4_000_000
+    assert_same_rows(keys.where(profile.is_hot).distinct(), [(key,) for key in range(1_500)])
+
+
+def test_a_few_rows_of_long_text_are_too_large_to_broadcast(spark):
+    def texts(length):
+        return spark.range(5).select("id", F.repeat(F.col("id").cast("string"), length).alias("it"))
+
+    assert joins.is_small(texts(10)) and joins.is_small(spark.range(0))
+    assert not joins.is_small(texts(1_000_000))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -76,6 +95,14 @@ def test_narrowing_never_loses_a_wanted_row(spark, skewed, any_scale):
     assert_same_rows(narrowed.join(wanted, "key"), rows_of(skewed.join(wanted, "key")))
 
 
+def test_unseen_rows_equal_a_set_difference(spark, any_scale):
+    schema = "name string, price double, day int"
+    seen = spark.createDataFrame([("a", 0.0, 1), (None, None, 2), ("b", 1.0, 9)], schema)
+    batch = [("a", -0.0, 1), (None, None, 2), (None, 0.0, 2), ("b", 1.0, 3), ("b", 1.0, 3)]
+    unseen = joins.unseen_rows(spark.createDataFrame(batch, schema), seen, seen.columns, ["day"])
+    assert_same_rows(unseen, [(None, 0.0, 2), ("b", 1.0, 3)])
+
+
 def test_ordered_groups_equal_plain_windows(skewed, any_scale):
     value, amount = F.col("value"), F.coalesce("value", F.lit(0))
     rare = F.when(F.col("step") % 97 == 0, value)
