@@ -10,37 +10,68 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.operators.skew import KeyProfile
-from shelfwatch.storage.scratch import materialize
+from shelfwatch.storage.scratch import counted, keeps_only_result, materialize, measured
 
 
+@keeps_only_result
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``links``, one ``target`` per ``node``, to a node that has no link.
 
     Returns each node with that ``root`` and the number of ``hops``, both null if its chain runs
     into a cycle. In every pass a node takes over its target's link, which doubles its reach.
     """
-    state = materialize(links.withColumns({"hops": F.lit(1).cast("long"), "done": F.lit(False)}))
-    pending, pending_count = state, state.count()
+    return _follow(links)
+
+
+@keeps_only_result
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For undirected ``edges`` of ``node`` and ``target``: each node's least relative, as ``root``.
+
+    The least node of a component has no row. In every pass each node joins its least smaller
+    neighbour, and the resulting trees shrink to their roots. That at least halves the nodes in two
+    passes, and only edges between different trees are carried on.
+    """
+    edges, edge_count = _downward(edges)
+    roots = edges.select("node", F.col("target").alias("root")).limit(0)
+    forests = []
+    while edge_count:
+        parents = edges.groupBy("node").agg(F.min("target").alias("target"))
+        forest = _follow(parents).select("node", "root")
+        forests.append((forest, edge_count))
+        edges, edge_count = _downward(_to_roots(edges, edge_count, forest, "node", "target"))
+    # The roots of one pass were merged further by the later ones.
+    for index, (forest, size) in enumerate(reversed(forests)):
+        if index > 1:
+            roots = materialize(roots)
+        roots = roots.union(_to_roots(forest, size, roots, "root")) if index else forest
+    return roots
+
+
+def _follow(links: DataFrame) -> DataFrame:
+    start = {"hops": F.lit(1).cast("long"), "done": F.lit(False)}
+    pending, pending_count = counted(links.withColumns(start))
     finished = []
     while pending_count:
         onward = reduce(DataFrame.union, finished, pending).select(
             F.col("node").alias("target"), F.struct("target", "hops", "done").alias("onward")
         )
-        state = materialize(
-            _look_up(pending, pending_count, onward, "target").select(
+        profile = KeyProfile.of(pending, ["target"], pending_count)
+        state, left = measured(
+            lookup_join(pending, onward, ["target"], "left", profile).select(
                 "node",
                 F.coalesce("onward.target", "target").alias("target"),
                 (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
                 F.coalesce("onward.done", F.lit(True)).alias("done"),
-            )
+            ),
+            F.count_if(~F.col("done")).alias("pending"),
         )
         finished.append(state.where("done"))
-        pending, before = state.where("not done"), pending_count
-        pending_count = pending.count()
+        pending = state.where("not done")
         # A chain that ends has nodes at every distance from its end, so it finishes some in every
         # pass. If none did, only endless chains are left.
-        if pending_count == before:
+        if left.pending == pending_count:
             break
+        pending_count = left.pending
     return reduce(DataFrame.union, finished, pending).select(
         "node",
         F.when(F.col("done"), F.col("target")).alias("root"),
@@ -48,42 +79,18 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected ``edges`` of ``node`` and ``target``: each node's least relative, as ``root``.
-
-    The least node of a component has no row. In every pass each node joins its least smaller
-    neighbour, and the resulting trees shrink to their roots. That at least halves the nodes in two
-    passes, and only edges between different trees are carried on.
-    """
-    edges = _downward(edges)
-    roots = edges.select("node", F.col("target").alias("root")).limit(0)
-    forests = []
-    while edge_count := edges.count():
-        parents = edges.groupBy("node").agg(F.min("target").alias("target"))
-        forest = follow_links(parents).select("node", "root")
-        forests.append((forest, edge_count))
-        for end in ("node", "target"):
-            edges = _to_roots(edges, edge_count, forest, end)
-        edges = _downward(edges)
-    # The roots of one pass were merged further by the later ones.
-    for index, (forest, size) in enumerate(reversed(forests)):
-        merged = materialize(_to_roots(forest, size, roots, "root")) if index else forest
-        roots = roots.union(merged)
-    return roots
-
-
-def _downward(edges: DataFrame) -> DataFrame:
-    """The distinct edges without loops, each from its greater to its lesser end."""
+def _downward(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct edges without loops, each from its greater to its lesser end, and how many."""
     ends = F.greatest("node", "target").alias("node"), F.least("node", "target").alias("target")
-    return materialize(edges.where(F.col("node") != F.col("target")).select(*ends).distinct())
-
-
-def _to_roots(rows: DataFrame, row_bound: int, forest: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in one column by their roots."""
-    roots = forest.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    moved = _look_up(rows, row_bound, roots, column).withColumn(column, F.coalesce("_root", column))
-    return moved.select(*rows.columns)
-
-
-def _look_up(rows: DataFrame, row_bound: int, lookup: DataFrame, key: str) -> DataFrame:
-    return lookup_join(rows, lookup, [key], "left", KeyProfile.of(rows, [key], row_bound))
+    return counted(edges.where(F.col("node") != F.col("target")).select(*ends).distinct())
+
+
+def _to_roots(rows: DataFrame, row_bound: int, forest: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in some columns by their roots."""
+    moved = rows
+    for column in columns:
+        roots = forest.select(F.col("node").alias(column), F.col("root").alias("_root"))
+        profile = KeyProfile.of(rows, [column], row_bound)
+        moved = lookup_join(moved, roots, [column], "left", profile)
+        moved = moved.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
+    return moved

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
@@ -27,12 +28,15 @@ class Folder:
         self._fs.mkdirs(self._path)
         return self
 
-    def create_temporary(self) -> Folder:
-        """Make a new folder that goes away with the application."""
+    def create_temporary(self, scope: ExitStack | None = None) -> Folder:
+        """Make a new folder that goes away when ``scope`` ends, or else with the application."""
         if self.exists():
             raise FileExistsError(self.uri)
         self.create()
-        self._fs.deleteOnExit(self._path)
+        if scope is None:
+            self._fs.deleteOnExit(self._path)
+        else:
+            scope.callback(self._fs.delete, self._path, True)
         return self
 
     def file_names(self) -> list[str]:

@@ -1,43 +1,82 @@
 """Intermediate results, kept where they outlive the loss of any executor."""
 
+import functools
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwatch.storage.folders import Folder
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    # Only a session that runs in a single process shares its temporary folder with its tasks.
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwatch-"))
     return context.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts as long as the enclosing ``scratch_scope``, or else as long as the application.
+    """
     path = f"{_shared_root(spark)}/shelfwatch-{uuid.uuid4().hex}"
-    return Folder(spark, path).create_temporary().uri
+    return Folder(spark, path).create_temporary(_SCOPE.get()).uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that the block makes as soon as it ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` now and cut their lineage by writing them as a scratch table.
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns and tells the optimizer
-    its true size.
+    its true size. ``options`` go to the Parquet writer.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_dir(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_dir(rows.sparkSession), **options)
+
+
+def measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, Row]:
+    """Materialize ``rows``, and take the named aggregates ``measures`` from the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *measures)), Row(**observation.get)
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count them in the same pass."""
+    stored, size = measured(rows, F.count("*").alias("row_count"))
+    return stored, size.row_count
+
+
+def keeps_only_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job of many passes store its result and then free the tables of its passes."""
+
+    @functools.wraps(job)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        folder = scratch_dir(rows.sparkSession)
+        with scratch_scope():
+            return _write(job(rows, *args, **kwargs), folder)
+
+    return run
 
 
 @contextmanager
@@ -48,3 +87,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
