@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.documents import read_table
+from shelfwatch.llm.documents import is_held_out, read_table
+from shelfwatch.llm.language import identify_languages, learn_languages
 from shelfwatch.llm.lines import find_repeated_lines
+from shelfwatch.llm.lm_scoring import score_documents
 from shelfwatch.llm.mixing import select_mixture
 from shelfwatch.llm.packing import pack_documents
 from shelfwatch.llm.quality import assess_quality
 from shelfwatch.llm.recipes import TRAINING_MIXTURE
+from shelfwatch.llm.search import quantize, top_k_search
 from shelfwatch.llm.simhash import find_near_duplicates
+from shelfwatch.llm.token_counts import count_tokens
+from shelfwatch.llm.toxicity import score_toxicity, train_toxicity
+
+TOXIC_SCORE = 0.7
+TOKEN_LIMIT = 512
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +37,38 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned without the labels of a held-out third."""
+    docs = read_table(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(3))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    scores = score_toxicity(docs, train_toxicity(docs, labels))
+    return scores.select("doc_id", is_held_out(3), "score", predicted)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line passages that occur earlier in the corpus."""
     return find_repeated_lines(read_table(spark, data_dir))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five with the highest inner product."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=256)
+    return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likelihood, under models learned without a held-out fifth."""
+    return score_documents(read_table(spark, data_dir), training=~is_held_out(5))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned without a held-out third."""
+    docs = read_table(spark, data_dir)
+    found = identify_languages(docs, learn_languages(docs.where(~is_held_out(3))))
+    return found.select("doc_id", is_held_out(3), "lang_pred", "score", "bits_per_byte")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the training mixture, once for each epoch that reads them."""
     return select_mixture(read_table(spark, data_dir), TRAINING_MIXTURE)
@@ -50,3 +85,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, and the least id in its group of near-duplicates."""
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return find_near_duplicates(read_table(spark, data_dir)).withColumn("fingerprint", digits)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size, whether it is over the token limit, and how much of it would fit."""
+    return count_tokens(read_table(spark, data_dir), budgets=[TOKEN_LIMIT]).select(
+        "doc_id",
+        "n_bytes",
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+        F.col("fitting_chars")[0].alias("fitting_chars"),
+    )
