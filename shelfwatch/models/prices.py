@@ -1,26 +1,26 @@
 """Estimating what an item should cost from its description.
 
 Product, material and pack size scale a price rather than add to it, so the model is a linear
-regression of the logarithm of the price on the terms of the description.
+regression of the logarithm of the price on the terms of the description. Every term has its own
+weight, in a table that is learned and applied by joins.
 """
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.feed.items import current_items
 from shelfwatch.functions.dates import date_literal
 from shelfwatch.functions.text import folded, words
-from shelfwatch.storage.scratch import materialize
+from shelfwatch.models.ridge import fit_term_weights
+from shelfwatch.operators.joins import lookup_join
+from shelfwatch.storage.scratch import measured
 
 _ATTRIBUTES = ("mfr_name", "vendor_name", "uom", "sin")
 
-# The model has a coefficient for the most common terms only, which bounds its size.
-_MAX_TERMS = 2**16
+# Sightings without any effect that every term is assumed to have, so that rare ones count for less.
+_DOUBT = 3.0
 
 
 def _terms() -> Column:
@@ -35,21 +35,27 @@ def estimate_prices(feed: DataFrame, cutoff: date) -> DataFrame:
     Estimates stay within the range of the learned prices, and are null only if there are none.
     """
     is_example = (F.col("sell_price") > 0) & (F.col("received_at") < date_literal(cutoff))
-    items = materialize(
+    items, learned = measured(
         current_items(feed, "item_name", *_ATTRIBUTES, "sell_price", "received_at").select(
             "item_key",
             "sell_price",
             _terms().alias("terms"),
             F.when(is_example, F.log("sell_price")).alias("label"),
-        )
+        ),
+        F.min("label").alias("lowest"),
+        F.avg("label").alias("usual"),
+        F.max("label").alias("highest"),
+    )
+    lowest, usual, highest = (F.lit(value).cast("double") for value in learned)
+    examples = items.where("label is not null").select(
+        F.col("item_key").alias("key"), "terms", (F.col("label") - usual).alias("target")
+    )
+    others = items.where("label is null").select(
+        "item_key", "sell_price", F.explode("terms").alias("term")
+    )
+    log_price = usual + F.coalesce(F.sum("weight"), F.lit(0.0))
+    return (
+        lookup_join(others, fit_term_weights(examples, _DOUBT), ["term"], "left")
+        .groupBy("item_key", "sell_price")
+        .agg(F.exp(F.greatest(F.least(log_price, highest), lowest)).alias("estimated_price"))
     )
-    examples, others = items.where("label is not null"), items.where("label is null")
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-
-    log_price = F.lit(lowest).cast("double")
-    if lowest != highest:
-        terms = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS)
-        regression = LinearRegression(regParam=0.001, standardization=False, maxIter=20)
-        others = Pipeline(stages=[terms, regression]).fit(examples).transform(others)
-        log_price = F.greatest(F.least("prediction", F.lit(highest)), F.lit(lowest))
-    return others.select("item_key", "sell_price", F.exp(log_price).alias("estimated_price"))

@@ -5,12 +5,13 @@ from bisect import bisect_left, bisect_right
 from datetime import date
 from statistics import mean, median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.feed.sql import CURRENT_ITEMS
 from shelfwatch.history.sql import ACTIONS
-from shelfwatch.models import categories, deletes, prices, queries
+from shelfwatch.models import categories, deletes, prices, queries, ridge
 from shelfwatch.sources.tables import Tables
 from tests.builders import feed_of, feed_row, january
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -63,6 +64,29 @@ def test_price_estimates_beat_the_median_by_half(spark, learnable_dir):
     assert error <= 0.5 * median(abs(math.log(usual / row.sell_price)) for row in rows)
 
 
+def test_a_rare_maker_counts_however_many_commoner_terms_there_are(make_tables):
+    def item(number, maker, day, price=None, words=()):
+        values = {"item_name": " ".join(["bolt", *words]), "mfr_name": maker, "sell_price": price}
+        return feed_row(f"V000{number}", received_at=january(day), **values)
+
+    # 70,000 words are seen four times each, and the dear maker only three times.
+    words = [[f"w{at % 700}x{word}" for word in range(100)] for at in range(2800)]
+    rows = [item(at, "Usual", 1, 10.0, own) for at, own in enumerate(words)]
+    rows += [item(f"dear{at}", "Dear", 1, 1000.0) for at in range(3)]
+    feed = make_tables(feed=feed_of(*rows, item("a", "Usual", 25), item("b", "Dear", 25))).feed
+    (*_, usual), (*_, dear) = sorted(rows_of(prices.estimate_prices(feed, CUTOFF)))
+    assert dear > 5 * usual
+
+
+def test_term_weights_solve_the_normal_equations(spark):
+    uses = np.array([[1, 1, 0], [1, 0, 1], [1, 0, 0], [0, 1, 1]])
+    targets = np.array([2.0, -1.0, 0.5, 1.0])
+    rows = [(at, np.flatnonzero(it).tolist(), float(targets[at])) for at, it in enumerate(uses)]
+    examples = spark.createDataFrame(rows, "key int, terms array<int>, target double")
+    expected = np.linalg.solve(uses.T @ uses + 0.5 * np.eye(3), uses.T @ targets)
+    assert_same_rows(ridge.fit_term_weights(examples, 0.5, 1e-9), enumerate(expected))
+
+
 def test_items_that_get_deleted_rank_higher(spark, learnable_dir):
     rows = queries.delete_risk(spark, learnable_dir).collect()
     kept = sorted(row.risk for row in rows if not row.deleted_later)
