@@ -23,9 +23,6 @@ LEGAL_SUFFIXES = (
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
 
-# In shorter names, a letter more or less is no sign of a slip.
-_MIN_LENGTH = 6
-
 
 def maker_form(name: Column | str) -> Column:
     """A name reduced to its letters and digits, without accents and legal suffixes."""
@@ -35,10 +32,14 @@ def maker_form(name: Column | str) -> Column:
     return F.coalesce(F.nullif(form, F.lit("")), folded(name))
 
 
-def resolve_maker_names(feed: DataFrame, max_edits: int = 2, rare_share: float = 0.1) -> DataFrame:
+def resolve_maker_names(
+    feed: DataFrame, max_edits: int = 2, rare_share: float = 0.1, min_length: int = 6
+) -> DataFrame:
     """Map every non-blank ``mfr_name`` to the most used spelling of its maker.
 
-    ``resolution`` says how the name got there: 'canonical', 'restyled' or 'misspelt'.
+    ``resolution`` says how the name got there: 'canonical', 'restyled' or 'misspelt'. A form
+    with fewer than ``min_length`` characters is never taken for a misspelling, since in short names
+    a letter more or less usually means another maker.
     """
     listings = materialize(
         feed.where(~is_blank("mfr_name"))
@@ -55,8 +56,8 @@ def resolve_maker_names(feed: DataFrame, max_edits: int = 2, rare_share: float =
     )
 
     weights = forms.select("form", "weight")
-    evidence = _sharing_parts(listings, weights, max_edits).unionByName(
-        _lacking_a_letter(weights, rare_share)
+    evidence = _sharing_parts(listings, weights, max_edits, min_length).unionByName(
+        _lacking_a_letter(weights, rare_share, min_length)
     )
     best = F.max(F.struct("shared_parts", "target"))["target"]["form"]
     links = evidence.groupBy(F.col("form").alias("node")).agg(best.alias("target"))
@@ -75,9 +76,11 @@ def resolve_maker_names(feed: DataFrame, max_edits: int = 2, rare_share: float =
     )
 
 
-def _sharing_parts(listings: DataFrame, weights: DataFrame, max_edits: int) -> DataFrame:
+def _sharing_parts(
+    listings: DataFrame, weights: DataFrame, max_edits: int, min_length: int
+) -> DataFrame:
     """Forms that are close to the most used form that lists one of their part numbers."""
-    coded = listings.where(F.col("part").rlike(r"\d") & (F.length("form") >= _MIN_LENGTH))
+    coded = listings.where(F.col("part").rlike(r"\d") & (F.length("form") >= min_length))
     weighted = lookup_join(coded.select("form", "part"), weights, ["form"])
     leaders = weighted.groupBy("part").agg(F.max(F.struct("weight", "form")).alias("target"))
     return (
@@ -88,12 +91,12 @@ def _sharing_parts(listings: DataFrame, weights: DataFrame, max_edits: int) -> D
     )
 
 
-def _lacking_a_letter(weights: DataFrame, rare_share: float) -> DataFrame:
+def _lacking_a_letter(weights: DataFrame, rare_share: float, min_length: int) -> DataFrame:
     """Rare forms that equal a much more used form with one letter taken out."""
     position, form_id = F.col("position"), F.xxhash64("form")
     # A form has as many shortened versions as letters, so only their hashes are shuffled.
     shortened = (
-        weights.where((F.length("form") > _MIN_LENGTH) & (F.col("weight") * rare_share >= 1))
+        weights.where((F.length("form") > min_length) & (F.col("weight") * rare_share >= 1))
         .withColumn("target_id", form_id)
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("form"))))
         .where(F.col("form").substr(position, F.lit(1)).rlike(r"\p{L}"))

@@ -22,9 +22,11 @@ def similar_item_names(spark: SparkSession, data_dir: str, threshold: float = 0.
     return names.similar_item_names(Tables(spark, data_dir).feed, threshold)
 
 
-def manufacturer_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def manufacturer_name_resolution(
+    spark: SparkSession, data_dir: str, min_length: int = 6
+) -> DataFrame:
     """One name per maker for all its spellings in the feed."""
-    return makers.resolve_maker_names(Tables(spark, data_dir).feed)
+    return makers.resolve_maker_names(Tables(spark, data_dir).feed, min_length=min_length)
 
 
 def header_mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

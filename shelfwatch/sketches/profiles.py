@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.errors import InputError
 from shelfwatch.functions.dates import day_of
 from shelfwatch.functions.keys import history_number, match_key, prefix_of
 from shelfwatch.functions.text import folded
@@ -21,6 +22,9 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 2**14 registers take 16 KB and give a standard error of 0.8%.
 _HLL_BITS = 14
 
+# The share of the rows by which a count of ``frequent_values`` can be off.
+_SKETCH_ERROR = 0.002
+
 
 def store_item_sketches(history: DataFrame, sketch_dir: str) -> None:
     """Store for each prefix and month its row count and a HyperLogLog sketch of its item keys."""
@@ -67,8 +71,11 @@ def hot_values(history: DataFrame, feed: DataFrame, min_share: float = 0.0075) -
     """The history items, vendors and makers that hold about ``min_share`` of their rows or more.
 
     Counts are off by at most 0.2% of ``total_rows``. So by default every value with 1% of the rows
-    is reported, and none with under 0.5%.
+    is reported, and none with under 0.5%. A ``min_share`` within that error is refused, since
+    values could then be missed altogether.
     """
+    if min_share < _SKETCH_ERROR:
+        raise InputError(f"the sketch cannot find shares below {_SKETCH_ERROR}")
     dimensions = {
         "history_item": history.select(history_number()),
         "vendor": feed.select("vendor_name"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch import schemas
+from shelfwatch.errors import InputError
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,7 @@ class DatabaseTable:
     ``columns`` maps this library's column names to the database's, where they differ.
     ``split_by`` is a whole-number column or expression, ideally an indexed id. Its range is divided
     among ``connections`` tasks. Or give ``predicates``, conditions that do not overlap and are
-    read by one task each. With neither, one task reads everything.
+    read by one task each. One of the two is required, so that no table passes through one task.
     """
 
     name: str
@@ -30,6 +31,10 @@ class DatabaseTable:
     connections: int = 8
     predicates: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        if not self.split_by and not self.predicates:
+            raise InputError(f"table {self.name} needs split_by or predicates")
+
 
 @dataclass(frozen=True)
 class ItemDatabase:
@@ -62,8 +67,6 @@ class ItemDatabase:
             selection = f"{columns}, whole.* FROM {table.name} whole"
             rows = self._select(spark, selection, predicates=list(table.predicates))
             return rows.select(rows.columns[: len(names)]).toDF(*names)
-        if table.split_by is None:
-            return self._select(spark, f"{columns} FROM {table.name}").toDF(*names)
 
         bounds = f"MIN({table.split_by}) AS low, MAX({table.split_by}) AS high FROM {table.name}"
         ((low, high),) = self._select(spark, bounds).collect()

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from shelfwatch.errors import InputError
 from shelfwatch.labels.classify import classify_items, count_labels
 from shelfwatch.sources.database import DatabaseTable, ItemDatabase
 from shelfwatch.sources.tables import Tables
@@ -27,7 +28,7 @@ def load(spark, tmp_path):
         return ItemDatabase(
             url,
             history=DatabaseTable("item_log", HISTORY_NAMES, "DAY(MOMENT)", connections=3),
-            catalog=DatabaseTable("item_list", CATALOG_NAMES),
+            catalog=DatabaseTable("item_list", CATALOG_NAMES, predicates=["1 = 1"]),
         )
 
     return into_database
@@ -68,7 +69,12 @@ def test_settings_do_not_show_their_secrets():
         "url": "jdbc:sqlserver://db.example.com;password=made-up",
         "options": {"password": "made-up"},
         "history": {"name": "item_log", "split_by": "id"},
-        "catalog": {"name": "item_list"},
+        "catalog": {"name": "item_list", "split_by": "id"},
     }
     database = ItemDatabase.from_dict(settings)
     assert database.history.split_by == "id" and "made-up" not in repr(database)
+
+
+def test_a_table_cannot_be_read_without_saying_how_to_split_it():
+    with pytest.raises(InputError, match="item_list needs split_by"):
+        DatabaseTable("item_list")
