@@ -26,6 +26,11 @@ def union_feeds(feeds: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, map(conformed, feeds))
 
 
+def with_received_month(rows: DataFrame) -> DataFrame:
+    """Add the first day of the month of ``received_at``, by which stored feed rows are divided."""
+    return rows.withColumn("received_month", F.trunc(F.col("received_at").cast("date"), "month"))
+
+
 def with_prefix(feed: DataFrame) -> DataFrame:
     return feed.withColumn("prefix", prefix_of("item_number"))
 

@@ -168,8 +168,14 @@ UNREPORTED_DELETES_SQL = f"""
         QUALIFY row_number() OVER (
             PARTITION BY item_key ORDER BY received_at DESC, source_file DESC, source_row DESC
         ) = 1
+    ),
+    since_report AS (
+        SELECT item_key, bool_or(NOT deleted AND process_date >= last_run_date) AS was_back,
+               arg_max(deleted, process_date) FILTER (process_date < last_run_date) AS said_delete
+        FROM last_sent JOIN item_events USING (item_key) GROUP BY item_key
     )
     SELECT DISTINCT item_key, item_number, vendor_name, item_name, last_run_date,
            process_date AS deleted_at
-    FROM last_sent JOIN latest USING (item_key) WHERE is_delete AND process_date >= last_run_date
+    FROM last_sent JOIN latest USING (item_key) JOIN since_report USING (item_key)
+    WHERE is_delete AND process_date >= last_run_date AND (was_back OR said_delete IS NOT TRUE)
 """

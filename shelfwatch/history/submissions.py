@@ -10,10 +10,11 @@ from shelfwatch.feed.items import current_items, tracked_item_numbers, tracked_r
 from shelfwatch.functions.dates import date_literal, day_of, next_business_day
 from shelfwatch.functions.keys import history_key, is_delete, key_has_prefix, prefix_of
 from shelfwatch.history.log import dated_actions, item_states, keyed_actions
+from shelfwatch.operators.joins import lookup_join, narrow_to
 from shelfwatch.operators.ordered import OrderedGroups, distinct_rows
 from shelfwatch.schemas import LINEAGE
 from shelfwatch.settings import TRACKED_PREFIXES
-from shelfwatch.storage.scratch import materialize
+from shelfwatch.storage.scratch import counted, materialize
 
 
 def item_last_processed(
@@ -124,18 +125,35 @@ def unreported_deletes(
 
     A report covers only the items in its day's feed. Stores therefore never hear of a delete that
     is recorded on or after ``last_run_date``, the day on which the item's last row was reported.
+    But if that report already said Delete and the item has not been back since, they know.
     """
     shown = ("item_number", "vendor_name", "item_name")
     last_sent = current_items(tracked_rows(feed, prefixes), *shown, "received_at")
     recent = history.where(F.col("process_date") >= _first_day(feed))
     gone = item_states(recent).where(F.col("deleted") & key_has_prefix("item_key", prefixes))
-    return (
+    suspects, suspect_count = counted(
         last_sent.join(gone, "item_key")
         .withColumn("last_run_date", next_business_day(day_of("received_at")))
         .where(F.col("last_process_date") >= F.col("last_run_date"))
         .select("item_key", *shown, "last_run_date", F.col("last_process_date").alias("deleted_at"))
     )
 
+    time = F.col("process_date")
+    moments = (
+        narrow_to(dated_actions(history), suspects, ["item_key"], suspect_count)
+        .groupBy("item_key", time)
+        .agg(F.bool_or(is_delete()).alias("deleted"))
+    )
+    last_reported = F.max(F.when(time < F.col("last_run_date"), time))
+    last_on_offer = F.max(F.when(~F.col("deleted"), time))
+    is_known = last_reported.isNotNull() & ~(last_on_offer >= last_reported).eqNullSafe(True)
+    known = (
+        lookup_join(materialize(moments), suspects["item_key", "last_run_date"], ["item_key"])
+        .groupBy("item_key")
+        .agg(is_known.alias("is_known"))
+    )
+    return suspects.join(known.where("is_known"), "item_key", "left_anti")
+
 
 def _first_day(feed: DataFrame) -> Column:
     """The day on which the feed begins, as a constant that can be pushed into the history scan."""

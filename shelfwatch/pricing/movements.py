@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.feed.items import keyed_rows, newest, with_prefix
-from shelfwatch.operators.joins import dimension_join, lookup_join
+from shelfwatch.feed.items import keyed_rows, newest, with_prefix, with_received_month
+from shelfwatch.operators.joins import dimension_join, lookup_join, narrow_to
 from shelfwatch.operators.ordered import OrderedGroups, distinct_rows
 from shelfwatch.routing.routes import enabled_routes
 from shelfwatch.schemas import ARRIVAL, ARRIVAL_ORDER, LINEAGE, ddl
 from shelfwatch.storage.datasets import Dataset, Table
-from shelfwatch.storage.scratch import materialize
+from shelfwatch.storage.scratch import materialize, measured, scratch_scope
 
 
 def top_price_moves(feed: DataFrame, stores: DataFrame, top: int = 20) -> DataFrame:
@@ -46,16 +46,18 @@ def price_quotes(feed: DataFrame) -> DataFrame:
     return priced.select("item_key", *ARRIVAL_ORDER, "sell_price")
 
 
-def price_spikes(feed: DataFrame, factor: float = 10.0) -> DataFrame:
+def price_spikes(feed: DataFrame, factor: float = 10.0, tolerance: float = 1.5) -> DataFrame:
     """Prices that are ``factor`` times both the item's previous and its next, or that much less.
 
     A price that jumps and comes straight back is most likely a slipped decimal point or a wrong
-    unit, whereas one that stays is a real change. Only positive prices are compared.
+    unit, whereas one that stays is a real change. It is back if the previous and the next price
+    differ by at most the factor ``tolerance``. Only positive prices are compared.
     """
     quotes = price_quotes(feed).where(F.col("sell_price") > 0)
     price, neighbours = F.col("sell_price"), ("price_before", "price_after")
     is_high = price >= factor * F.greatest(*neighbours)
     is_low = factor * price <= F.least(*neighbours)
+    is_back = F.greatest(*neighbours) <= tolerance * F.least(*neighbours)
     return (
         OrderedGroups.of(quotes, ["item_key"], ARRIVAL_ORDER, distinct_rows)
         .previous("before", "sell_price")
@@ -64,7 +66,7 @@ def price_spikes(feed: DataFrame, factor: float = 10.0) -> DataFrame:
         .select(*LINEAGE, "item_key", "before.sell_price", "sell_price", "after.sell_price")
         .toDF(*LINEAGE, "item_key", "price_before", "sell_price", "price_after")
         .dropna(subset=neighbours)
-        .where(is_high | is_low)
+        .where((is_high | is_low) & is_back)
     )
 
 
@@ -97,7 +99,11 @@ def _last_written(periods: DataFrame) -> DataFrame:
     return lookup_join(periods, last, ["item_key", "version"], "left_semi")
 
 
-_QUOTES = Table("quotes", f"item_key string, {ddl(ARRIVAL)}, sell_price double")
+_QUOTES = Table(
+    "quotes",
+    f"item_key string, {ddl(ARRIVAL)}, sell_price double, received_month date",
+    partition_by=("received_month",),
+)
 _PERIODS = Table(
     "periods",
     "item_key string, version_no long, sell_price double, valid_from timestamp_ntz, "
@@ -110,19 +116,38 @@ class PriceHistory:
     """A stored table of ``price_versions`` that accepts late and repeated batches.
 
     A late price can split a period, which then resumes at a quote that had changed nothing. So the
-    quotes are stored too, and the periods of the items in a batch are worked out again from them.
+    quotes are stored too, by month, and the periods of the items in a batch are worked out again.
+    Quotes of the months before the batch are not read, since the stored periods stand for them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._dataset = Dataset(spark, path)
 
     def merge(self, batch: DataFrame) -> None:
-        quotes = all_quotes = price_quotes(batch)
-        if self._dataset.exists():
-            stored, touched = self._dataset.read(_QUOTES), quotes.select("item_key").distinct()
-            earlier = dimension_join(stored, touched, ["item_key"], "left_semi")
-            all_quotes = quotes.unionByName(materialize(earlier))
-        self._dataset.add({_QUOTES: quotes, _PERIODS: price_versions(all_quotes)})
+        with scratch_scope():
+            quotes, span = measured(
+                with_received_month(price_quotes(batch)),
+                F.count("*").alias("quotes"),
+                F.min("received_month").cast("string").alias("since"),
+            )
+            known = quotes
+            if self._dataset.exists():
+                earlier = materialize(self._earlier_quotes(quotes, span.quotes, span.since))
+                known = quotes.unionByName(earlier, allowMissingColumns=True)
+            self._dataset.add({_QUOTES: quotes, _PERIODS: price_versions(known)})
+
+    def _earlier_quotes(self, quotes: DataFrame, quote_count: int, since: str | None) -> DataFrame:
+        """What is stored for the items of a batch: the starts of old periods, and recent quotes."""
+        keys, month = ["item_key"], F.lit(since).cast("date")
+        versions = self._dataset.read_versions(_PERIODS, self._dataset.live_commits(_PERIODS))
+        settled = (
+            _last_written(narrow_to(versions, quotes, keys, quote_count))
+            .select("item_key", F.col("valid_from").alias("received_at"), "sell_price")
+            .where(F.col("received_at") < month)
+        )
+        recent = self._dataset.read(_QUOTES).where(F.col("received_month") >= month)
+        stored = recent.unionByName(settled, allowMissingColumns=True)
+        return dimension_join(stored, quotes.select(keys).distinct(), keys, "left_semi")
 
     def read(self) -> DataFrame:
         return self._dataset.read(_PERIODS)

@@ -28,6 +28,8 @@ def top_price_moves(spark: SparkSession, data_dir: str, top: int = 20) -> DataFr
     return movements.top_price_moves(tables.feed, tables.stores, top)
 
 
-def price_spikes(spark: SparkSession, data_dir: str, factor: float = 10.0) -> DataFrame:
+def price_spikes(
+    spark: SparkSession, data_dir: str, factor: float = 10.0, tolerance: float = 1.5
+) -> DataFrame:
     """Likely typing errors: prices that jump tenfold and come straight back."""
-    return movements.price_spikes(Tables(spark, data_dir).feed, factor)
+    return movements.price_spikes(Tables(spark, data_dir).feed, factor, tolerance)

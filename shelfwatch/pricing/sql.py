@@ -63,6 +63,8 @@ PRICE_SPIKES_SQL = f"""
            lead(sell_price) OVER item AS price_after
     FROM (SELECT DISTINCT * FROM keyed_feed WHERE sell_price > 0)
     WINDOW item AS (PARTITION BY item_key {SENT_ORDER})
-    QUALIFY (sell_price >= 10 * price_before AND sell_price >= 10 * price_after)
+    QUALIFY price_before <= 1.5 * price_after AND price_after <= 1.5 * price_before AND (
+        (sell_price >= 10 * price_before AND sell_price >= 10 * price_after)
         OR (10 * sell_price <= price_before AND 10 * sell_price <= price_after)
+    )
 """

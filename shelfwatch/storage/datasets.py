@@ -24,9 +24,9 @@ from pyspark.sql.types import StructType
 
 from shelfwatch.storage.folders import Folder
 
-_REPLACE, _ADD = "replace", "add"
+_REPLACE, _ADD, _COMPACT = "replace", "add", "compact"
 
-# A dataset is rewritten as one version once readers have to combine this many.
+# An upserted table is rewritten as one version once readers have to combine this many.
 MAX_LIVE_VERSIONS = 16
 
 
@@ -36,7 +36,8 @@ class Table:
 
     ``combine`` reduces the stored rows of several versions to the table's current rows. Its input
     has the extra column ``version``, which sorts in the order of writing. A table that
-    ``is_snapshot`` is written whole by every commit, so only its last version counts.
+    ``is_snapshot`` is written whole by every commit, so only its last version counts. The rows of
+    any other table are written once and never again.
     """
 
     name: str
@@ -53,6 +54,10 @@ class Table:
     def columns(self) -> list[str]:
         return self.struct.fieldNames()
 
+    def with_partition_values(self, stored: DataFrame) -> DataFrame:
+        """Restore the empty texts that Spark reads back from a partition's name as null."""
+        return stored.fillna("", self.partition_by) if self.partition_by else stored
+
 
 class Commit(NamedTuple):
     version: str
@@ -73,11 +78,11 @@ class Dataset:
         fields = (name.split("_", 2) for name in self._markers.file_names())
         return [Commit(version, mode, unquote(batch)) for version, mode, batch in fields]
 
-    def live_commits(self) -> list[Commit]:
-        """The writes that make up the current content: the last replacement and all after it."""
-        commits = self.commits()
-        replacements = [index for index, commit in enumerate(commits) if commit.mode == _REPLACE]
-        return commits[max(replacements, default=0) :]
+    def live_commits(self, table: Table) -> list[Commit]:
+        """The writes that make up a table: the last that wrote it whole, and all after it."""
+        commits = [it for it in self.commits() if table.combine or it.mode != _COMPACT]
+        whole = (at for at, it in enumerate(commits) if table.is_snapshot or it.mode != _ADD)
+        return commits[max(whole, default=0) :]
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -87,8 +92,8 @@ class Dataset:
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table; none if the dataset was never written."""
-        live = self.live_commits()
-        rows = self.read_versions(table, live[-1:] if table.is_snapshot else live)
+        live = self.live_commits(table)
+        rows = self.read_versions(table, live)
         if table.combine and len(live) > 1:
             rows = table.combine(rows)
         return rows.select(*table.columns)
@@ -100,37 +105,37 @@ class Dataset:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
         root = f"{self.path}/{table.name}"
-        folders = (f"{root}/version={commit.version}" for commit in commits)
+        folders = sorted({f"{root}/version={commit.version}" for commit in commits})
         rows = self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
-        # Spark reads an empty text back from a partition's name as null.
-        return rows.fillna("", table.partition_by) if table.partition_by else rows
+        return table.with_partition_values(rows)
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Make ``contents`` the whole dataset, even where a table gets no rows."""
-        self._commit(contents, _REPLACE, batch="")
+        self._commit(contents, _REPLACE)
 
-    def add(self, changes: Mapping[Table, DataFrame], batch: str = "") -> None:
+    def add(self, changes: Mapping[Table, DataFrame], *batches: str) -> None:
         """Add rows to each of the dataset's tables, which upserts if the table has a ``combine``.
 
-        A batch costs only its own size, except that upserted tables are compacted now and then.
-        ``batch`` is a name under which ``has_batch`` will find this write.
+        A write costs only its own size, except that upserted tables are compacted now and then.
+        It is committed under each name in ``batches`` in turn, where ``has_batch`` will find it.
         """
-        self._commit(changes, _ADD, batch)
-        upserts = any(table.combine for table in changes)
-        if upserts and len(self.live_commits()) >= MAX_LIVE_VERSIONS:
-            self.replace({table: self.read(table) for table in changes})
+        self._commit(changes, _ADD, *batches)
+        upserted = [table for table in changes if table.combine]
+        if upserted and len(self.live_commits(upserted[0])) >= MAX_LIVE_VERSIONS:
+            self._commit({table: self.read(table) for table in upserted}, _COMPACT)
 
     def expired(self, table: Table) -> list[str]:
         """Folders of a table that no new reader needs: replaced and abandoned versions."""
-        live = [f"version={commit.version}" for commit in self.live_commits()]
+        live = [f"version={commit.version}" for commit in self.live_commits(table)]
         root = Folder(self.spark, f"{self.path}/{table.name}")
         older = (name for name in root.folder_names() if name < max(live, default=""))
         return [f"{root.uri}/{name}" for name in older if name not in live]
 
-    def _commit(self, contents: Mapping[Table, DataFrame], mode: str, batch: str) -> None:
+    def _commit(self, contents: Mapping[Table, DataFrame], mode: str, *batches: str) -> None:
         # The random part keeps a new attempt clear of what a stopped one left behind.
         version = f"{len(self.commits()) + 1:08d}-{uuid.uuid4().hex[:8]}"
         for table, rows in contents.items():
             writer = rows.to(table.struct).write.partitionBy(*table.partition_by)
             writer.parquet(f"{self.path}/{table.name}/version={version}")
-        self._markers.add_marker(f"{version}_{mode}_{quote(batch, safe='')}")
+        for batch in batches or [""]:
+            self._markers.add_marker(f"{version}_{mode}_{quote(batch, safe='')}")
