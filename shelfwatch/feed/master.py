@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.feed.items import keyed_rows, newest
+from shelfwatch.feed.items import keyed_rows, newest, with_received_month
 from shelfwatch.operators.joins import unseen_rows
 from shelfwatch.schemas import ARRIVAL, ARRIVAL_ORDER, LINEAGE, ddl
 from shelfwatch.storage.datasets import Dataset, Table
@@ -28,7 +28,9 @@ _ITEMS = Table(
     f"sell_price double, {ddl(ARRIVAL)}, first_received_at timestamp_ntz, submissions long",
     combine=_one_per_item,
 )
-_MERGED_ROWS = Table("merged_rows", ddl(ARRIVAL))
+_MERGED_ROWS = Table(
+    "merged_rows", f"{ddl(ARRIVAL)}, received_month date", partition_by=("received_month",)
+)
 
 
 class ItemMaster:
@@ -42,9 +44,9 @@ class ItemMaster:
         self._dataset = Dataset(spark, path)
 
     def upsert(self, batch: DataFrame) -> None:
-        rows = keyed_rows(batch).select("item_key", *_RECORD, *ARRIVAL_ORDER)
-        merged = self._dataset.read(_MERGED_ROWS)
-        with cached(unseen_rows(rows, merged, LINEAGE, ["received_at"])) as unseen:
+        rows = with_received_month(keyed_rows(batch).select("item_key", *_RECORD, *ARRIVAL_ORDER))
+        merged, times = self._dataset.read(_MERGED_ROWS), ["received_month", "received_at"]
+        with cached(unseen_rows(rows, merged, LINEAGE, times)) as unseen:
             if unseen.count() == 0:
                 return
             records = unseen.withColumns(

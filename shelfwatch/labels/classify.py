@@ -9,10 +9,9 @@ and rows are repeated only at the very end, by the jobs that need them.
 """
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.catalog.upkeep import keyed_listings
@@ -25,7 +24,7 @@ from shelfwatch.operators.rows import repeat_rows
 from shelfwatch.operators.skew import KeyProfile
 from shelfwatch.settings import TRACKED_PREFIXES
 from shelfwatch.sources.tables import Tables
-from shelfwatch.storage.scratch import materialize
+from shelfwatch.storage.scratch import measured
 
 ADD, CHANGE, DELETE = "Add", "Change", "Delete"
 
@@ -135,7 +134,9 @@ class Labeller:
     """Labels any number of batches from ``item_facts`` that are computed only once."""
 
     def __init__(self, facts: DataFrame, prefixes: Sequence[str] = TRACKED_PREFIXES):
-        self._facts = facts
+        pairs = F.coalesce("latest_rows", F.lit(1)) * F.coalesce("catalog_rows", F.lit(1))
+        most_labels = F.coalesce(F.max(pairs), F.lit(1)).alias("most_labels")
+        self._facts, self._size = measured(facts, most_labels, *size_measures(facts))
         self._prefixes = prefixes
 
     @classmethod
@@ -152,16 +153,6 @@ class Labeller:
             facts = item_facts(tables.history, tables.catalog, prefixes, feed)
         return cls(facts, prefixes)
 
-    @cached_property
-    def _stored_facts(self) -> DataFrame:
-        return materialize(self._facts)
-
-    @cached_property
-    def _size(self) -> Row:
-        pairs = F.coalesce("latest_rows", F.lit(1)) * F.coalesce("catalog_rows", F.lit(1))
-        most_labels = F.coalesce(F.max(pairs), F.lit(1)).alias("most_labels")
-        return self._stored_facts.agg(most_labels, *size_measures(self._stored_facts)).first()
-
     def label(self, rows: DataFrame, profile: KeyProfile | None = None) -> DataFrame:
         """Repeat each row once per label of its ``item_number``, given as ``status``.
 
@@ -173,7 +164,7 @@ class Labeller:
 
     def _with_facts(self, keyed: DataFrame, profile: KeyProfile | None) -> DataFrame:
         """Join the facts. If either side is small, the other is not shuffled whole."""
-        facts, keys = self._stored_facts, ["item_key"]
+        facts, keys = self._facts, ["item_key"]
         if fits_broadcast(keyed.sparkSession, self._size.row_count, self._size.text_bytes):
             return keyed.join(F.broadcast(facts), keys, "left")
         profile = profile or KeyProfile.of(keyed, keys)

@@ -1,7 +1,7 @@
 """Landing attachments from messages and payloads that arrive separately, in either order.
 
-A stream-stream join without a watermark would keep every payload in its state for ever. Here only
-the entries and payloads that still lack their partner are kept, in a stored table.
+A stream-stream join without a watermark would keep every payload in its state for ever. Here a
+payload that comes before its message is stored once, and only keys wait for their partner.
 """
 
 from pyspark.sql import DataFrame
@@ -16,16 +16,19 @@ from shelfwatch.mail.pickup import (
     landing_changes,
     message_parts,
 )
+from shelfwatch.operators.joins import narrow_to
 from shelfwatch.settings import MAIL_SUBJECT
 from shelfwatch.storage.datasets import Dataset, Table
-from shelfwatch.storage.scratch import cached
+from shelfwatch.storage.scratch import materialize, measured
 from shelfwatch.streaming.runner import CommitBatch, drain
 
-# Each row is either an entry of a message or, with ``has_payload``, a payload.
+EARLY_PAYLOADS = Table("early_payloads", "message_id string, attachment_id string, data string")
+
+# Each row is either an entry of a message, or the key of a payload in the batch ``payload_batch``.
 WAITING = Table(
     "waiting",
     "message_id string, attachment_id string, received_at timestamp_ntz, wanted boolean, "
-    "entry_idx int, filename string, has_payload boolean, data string",
+    "entry_idx int, filename string, payload_batch int",
     is_snapshot=True,
 )
 
@@ -39,22 +42,33 @@ def follow_mail(
     """
     is_wanted = has_subject(subject) & is_attachment()
     entries = message_parts(messages).withColumn("wanted", is_wanted).drop("subject")
-    payloads = attachments.withColumn("has_payload", F.lit(True))
-    arrivals = entries.dropna(subset=PAYLOAD_KEY).unionByName(payloads, allowMissingColumns=True)
+    keyed = entries.dropna(subset=PAYLOAD_KEY)
+    arrivals = keyed.unionByName(attachments, allowMissingColumns=True)
     dataset = Dataset(messages.sparkSession, output_dir)
+    has_entry, has_payload = F.col("entry_idx").isNotNull(), F.col("payload_batch").isNotNull()
+    is_complete = has_entry & has_payload & F.col("wanted")
 
     def process(batch: DataFrame, commit: CommitBatch) -> None:
-        pool = batch.unionByName(dataset.read(WAITING))
-        has_entry, has_payload = F.col("entry_idx").isNotNull(), F.col("has_payload").isNotNull()
-        paired = (
-            pool.where(has_entry)
-            .select(entries.columns)
-            .join(pool.where(has_payload).select(payloads.columns), PAYLOAD_KEY, "full")
+        earlier = dataset.live_commits(EARLY_PAYLOADS)
+        batch = materialize(batch.withColumn("payload_batch", F.when(~has_entry, len(earlier))))
+        pool = batch.drop("data").unionByName(dataset.read(WAITING))
+        payload_keys = pool.where(has_payload).select(*PAYLOAD_KEY, "payload_batch")
+        paired, needed = measured(
+            pool.where(has_entry).select(entries.columns).join(payload_keys, PAYLOAD_KEY, "full"),
+            F.count_if(is_complete).alias("payloads"),
+            F.min(F.when(is_complete, F.col("payload_batch"))).alias("since"),
+        )
+        new, complete = batch.where(has_payload)[EARLY_PAYLOADS.columns], paired.where(is_complete)
+        sources = earlier[needed.since :] if needed.payloads else []
+        stored = dataset.read_versions(EARLY_PAYLOADS, sources)[EARLY_PAYLOADS.columns]
+        payloads = narrow_to(new.union(stored), complete, PAYLOAD_KEY, needed.payloads)
+        commit(
+            landing_changes(materialize(decoded_payloads(complete.join(payloads, PAYLOAD_KEY))))
+            | {
+                EARLY_PAYLOADS: new.join(paired.where(~has_entry), PAYLOAD_KEY, "left_semi"),
+                WAITING: paired.where(~(has_entry & has_payload)),
+            }
         )
-        with cached(paired):
-            complete = paired.where(has_entry & has_payload & F.col("wanted"))
-            waiting = paired.where(~(has_entry & has_payload))
-            commit(landing_changes(decoded_payloads(complete)) | {WAITING: waiting})
 
     drain(arrivals, dataset, process)
     return dataset.read(LANDING)

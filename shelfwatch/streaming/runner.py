@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfwatch.session import configured
 from shelfwatch.storage.datasets import Dataset, Table
+from shelfwatch.storage.scratch import scratch_scope
 
 CommitBatch = Callable[[Mapping[Table, DataFrame]], None]
 
@@ -20,11 +21,12 @@ def run_available(
 ) -> None:
     """Hand over all that has arrived since the last call, in numbered micro-batches, and stop.
 
-    Progress is saved in ``output_dir``. After a crash, the last micro-batch may come again.
+    Progress is saved in ``output_dir``. After a crash, the last micro-batch may come again. The
+    scratch tables of a micro-batch are freed when it is done.
     """
     spark = stream.sparkSession
     writer = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(scratch_scope()(handle))
         .outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/_progress")
         .trigger(availableNow=True)

@@ -1,7 +1,7 @@
 """The jobs that keep a table up to date or write more than they return."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -50,6 +50,20 @@ def test_the_item_master_does_not_depend_on_its_batches(spark, awkward_dir, tmp_
     assert_same_rows(in_batches.read(), rows_of(at_once.read()))
 
 
+def test_ledger_rows_are_written_once_however_many_compactions_follow(spark, tmp_path):
+    master, prices = ItemMaster(spark, f"{tmp_path}/a"), PriceHistory(spark, f"{tmp_path}/b")
+    # The price that ends up resuming in April was stored as part of a period from January.
+    for month, price in {1: 5.0, 4: 5.0, 2: 5.0, 3: 6.0}.items():
+        row = feed_row("V0001", month, "a", datetime(2024, month, 9), sell_price=price)
+        master.upsert(spark.createDataFrame([row], VENDOR_FEED))
+        prices.merge(spark.createDataFrame([row], VENDOR_FEED))
+    assert len(list(tmp_path.glob("*/_commits/0*compact*"))) == 2
+    for ledger in ("a/merged_rows", "b/quotes"):
+        assert spark.read.parquet(f"{tmp_path}/{ledger}").count() == 4
+    periods = prices.read().selectExpr("version_no", "sell_price", "month(valid_from)")
+    assert_same_rows(periods, [(1, 5.0, 1), (2, 6.0, 3), (3, 5.0, 4)])
+
+
 def test_a_late_price_splits_a_stored_version(spark, tmp_path):
     prices = PriceHistory(spark, str(tmp_path))
     prices.merge(priced(spark, {1: 5.0, 20: 5.0}))
