@@ -1,9 +1,9 @@
 """The report table for past business days, each built from the feed rows of its own period."""
 
-import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
-from itertools import batched
+from itertools import batched, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from shelfwatch.storage.datasets import Commit, Dataset, Table
 
 DATED_REPORT = Table("report", f"run_date date, {ddl(REPORT)}", partition_by=("run_date",))
 
+DAYS_PER_SCAN = 32
+
 
 def backfill_reports(
     tables: Tables,
@@ -31,7 +33,7 @@ def backfill_reports(
     last: date,
     table_dir: str,
     backfill_id: str | None = None,
-    days_per_commit: int = 1,
+    days_per_scan: int = DAYS_PER_SCAN,
     prefixes: Sequence[str] = TRACKED_PREFIXES,
 ) -> list[date]:
     """Build or replace the run dates from ``first`` to ``last``, and return those written.
@@ -39,35 +41,39 @@ def backfill_reports(
     A run date takes the feed rows received from its status date up to its own midnight, so Monday
     gets the weekend. Other dates in the table stay as they are.
 
-    To resume after a stop, pass the same ``backfill_id``: the dates it has committed are skipped.
-    A larger ``days_per_commit`` means fewer scans of the feed, and more to redo after a stop.
+    One scan of the feed writes ``days_per_scan`` dates, which are then committed one by one.
+    Called again after a stop, it builds only the dates that are missing; called after it has
+    finished, it builds the range anew, unless it is given the same ``backfill_id`` as before.
     """
-    dataset = Dataset(tables.spark, table_dir)
-    backfill_id = backfill_id or uuid.uuid4().hex
-    own = (commit for commit in dataset.commits() if commit.batch.split(" ", 2)[2] == backfill_id)
-    done = {day for commit in own for day in _run_dates(commit)}
-    due = [day for day in business_days(first, last) if day not in done]
+    dataset, wanted = Dataset(tables.spark, table_dir), business_days(first, last)
+    done = defaultdict(set)
+    for commit in dataset.commits():
+        done[commit.batch.partition(" ")[2]].add(_run_date(commit))
+    attempts = (f"{first}-{last}-{attempt}" for attempt in count(1))
+    if wanted and not backfill_id:
+        backfill_id = next(name for name in attempts if not done[name].issuperset(wanted))
+    due = [day for day in wanted if day not in done[backfill_id]]
     if not due:
         return due
 
     feed = _received_for(tables.feed, due[0], due[-1])
     labeller = Labeller.of(tables, prefixes, feed)
-    for days in batched(due, days_per_commit):
+    for days in batched(due, days_per_scan):
         rows = _received_for(feed, days[0], days[-1])
         rows = rows.withColumn("run_date", next_business_day(day_of("received_at")))
         report = build_report(rows, labeller, F.col("run_date"), keep=["run_date"])
-        dataset.add({DATED_REPORT: report}, f"{days[0]} {days[-1]} {backfill_id}")
+        dataset.add({DATED_REPORT: report}, *(f"{day} {backfill_id}" for day in days))
     return due
 
 
 def read_dated_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table, with each run date as the last backfill that covered it left it."""
+    """The table, with each run date as the last backfill that committed it left it."""
     dataset = Dataset(spark, table_dir)
-    current = {day: commit for commit in dataset.commits() for day in _run_dates(commit)}
+    current = {_run_date(commit): commit for commit in dataset.commits()}
     # Both are partition columns, so replaced dates are not even opened.
     partition = F.concat_ws(" ", "version", F.col("run_date").cast("string"))
     return (
-        dataset.read_versions(DATED_REPORT, sorted(set(current.values())))
+        dataset.read_versions(DATED_REPORT, list(current.values()))
         .where(partition.isin([f"{commit.version} {day}" for day, commit in current.items()]))
         .select(DATED_REPORT.columns)
     )
@@ -85,6 +91,5 @@ def _received_for(feed: DataFrame, first: date, last: date) -> DataFrame:
     return feed.where((received >= status_date_of(first)) & (received < date_literal(last)))
 
 
-def _run_dates(commit: Commit) -> list[date]:
-    first, last, _ = commit.batch.split(" ", 2)
-    return business_days(date.fromisoformat(first), date.fromisoformat(last))
+def _run_date(commit: Commit) -> date:
+    return date.fromisoformat(commit.batch.partition(" ")[0])

@@ -28,10 +28,9 @@ def report_backfill(
     data_dir: str,
     first: date = date(2023, 11, 2),
     last: date = date(2024, 1, 30),
-    days_per_commit: int = 32,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Build the dated report table for a range of run dates, and count what it then holds."""
+    """Build or resume the dated report table for a range of run dates, and count what it holds."""
     tables, table_dir = Tables(spark, data_dir), output_dir or scratch_dir(spark)
-    backfill.backfill_reports(tables, first, last, table_dir, days_per_commit=days_per_commit)
+    backfill.backfill_reports(tables, first, last, table_dir)
     return backfill.summarize_dated_report(backfill.read_dated_report(spark, table_dir))

@@ -8,6 +8,7 @@ from tests.builders import feed_of, feed_row, january
 from tests.compare import assert_same_rows
 
 THURSDAY, FRIDAY, MONDAY, TUESDAY = (date(2024, 1, day) for day in (25, 26, 29, 30))
+DATES = [FRIDAY, MONDAY, TUESDAY]
 
 # The run date and status date for a row received on each day of January.
 RUNS = {25: (FRIDAY, THURSDAY), 26: (MONDAY, FRIDAY), 28: (MONDAY, FRIDAY), 29: (TUESDAY, MONDAY)}
@@ -33,34 +34,35 @@ def assert_holds(spark, tmp_path):
     return check
 
 
-@pytest.mark.parametrize("days_per_commit", [1, 2, 10])
-def test_each_row_belongs_to_one_run(fill, assert_holds, days_per_commit):
+@pytest.mark.parametrize("days_per_scan", [1, 2, 10])
+def test_each_row_belongs_to_one_run(fill, assert_holds, days_per_scan):
     assert_holds()
-    fill([24, *RUNS, 30], FRIDAY, TUESDAY, days_per_commit=days_per_commit)
+    fill([24, *RUNS, 30], FRIDAY, TUESDAY, days_per_scan=days_per_scan)
     assert_holds(*RUNS)
 
 
 def test_a_rerun_replaces_only_its_date(fill, assert_holds):
-    fill(RUNS, FRIDAY, TUESDAY, days_per_commit=10)
+    fill(RUNS, FRIDAY, TUESDAY, days_per_scan=10)
     fill([28], MONDAY, MONDAY)
     assert_holds(25, 28, 29)
     fill([], MONDAY, MONDAY)
     assert_holds(25, 29)
 
 
-def test_a_stopped_backfill_resumes_at_the_unfinished_date(fill, assert_holds, monkeypatch):
+@pytest.mark.parametrize("name", [None, "late January"])
+def test_a_stopped_backfill_resumes_at_the_unfinished_date(fill, assert_holds, monkeypatch, name):
     add_marker = Folder.add_marker
 
     def stop_at_monday(folder, name):
-        if str(MONDAY) in name:
+        if f"_{MONDAY}" in name:
             raise InterruptedError
         add_marker(folder, name)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "add_marker", stop_at_monday)
-        fill(RUNS, FRIDAY, TUESDAY, backfill_id="late January")
+        fill(RUNS, FRIDAY, TUESDAY, backfill_id=name)
     assert_holds(25)
 
-    assert fill(RUNS, FRIDAY, TUESDAY, backfill_id="late January") == [MONDAY, TUESDAY]
-    assert fill(RUNS, FRIDAY, TUESDAY, backfill_id="late January") == []
+    assert fill(RUNS, FRIDAY, TUESDAY, backfill_id=name) == [MONDAY, TUESDAY]
+    assert fill(RUNS, FRIDAY, TUESDAY, backfill_id=name) == ([] if name else DATES)
     assert_holds(*RUNS)
