@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from shelfwatch.errors import InputError
 from shelfwatch.sinks import xlsx
 from shelfwatch.sources import sheets
+from shelfwatch.storage.archives import Segment
 from shelfwatch.storage.folders import Folder
 from shelfwatch.storage.task_files import create_file
 
@@ -26,18 +27,19 @@ MAX_SHEET_ROWS = 1_048_576
 
 # A sheet name has at most 31 characters; this leaves room for the number of a further sheet.
 _SHEET_NAME = re.compile(r"[^\\/?*:\[\]]{1,25}")
-_CELL_TYPES = (T.StringType, T.NumericType, T.DateType)
+_CELL_TYPES = (T.StringType, T.NumericType, T.DateType, T.TimestampNTZType)
+_MILLIS_PER_DAY = 86_400_000
 
 _SEGMENT_ROWS = 4_096
-_MAX_READERS_PER_SHEET = 16
 _SEGMENT_KEYS = ("workbook", "sheet_no", "segment_no")
 _SEGMENT = "workbook string, sheet_no long, segment_no long, data binary, crc long, size long"
 
 
 @dataclass(frozen=True)
 class SheetLayout:
-    """What goes on a sheet: up to 26 text, number and date ``columns`` under optional ``headers``.
+    """What goes on a sheet: up to 26 ``columns`` under optional ``headers``.
 
+    They may hold text, numbers, dates, and times without a zone, which are kept to the millisecond.
     Rows that do not fit continue on sheets named ``<name>_2``, ``<name>_3`` and so on.
     """
 
@@ -98,6 +100,10 @@ def write_workbooks(rows: DataFrame, folder: str, layout: SheetLayout) -> None:
     A file replaces one of the same name, and has that name only once it is complete.
     """
     path = workbook_path(Folder(rows.sparkSession, folder).create())
+    # There is one name for each task that will write a file.
+    names = [name for (name,) in rows.where("row_no = 1").select("workbook").collect()]
+    if not names:
+        return
     line_no = (F.col("row_no") - 1) % layout.capacity + layout.header_rows + 1
     segments = (
         rows.withColumns({"sheet_no": layout.sheet_no(F.col("row_no")), "line_no": line_no})
@@ -109,8 +115,9 @@ def write_workbooks(rows: DataFrame, folder: str, layout: SheetLayout) -> None:
         .applyInArrow(_compress_segment, _SEGMENT)
         .withColumns({"path": path, "sheet": layout.sheet_name(F.col("sheet_no"))})
     )
+    file_no = (F.array_position(F.lit(names), F.col("workbook")) - 1).cast("int")
     (
-        segments.repartition("path")
+        segments.repartitionById(len(names), file_no)
         .sortWithinPartitions("path", "sheet_no", "segment_no")
         .mapInArrow(_pack_files, "path string")
         .write.format("noop")
@@ -122,9 +129,9 @@ def write_workbooks(rows: DataFrame, folder: str, layout: SheetLayout) -> None:
 def read_workbooks(manifest: DataFrame, layout: SheetLayout) -> DataFrame:
     """Read the files of a manifest: its columns, ``sheet_no``, ``row_no`` and the layout's.
 
-    Large sheets are shared among several tasks. A file that cannot be read fails the job.
+    A sheet's segments are shared among tasks. A file that cannot be read fails the job.
     """
-    stripes = F.least(F.ceil(F.col("row_count") / _SEGMENT_ROWS), F.lit(_MAX_READERS_PER_SHEET))
+    stripes = F.ceil(F.least("row_count", F.lit(layout.capacity)) / _SEGMENT_ROWS)
     requests = (
         manifest.withColumn("sheet_no", F.explode(F.sequence(F.lit(1), "sheet_count")))
         .withColumn("stripe", F.explode(F.sequence(F.lit(0), stripes - 1)))
@@ -154,6 +161,9 @@ def _cell_value(index: int, field: T.StructField) -> Column:
     cell = F.get("cells", index)
     if isinstance(field.dataType, T.DateType):
         return sheets.cell_date(cell).alias(field.name)
+    if isinstance(field.dataType, T.TimestampNTZType):
+        millis = F.round(sheets.stored_text(cell).cast("double") * _MILLIS_PER_DAY).cast("long")
+        return F.timestamp_add("MILLISECOND", millis, _time_zero()).alias(field.name)
     return sheets.stored_text(cell).cast(field.dataType).alias(field.name)
 
 
@@ -185,9 +195,16 @@ def _cell_xml(value: Column, kind: T.DataType) -> tuple[Column, ...]:
     if isinstance(kind, T.DateType):
         day_no = F.datediff(value, F.lit(sheets.DAY_ZERO).cast("date")).cast("string")
         return F.lit(f'" s="{xlsx.DATE_STYLE}"><v>'), day_no, F.lit("</v></c>")
+    if isinstance(kind, T.TimestampNTZType):
+        days = F.timestamp_diff("MILLISECOND", _time_zero(), value) / _MILLIS_PER_DAY
+        return F.lit(f'" s="{xlsx.DATE_TIME_STYLE}"><v>'), days.cast("string"), F.lit("</v></c>")
     return F.lit('"><v>'), value.cast("string"), F.lit("</v></c>")
 
 
+def _time_zero() -> Column:
+    return F.lit(sheets.DAY_ZERO).cast("timestamp_ntz")
+
+
 def _escaped(text: Column) -> Column:
     # In a sheet _xHHHH_ stands for one character, so such text needs its underscore escaped.
     protected = F.regexp_replace(text, r"_(?=x\p{XDigit}{4})", "_x005F_")
@@ -207,7 +224,7 @@ def _pack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records = (record for batch in batches for record in batch.to_pylist())
     for path, of_file in groupby(records, itemgetter("path")):
         content = (
-            (name, [xlsx.Segment(part["data"], part["crc"], part["size"]) for part in of_sheet])
+            (name, [Segment(part["data"], part["crc"], part["size"]) for part in of_sheet])
             for name, of_sheet in groupby(of_file, itemgetter("sheet"))
         )
         with create_file(path) as stream:

@@ -1,18 +1,14 @@
-"""Packing rendered rows into an xlsx file, inside tasks.
-
-Deflate streams that end on a full flush can be laid end to end. So runs of rows are compressed
-independently, anywhere in the cluster, and making the file is then a matter of copying bytes.
-"""
+"""Packing rendered rows into an xlsx file, inside tasks."""
 
 import re
-import zlib
-from collections.abc import Iterable
-from typing import BinaryIO, NamedTuple
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 from xml.sax.saxutils import quoteattr
-from zipfile import ZIP_DEFLATED, ZipFile, ZipInfo
 
-# The position of the mm-dd-yyyy style in ``_STYLES``.
-DATE_STYLE = 1
+from shelfwatch.storage.archives import Segment, write_archive
+
+# The positions of the month-first styles in ``_STYLES``.
+DATE_STYLE, DATE_TIME_STYLE = 1, 2
 
 _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -21,12 +17,14 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats"
 _STYLES = (
     f'<styleSheet xmlns="{_MAIN}">'
-    '<numFmts count="1"><numFmt numFmtId="164" formatCode="mm-dd-yyyy"/></numFmts>'
+    '<numFmts count="2"><numFmt numFmtId="164" formatCode="mm-dd-yyyy"/>'
+    '<numFmt numFmtId="165" formatCode="mm-dd-yyyy hh:mm:ss"/></numFmts>'
     '<fonts count="1"><font><sz val="11"/><name val="Calibri"/></font></fonts>'
     '<fills count="2"><fill><patternFill patternType="none"/></fill>'
     '<fill><patternFill patternType="gray125"/></fill></fills>'
     '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
-    '<cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="164" applyNumberFormat="1"/></cellXfs>'
+    '<cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="164" applyNumberFormat="1"/>'
+    '<xf numFmtId="165" applyNumberFormat="1"/></cellXfs>'
     '<cellStyles count="1"><cellStyle name="Normal" xfId="0" builtinId="0"/></cellStyles>'
     "</styleSheet>"
 )
@@ -38,52 +36,24 @@ _SHEET_END = "</sheetData></worksheet>"
 _NOT_ALLOWED_IN_XML = re.compile(rf"[\x00-\x08\x0b\x0c\x0e-\x1f{chr(0xFFFE)}{chr(0xFFFF)}]")
 
 
-class Segment(NamedTuple):
-    """Compressed sheet XML, with the checksum and size that it had before."""
-
-    data: bytes
-    crc: int
-    size: int
-
-
 def compress(xml: str, last: bool = False) -> Segment:
     raw = _NOT_ALLOWED_IN_XML.sub(lambda match: f"_x{ord(match[0]):04X}_", xml).encode()
-    deflate = zlib.compressobj(level=2, wbits=-zlib.MAX_WBITS)
-    data = deflate.compress(raw) + deflate.flush(zlib.Z_FINISH if last else zlib.Z_FULL_FLUSH)
-    return Segment(data, zlib.crc32(raw), len(raw))
+    return Segment.of(raw, last)
 
 
 def pack(stream: BinaryIO, sheets: Iterable[tuple[str, list[Segment]]]) -> None:
     """Write a workbook from the name and the row segments of each sheet, one sheet at a time."""
-    with ZipFile(stream, "w") as archive:
+
+    def parts() -> Iterator[tuple[str, list[Segment]]]:
         names = []
         for name, segments in sheets:
             names.append(name)
             whole = [compress(_SHEET_START), *segments, compress(_SHEET_END, last=True)]
-            _add_compressed(archive, f"xl/worksheets/sheet{len(names)}.xml", whole)
+            yield f"xl/worksheets/sheet{len(names)}.xml", whole
         for part, xml in _index_parts(names).items():
-            archive.writestr(ZipInfo(part), _PROLOG + xml, ZIP_DEFLATED)
-
-
-def _add_compressed(archive: ZipFile, part: str, segments: list[Segment]) -> None:
-    """Add an entry whose data is already deflated, which ``ZipFile`` has no method for."""
-    entry = ZipInfo(part)
-    entry.compress_type, entry.CRC, entry.header_offset = ZIP_DEFLATED, 0, archive.fp.tell()
-    for segment in segments:
-        entry.CRC = _extend_crc(entry.CRC, segment)
-        entry.file_size += segment.size
-        entry.compress_size += len(segment.data)
-    archive.fp.write(entry.FileHeader())
-    for segment in segments:
-        archive.fp.write(segment.data)
-    archive.filelist.append(entry)
-    archive.start_dir = archive.fp.tell()
-
+            yield part, [compress(_PROLOG + xml, last=True)]
 
-def _extend_crc(crc: int, segment: Segment) -> int:
-    """The checksum of earlier bytes followed by a segment's. CRC-32 is linear under XOR."""
-    zeros = bytes(segment.size)
-    return zlib.crc32(zeros, crc ^ 0xFFFFFFFF) ^ 0xFFFFFFFF ^ segment.crc
+    write_archive(stream, parts())
 
 
 def _index_parts(sheet_names: list[str]) -> dict[str, str]:

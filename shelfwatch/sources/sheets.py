@@ -3,6 +3,7 @@
 import io
 from collections.abc import Iterable, Iterator
 from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,9 @@ FILE_RECORD = 0
 # The day from which sheets count dates.
 DAY_ZERO = "1899-12-30"
 
-_FIELDS = "problem string, header array<string>, row_no long, cells array<string>"
+_FIELDS = "problem string, error string, header array<string>, row_no long, cells array<string>"
 _BATCH_ROWS = 5_000
+_ERROR_CHARS = 500
 _PLAIN_DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)\z"
 
 # The day numbers of 1 March 1900 and of 1 January 10000. Sheets count a 29 February 1900.
@@ -38,8 +40,9 @@ def read_sheets(requests: DataFrame) -> DataFrame:
     any type that is passed through. With ``stripe`` and ``stripes`` it asks for only that
     share of the rows, so that several tasks can read a sheet written by this library.
 
-    Each request gives one file record, with a ``problem`` if the sheet cannot be read to its end,
-    and otherwise also one record per non-empty row. All carry ``origin`` and row 1 as ``header``.
+    Each request gives one file record, with a ``problem`` and the parser's ``error`` if the sheet
+    cannot be read to its end, and otherwise also one record per non-empty row. All carry ``origin``
+    and row 1 as ``header``. A file that the storage cannot deliver fails the job.
     """
     schema = StructType([requests.schema["origin"], *StructType.fromDDL(_FIELDS)])
     # Parsing takes far longer than moving the files, so balance is worth a shuffle.
@@ -50,10 +53,11 @@ def read_sheets(requests: DataFrame) -> DataFrame:
 def _unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for index, request in enumerate(batch.drop_columns("origin").to_pylist()):
-            problem, header, parts = _unpack(request)
+            problem, error, header, parts = _unpack(request)
             constants = {
                 "origin": batch["origin"][index],
                 "problem": pa.scalar(problem, pa.string()),
+                "error": pa.scalar(error, pa.string()),
                 "header": pa.scalar(header, pa.list_(pa.string())),
             }
             for part in parts:
@@ -62,14 +66,13 @@ def _unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(repeated | part)
 
 
-def _unpack(request: dict) -> tuple[str | None, xlsx.Cells | None, list[dict[str, pa.Array]]]:
+def _unpack(request: dict) -> tuple[str | None, str | None, xlsx.Cells | None, list[dict]]:
     """Read a sheet, which the format limits to about a million rows, before giving out any."""
     header: xlsx.Cells = []
 
     def records() -> Iterator[tuple[int, xlsx.Cells | None]]:
         yield FILE_RECORD, None
-        file = open_file(request["path"]) if "path" in request else io.BytesIO(request["content"])
-        with file:
+        with _open(request) as file:
             stripe = request.get("stripe", 0), request.get("stripes", 1)
             for row_no, cells in xlsx.sheet_rows(file, request["sheet"], *stripe):
                 if row_no == 1:
@@ -77,11 +80,21 @@ def _unpack(request: dict) -> tuple[str | None, xlsx.Cells | None, list[dict[str
                 yield row_no, cells
 
     try:
-        return None, header, [_to_arrow(rows) for rows in batched(records(), _BATCH_ROWS)]
+        return None, None, header, [_to_arrow(rows) for rows in batched(records(), _BATCH_ROWS)]
     except xlsx.SheetNotFound:
-        return NO_SHEET, None, [_to_arrow([(FILE_RECORD, None)])]
-    except xlsx.DAMAGE:
-        return NOT_WORKBOOK, None, [_to_arrow([(FILE_RECORD, None)])]
+        return NO_SHEET, None, None, [_to_arrow([(FILE_RECORD, None)])]
+    except xlsx.DAMAGE as error:
+        return NOT_WORKBOOK, ascii(error)[:_ERROR_CHARS], None, [_to_arrow([(FILE_RECORD, None)])]
+
+
+def _open(request: dict) -> BinaryIO:
+    if "content" in request:
+        return io.BytesIO(request["content"])
+    if request.get("stripes", 1) > 1:
+        return open_file(request["path"])
+    # Once a file is in memory, an offset that damage has made absurd is not taken for an outage.
+    with open_file(request["path"]) as file:
+        return io.BytesIO(file.read())
 
 
 def _to_arrow(records: Iterable[tuple[int, xlsx.Cells | None]]) -> dict[str, pa.Array]:

@@ -6,6 +6,7 @@ judging files are done with column expressions on the result.
 A cell is its stored text behind a one-letter kind, or None if it is empty or an error.
 """
 
+import io
 import posixpath
 import re
 import struct
@@ -16,6 +17,8 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import ZIP_DEFLATED, ZIP_STORED, BadZipFile, ZipFile
 
+from shelfwatch.storage.archives import read_stripe
+
 # Cell kinds. Most dates are numbers with a date format, counting days from 1900 or from 1904.
 TEXT, NUMBER, DATE_1900, DATE_1904, DATE_ISO = "t", "n", "d", "m", "i"
 
@@ -66,7 +69,10 @@ def sheet_rows(
         strings = _elements(_chunks(archive, links.get("sharedStrings")), f"{space}sst")
         shared = [_rich_text(item, space) for item in strings]
         kinds = _number_kinds(archive, links.get("styles"), book)
-        chunks = _stripe(_chunks(archive, links[link]), stripe, stripes)
+        chunks = _chunks(archive, links[link])
+        if stripes > 1:
+            segments = read_stripe(file, archive.getinfo(links[link]), stripe, stripes)
+            chunks = (chunk for segment in segments for chunk in _read_all(io.BytesIO(segment)))
         row_no = 0
         for row in _elements(chunks, f"*/{space}sheetData"):
             row_no = int(row.get("r") or row_no + 1)
@@ -148,22 +154,11 @@ def _links(archive: ZipFile, part: str) -> dict[str, str]:
 def _chunks(archive: ZipFile, part: str | None) -> Iterator[bytes]:
     if part is not None:
         with archive.open(part) as stream:
-            yield from iter(lambda: stream.read(_CHUNK_BYTES), b"")
-
-
-def _stripe(chunks: Iterable[bytes], stripe: int, stripes: int) -> Iterator[bytes]:
-    """Keep the XML around the rows, and this stripe's turn of the runs of whole rows."""
-    if stripes == 1:
-        yield from chunks
-        return
-    rest = b""
-    for index, chunk in enumerate(chunks):
-        first_row = chunk.index(b"<row ") if index == 0 else 0
-        yield chunk[:first_row]
-        rows, row_end, rest = (rest + chunk[first_row:]).rpartition(b"</row>")
-        if index % stripes == stripe:
-            yield rows + row_end
-    yield rest
+            yield from _read_all(stream)
+
+
+def _read_all(stream: BinaryIO) -> Iterator[bytes]:
+    return iter(lambda: stream.read(_CHUNK_BYTES), b"")
 
 
 def _elements(chunks: Iterable[bytes], parent_path: str) -> Iterator[Element]:

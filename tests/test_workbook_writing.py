@@ -1,5 +1,5 @@
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from xml.dom import minidom
 from zipfile import ZipFile
 
@@ -62,6 +62,17 @@ def test_another_reader_sees_typed_cells(spark, tmp_path):
     }
 
 
+def test_times_are_cells_with_a_date_and_time_format(spark, tmp_path):
+    times = [datetime(2024, 1, 26, 18), datetime(2999, 12, 31, 23, 59, 59, 999_000)]
+    records = [("a.xlsx", number, time) for number, time in enumerate(times, 1)]
+    rows = spark.createDataFrame(records, "workbook string, row_no long, time timestamp_ntz")
+    layout = workbooks.SheetLayout("Report", rows.select("time").schema)
+    assert_same_rows(round_trip(rows, tmp_path, layout), records)
+    with ZipFile(tmp_path / "a.xlsx") as archive:
+        assert b'<c r="A1" s="2"><v>45317.75</v>' in archive.read("xl/worksheets/sheet1.xml")
+        assert b'formatCode="mm-dd-yyyy hh:mm:ss"' in archive.read("xl/styles.xml")
+
+
 def test_a_sheet_of_many_segments_is_one_sound_archive(spark, tmp_path):
     rows = numbered(spark, 30_000)
     assert_same_rows(round_trip(rows, tmp_path), rows_of(rows))
