@@ -24,7 +24,7 @@ from shelfwatch.routing.delivery import publish_store_report, read_store_report
 from shelfwatch.session import build_session
 from shelfwatch.settings import Settings
 from shelfwatch.sources.database import ItemDatabase
-from shelfwatch.sources.folders import read_files, stream_files, stream_table
+from shelfwatch.sources.folders import list_files, stream_files, stream_table
 from shelfwatch.sources.tables import Tables
 from shelfwatch.storage.datasets import Dataset
 from shelfwatch.streaming import history, items, mail, reports
@@ -57,8 +57,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfwatch").setLevel(logging.INFO)
     spark = build_session(f"shelfwatch {args.command}", args.local)
-    database = args.database and ItemDatabase.from_dict(json.loads(args.database.read_text()))
     try:
+        database = args.database and ItemDatabase.from_dict(json.loads(args.database.read_text()))
         args.run(Tables(spark, args.data, database, args.config_dir, args.state_dir), args)
     except InputError as error:
         print(f"shelfwatch: {error}", file=sys.stderr)
@@ -83,6 +83,7 @@ def _show_run(run: daily.Run) -> None:
     _show("Unusable files", run.unusable_files())
     _show("Routes without rows", run.empty_routes())
     _show("Queued messages", run.summary())
+    print(f"Outbox: {run.outbox_folder.uri}")
 
 
 def _show(title: str, rows: DataFrame) -> None:
@@ -94,7 +95,7 @@ def _show(title: str, rows: DataFrame) -> None:
 
 
 def _ingest(tables: Tables, args: argparse.Namespace) -> None:
-    feed = ingest_workbooks(read_files(tables.spark, args.input), args.output, args.feed_sheet)
+    feed = ingest_workbooks(list_files(tables.spark, args.input), args.output, args.feed_sheet)
     _show("Unusable files", Dataset(tables.spark, args.output).read(SET_ASIDE))
     print(f"wrote {feed.count()} feed rows to {args.output}")
 
@@ -113,7 +114,7 @@ def _publish(tables: Tables, args: argparse.Namespace) -> None:
 
 def _backfill(tables: Tables, args: argparse.Namespace) -> None:
     written = backfill.backfill_reports(
-        tables, args.first, args.last, args.output, args.id, args.days_per_commit, args.prefixes
+        tables, args.first, args.last, args.output, args.id, args.days_per_scan, args.prefixes
     )
     print(f"wrote {len(written)} run dates to {args.output}")
 
@@ -125,7 +126,7 @@ def _follow(tables: Tables, args: argparse.Namespace) -> None:
     actions = partial(stream_table, spark, source, schemas.ITEM_HISTORY)
     match args.stream:
         case "workbooks":
-            files = stream_files(spark, source)
+            files = stream_files(spark, source, output)
             reports.follow_workbooks(files, labeller(), args.run_date, output, args.feed_sheet)
         case "store-reports":
             reports.follow_store_reports(feed(), labeller(), tables.stores, args.run_date, output)
@@ -227,8 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("backfill", parents=[job], help="build reports of past days")
     command.add_argument("--first", type=date.fromisoformat, required=True)
     command.add_argument("--last", type=date.fromisoformat, required=True)
-    command.add_argument("--id", help="a name under which this backfill can be resumed")
-    command.add_argument("--days-per-commit", type=int, default=1)
+    command.add_argument("--id", help="a name under which no date is ever built twice")
+    command.add_argument("--days-per-scan", type=int, default=backfill.DAYS_PER_SCAN)
     command.set_defaults(run=_backfill)
 
     command = commands.add_parser("follow", parents=[dated], help="process what has newly arrived")

@@ -24,7 +24,7 @@ FEED = Table(
     "feed",
     f"source_file string, source_row long, message_id string, prefix string, {ddl(SHEET_ROW)}",
 )
-SET_ASIDE = Table("set_aside", "source_file string, message_id string, reason string")
+SET_ASIDE = Table("set_aside", "source_file string, message_id string, reason string, error string")
 
 NO_KEY = "no_key"
 
@@ -32,12 +32,13 @@ NO_KEY = "no_key"
 def vendor_sheets(files: DataFrame, sheet: str = FEED_SHEET) -> DataFrame:
     """The raw records of the vendor sheet in each file; see ``read_sheets``.
 
-    ``files`` has ``file_name``, ``content`` and, for mailed files, ``message_id``.
+    ``files`` has ``file_name``, ``content`` or ``path`` and, for mailed files, ``message_id``.
     """
     message_id = F.col("message_id") if "message_id" in files.columns else F.lit(None).cast(TEXT)
     origin = F.struct(F.col("file_name").alias("source_file"), message_id.alias("message_id"))
-    requests = files.select(origin.alias("origin"), "content", F.lit(sheet).alias("sheet"))
-    return read_sheets(requests).select("origin.*", "problem", "header", "row_no", "cells")
+    file = "content" if "content" in files.columns else "path"
+    requests = files.select(origin.alias("origin"), file, F.lit(sheet).alias("sheet"))
+    return read_sheets(requests).select("origin.*", "problem", "error", "header", "row_no", "cells")
 
 
 def with_renamed_headers(records: DataFrame, renames: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def feed_rows(records: DataFrame) -> DataFrame:
 
 
 def set_aside_files(records: DataFrame) -> DataFrame:
-    """The files that give no feed rows, each with its ``reason``."""
+    """The files that give no feed rows, each with its ``reason`` and any parser ``error``."""
     files = records.where(F.col("row_no") == FILE_RECORD).withColumn("reason", rejection())
     return files.where(F.col("reason").isNotNull()).select(SET_ASIDE.columns)
 

@@ -1,21 +1,21 @@
 """The daily job: from vendor workbooks to one labelled workbook and one message per store.
 
-A run fills ``<output_dir>/current`` step by step::
+Every run has a folder of its own, ``<output_dir>/daily/<run date>_<config>/<attempt>``, or the same
+under ``trial``. It fills that step by step::
 
     mail/      the landed attachments, and the skipped ones with a reason
     ingest/    the feed, and the unreadable files with a reason
     routed/    the stores, and each store's report rows in order
     reports/   one workbook per store with rows
-    outbox/    one message per enabled store
+    outbox/    one message per enabled store, as plain Parquet
 
 Each step is stored whole or not at all. Starting the same run again does only what is missing,
-and the outbox comes last, so every store gets exactly one message and only after its workbook is
-complete. A new run first moves its predecessor to ``<output_dir>/archive``, so that no old report
-can go out with new messages.
+whatever ran in between, and the outbox comes last. So every store gets exactly one message, and
+only after its workbook is complete. A run starts without any earlier run's reports, and its folder
+never moves, so a queued message always finds its own workbook.
 """
 
 import logging
-import uuid
 from datetime import date
 from urllib.parse import quote
 
@@ -39,10 +39,11 @@ from shelfwatch.routing.routes import enabled_routes, route_in_order
 from shelfwatch.schemas import LINEAGE, REPORT, REPORT_COLUMNS, STORES, ddl
 from shelfwatch.settings import Settings
 from shelfwatch.sinks.workbooks import workbook_path, write_workbooks
-from shelfwatch.sources.folders import read_files
+from shelfwatch.sources.folders import list_files
 from shelfwatch.sources.tables import Tables
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.folders import Folder
+from shelfwatch.storage.published import publish, read_published
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ class Run:
         self.ingest = Dataset(tables.spark, f"{run_dir}/ingest")
         self._routed = Dataset(tables.spark, f"{run_dir}/routed")
         self.reports = Folder(tables.spark, f"{run_dir}/reports")
-        self._outbox = Dataset(tables.spark, f"{run_dir}/outbox")
+        self.outbox_folder = Folder(tables.spark, f"{run_dir}/outbox")
 
     def prepare_from_mail(self) -> None:
         """Land, parse, label and route the run's mail. Stops if all workbooks lack a column."""
@@ -104,19 +105,22 @@ class Run:
 
     def deliver(self) -> None:
         """Complete the workbooks and then queue the messages, unless they are already queued."""
-        if self._outbox.exists():
+        if self.outbox_folder.exists():
             return
         self.write_workbooks()
         row_counts = self.routed_rows().groupBy("store_name").agg(F.count("*").alias("row_count"))
         messages = build_outbox(self._routed.read(_SERVED), row_counts, self._run_date)
         path = workbook_path(self.reports, "attachment_name")
-        self._outbox.replace({RUN_OUTBOX: messages.withColumn("attachment_path", path)})
+        publish(messages.withColumn("attachment_path", path), RUN_OUTBOX, self.outbox_folder.uri)
 
     def routed_rows(self) -> DataFrame:
         return self._routed.read(_ROUTED)
 
     def outbox(self) -> DataFrame:
-        return self._outbox.read(RUN_OUTBOX)
+        """The queued messages; none until the run is complete."""
+        if not self.outbox_folder.exists():
+            return self._tables.spark.createDataFrame([], RUN_OUTBOX.struct)
+        return read_published(self._tables.spark, RUN_OUTBOX, self.outbox_folder.uri)
 
     def workbook_rows(self) -> DataFrame:
         """What the stores will see, read back from their workbooks."""
@@ -136,7 +140,7 @@ class Run:
     def unusable_files(self) -> DataFrame:
         """The attachments that could not be decoded and the files that could not be read."""
         skipped = self.mail.read(SKIPPED).withColumnRenamed("filename", "source_file")
-        return self.ingest.read(SET_ASIDE).unionByName(skipped.select(SET_ASIDE.columns))
+        return self.ingest.read(SET_ASIDE).unionByName(skipped.drop("entry_idx"), True)
 
     def empty_routes(self) -> DataFrame:
         """The routes that brought their store no rows, as when a vendor has sent nothing."""
@@ -153,26 +157,18 @@ def start_run(
     resume: bool = True,
     kind: str = "daily",
 ) -> Run:
-    """Validate the config and make ``<output_dir>/current`` this run's folder.
+    """Validate the config and find this run's folder.
 
-    With ``resume``, a run of the same date, config and kind that is already there is continued.
-    Any other is archived.
+    With ``resume``, the last attempt at the same date, config and kind is continued if there is
+    one. Otherwise a new attempt begins, and will queue messages of its own.
     """
-    spark, run_dir = tables.spark, f"{output_dir}/current"
     stores = require_stores(tables.routing_configs, config_name)
-
-    name = f"{run_date}_{quote(config_name, safe='')}_{kind}"
-    marker = Folder(spark, f"{run_dir}/_run")
-    previous = next(iter(marker.file_names()), None)
-    if resume and previous == name:
-        log.info("resuming run %s", name)
-    else:
-        if previous:
-            archive = Folder(spark, f"{output_dir}/archive/{previous}_{uuid.uuid4().hex[:8]}")
-            Folder(spark, run_dir).move_to(archive)
-            log.info("moved the previous run to %s", archive.uri)
-        marker.add_marker(name)
-    return Run(tables, stores, run_date, run_dir, settings)
+    run_dir = f"{output_dir}/{kind}/{run_date}_{quote(config_name, safe='')}"
+    attempts = filter(str.isdecimal, Folder(tables.spark, run_dir).folder_names())
+    last = max(map(int, attempts), default=0)
+    folder = Folder(tables.spark, f"{run_dir}/{last if resume and last else last + 1}")
+    log.info("%s the run in %s", "resuming" if folder.exists() else "starting", folder.uri)
+    return Run(tables, stores, run_date, folder.create().uri, settings)
 
 
 def run_daily(
@@ -202,7 +198,7 @@ def run_on_folder(
 
     Every call starts afresh, since the folder may have changed.
     """
-    files = read_files(tables.spark, input_dir)
+    files = list_files(tables.spark, input_dir)
     run = start_run(tables, run_date, config_name, output_dir, settings, resume=False, kind="trial")
     run.prepare(files)
     run.deliver()

@@ -18,7 +18,8 @@ from shelfwatch.sinks.workbooks import (
     read_workbooks,
     write_workbooks,
 )
-from shelfwatch.storage.datasets import Dataset, Table
+from shelfwatch.storage.datasets import Table
+from shelfwatch.storage.published import publish, read_published
 
 STORE_REPORT = Table(
     "store_report", f"store_name string, {ddl(REPORT)}", partition_by=("store_name",)
@@ -65,11 +66,11 @@ def publish_store_report(report: DataFrame, stores: DataFrame, table_dir: str) -
 
     No store keeps rows from an earlier run, even if this run has none at all.
     """
-    Dataset(report.sparkSession, table_dir).replace({STORE_REPORT: route(report, stores)})
+    publish(route(report, stores), STORE_REPORT, table_dir)
 
 
 def read_store_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    return Dataset(spark, table_dir).read(STORE_REPORT)
+    return read_published(spark, STORE_REPORT, table_dir)
 
 
 def build_outbox(stores: DataFrame, row_counts: DataFrame, run_date: date) -> DataFrame:
@@ -96,10 +97,9 @@ def build_outbox(stores: DataFrame, row_counts: DataFrame, run_date: date) -> Da
 
 
 def publish_outbox(messages: DataFrame, table_dir: str) -> DataFrame:
-    """Store a run's messages, all at once, for a mailer to pick up."""
-    dataset = Dataset(messages.sparkSession, table_dir)
-    dataset.replace({OUTBOX: messages})
-    return dataset.read(OUTBOX)
+    """Make a run's messages the whole content of a Parquet table, for a mailer to pick up."""
+    publish(messages, OUTBOX, table_dir)
+    return read_published(messages.sparkSession, OUTBOX, table_dir)
 
 
 def expected_reports(feed: DataFrame, stores: DataFrame) -> DataFrame:

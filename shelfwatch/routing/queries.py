@@ -51,7 +51,7 @@ def store_outbox(
     tables = Tables(spark, data_dir)
     counts = totals.store_row_counts(tables.feed, tables.history, tables.catalog, tables.stores)
     messages = delivery.build_outbox(tables.stores, counts, run_date)
-    return delivery.publish_outbox(messages, output_dir or scratch_dir(spark))
+    return delivery.publish_outbox(messages, output_dir or f"{scratch_dir(spark)}/outbox")
 
 
 def report_names(spark: SparkSession, data_dir: str) -> DataFrame:

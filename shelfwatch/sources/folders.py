@@ -1,36 +1,49 @@
 """Folders to which workbooks, table deliveries and routing files are copied.
 
-As everywhere in Spark, a file whose name starts with a dot or an underscore is hidden. Uploads
-should use such a name until they are complete.
+Spark's file sources pass over empty files and names that start with a dot or an underscore, and
+fail on names with a colon. Vendors choose the names of their files, so here a folder's listing is a
+table, and tasks open each file by its path. An upload is ignored while its name starts with
+``.draft-``.
 """
 
-import posixpath
-from urllib.parse import unquote
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+from shelfwatch.errors import InputError
+from shelfwatch.storage.folders import Folder
+from shelfwatch.storage.scratch import counted, materialize, scratch_scope
+from shelfwatch.storage.task_files import file_names, open_file
+
+_LISTING = "file_name string, path string"
 
 # Spark's file stream ignores a file that is older than its newest by more than a maximum age.
 _ANY_AGE = "36500d"
 
 
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1).alias("file_name")
-
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``path`` of every file that is in a folder now."""
+    return materialize(_listing(spark, folder))
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of every non-empty file, whatever its extension."""
-    return spark.read.format("binaryFile").load(folder).select(_file_name(), "content")
 
+def stream_files(
+    spark: SparkSession, folder: str, output_dir: str, files_per_batch: int = 10_000
+) -> DataFrame:
+    """Like ``list_files``, as a stream that has each name once, however old the file is.
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Like ``read_files``, as a stream that takes each name once, however old the file is."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(folder, maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
-    return files.select(_file_name(), "content")
+    Each call notes the new names in a table of arrivals in the job's ``output_dir``, and returns
+    the stream of that table.
+    """
+    arrivals = Folder(spark, f"{output_dir}/_arrivals").create().uri
+    known = spark.read.schema(_LISTING).parquet(arrivals)
+    with scratch_scope():
+        new, new_count = counted(_listing(spark, folder).join(known, "file_name", "left_anti"))
+        if new_count:
+            new.write.option("maxRecordsPerFile", files_per_batch).mode("append").parquet(arrivals)
+    return stream_table(spark, arrivals, StructType.fromDDL(_LISTING), files_per_batch=1)
 
 
 def stream_table(
@@ -46,14 +59,28 @@ def stream_table(
 
 def read_routing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``config_name`` and ``body`` of every ``<config_name>.json``, empty ones included."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json")
-    bodies = files.select(_file_name(), F.col("content").cast("string").alias("body"))
-    # A scan passes over empty files, which are configs to be rejected by name.
-    names = [unquote(posixpath.basename(uri)) for uri in files.inputFiles()]
-    listed = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(names).cast("array<string>")).alias("file_name")
-    )
-    return listed.join(bodies, "file_name", "left").select(
+    files = _listing(spark, folder).where(F.col("file_name").endswith(".json"))
+    return files.select(
         F.regexp_replace("file_name", r"\.json\z", "").alias("config_name"),
-        F.coalesce("body", F.lit("")).alias("body"),
+        F.arrow_udf(_contents, "binary")("path").cast("string").alias("body"),
     )
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    if not Folder(spark, folder).exists():
+        raise InputError(f"there is no folder {folder}")
+    uri = Folder(spark, folder).uri
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pa.table({"file_name": pa.array(file_names(uri), "string")}).to_batches(10_000)
+
+    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
+    return names.withColumn("path", F.concat(F.lit(f"{uri}/"), "file_name"))
+
+
+def _contents(paths: pa.Array) -> pa.Array:
+    def read(path: str) -> bytes:
+        with open_file(path) as file:
+            return file.read()
+
+    return pa.array(map(read, paths.to_pylist()), pa.binary())

@@ -1,4 +1,4 @@
-"""Reading and writing single files from inside a task, where Hadoop is out of reach."""
+"""Listing, reading and writing single files from inside a task, where Hadoop is out of reach."""
 
 import posixpath
 import uuid
@@ -8,6 +8,8 @@ from contextlib import contextmanager, suppress
 import pyarrow as pa
 from pyarrow import fs
 
+DRAFT_PREFIX = ".draft-"
+
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Resolve a full Hadoop address, whose path part is not percent-encoded."""
@@ -19,6 +21,14 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return filesystem, posixpath.join(root, path)
 
 
+def file_names(folder_uri: str) -> list[str]:
+    """The names of all files directly in a folder, except unfinished drafts."""
+    filesystem, path = _locate(folder_uri)
+    entries = filesystem.get_file_info(fs.FileSelector(path))
+    names = (entry.base_name for entry in entries if entry.is_file)
+    return sorted(name for name in names if not name.startswith(DRAFT_PREFIX))
+
+
 def open_file(uri: str) -> pa.NativeFile:
     filesystem, path = _locate(uri)
     return filesystem.open_input_file(path)
@@ -31,9 +41,9 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     Each attempt of a task has its own draft, so retried and speculative tasks do no harm.
     """
     filesystem, path = _locate(uri)
-    draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+    draft = posixpath.join(posixpath.dirname(path), DRAFT_PREFIX + uuid.uuid4().hex)
     try:
-        with filesystem.open_output_stream(draft) as stream:
+        with filesystem.open_output_stream(draft, compression=None) as stream:
             yield stream
         filesystem.move(draft, path)
     except BaseException:

@@ -25,6 +25,9 @@ TABLES = {
     "routing_configs": ("routing_configs", schemas.ROUTING_CONFIGS),
 }
 
+# Valid names that Spark's own file sources would hide, or fail on, or take for something else.
+ODD_FILE_NAMES = ["_a.xlsx", ".b.xlsx", "10:30.xlsx", ".c.crc", "d.gz", "100%20 é+[1] *.XLSX"]
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 

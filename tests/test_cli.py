@@ -35,7 +35,7 @@ def test_daily(run, tmp_path):
     code, printed = run("daily", "--run-date", "2024-01-29", "--subject", "price list")
     assert code == 0 and "Depot_2024-01-26.xlsx|0   |0      |1 " in printed
     assert "Unusable files: 0\nRoutes without rows: 0\nQueued messages: 1\n" in printed
-    assert (tmp_path / "out/current/reports/Depot_2024-01-26.xlsx").exists()
+    assert (tmp_path / "out/daily/2024-01-29_active/1/reports/Depot_2024-01-26.xlsx").exists()
 
 
 def test_bad_input_gives_a_message_and_an_exit_code(run):

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,10 +10,11 @@ from shelfwatch.plans.daily import run_daily, run_on_folder, start_run
 from shelfwatch.schemas import FEED_HEADERS, REPORT_HEADERS
 from shelfwatch.settings import Settings
 from tests import plain
-from tests.builders import config, config_store, january, mailbox, workbook
+from tests.builders import ODD_FILE_NAMES, config, config_store, january, mailbox, workbook
 from tests.compare import assert_same_rows
 
 FRIDAY, SUNDAY, MONDAY, TUESDAY = (date(2024, 1, day) for day in (26, 28, 29, 30))
+REPORTS = "daily/2024-01-29_active/1/reports"
 
 ROUTING = config(
     config_store("Depot & Co", "V001", "V000", "V001"),
@@ -46,8 +48,9 @@ def messages_of(run):
     return run.outbox().select("store_name", "attachment_name", "row_count")
 
 
-def report_files(output):
-    return {it.name: it.stat().st_mtime_ns for it in (output / "current/reports").iterdir()}
+def report_files(output, run_date=MONDAY):
+    folder = output / f"daily/{run_date}_active/1/reports"
+    return {it.name: it.stat().st_mtime_ns for it in folder.iterdir()}
 
 
 def test_every_store_gets_its_rows_in_order(tables_with, tmp_path):
@@ -63,9 +66,10 @@ def test_every_store_gets_its_rows_in_order(tables_with, tmp_path):
     assert_same_rows(run.workbook_rows().select(*shown), expected)
     assert_same_rows(messages_of(run), MESSAGES)
     assert report_files(tmp_path).keys() == {name for _, name, _ in MESSAGES if name}
-    paths = [(name and f"file:{tmp_path}/current/reports/{name}",) for _, name, _ in MESSAGES]
+    paths = [(name and f"file:{tmp_path}/{REPORTS}/{name}",) for _, name, _ in MESSAGES]
     assert_same_rows(run.outbox().select("attachment_path"), paths)
-    assert_same_rows(run.ingest.read(SET_ASIDE), [("logo.png", "m1", "not_workbook")])
+    error = "BadZipFile('File is not a zip file')"
+    assert_same_rows(run.ingest.read(SET_ASIDE), [("logo.png", "m1", "not_workbook", error)])
 
 
 def test_a_run_names_its_unusable_files_and_empty_routes(tables_with, tmp_path):
@@ -73,7 +77,7 @@ def test_a_run_names_its_unusable_files_and_empty_routes(tables_with, tmp_path):
     run = start_run(tables, MONDAY, "active", str(tmp_path))
     run.prepare_from_mail()
     unusable = [("logo.png", "m1", "not_workbook"), ("cut.xlsx", "m1", "invalid")]
-    assert_same_rows(run.unusable_files(), unusable)
+    assert_same_rows(run.unusable_files().drop("error"), unusable)
     assert_same_rows(run.empty_routes().select("store_name", "prefix"), [("Quiet", "ZZZZ")])
 
 
@@ -85,7 +89,7 @@ def test_a_failed_run_queues_nothing_and_a_restart_completes_it(tables_with, tmp
     first = report_files(tmp_path)
 
     # A folder in the place of the second workbook makes its task fail.
-    obstacle = tmp_path / "current/reports/Yard_2024-01-26.xlsx"
+    obstacle = tmp_path / REPORTS / "Yard_2024-01-26.xlsx"
     obstacle.mkdir()
     with pytest.raises(Exception, match="Yard_2024-01-26.xlsx"):
         run.deliver()
@@ -99,13 +103,54 @@ def test_a_failed_run_queues_nothing_and_a_restart_completes_it(tables_with, tmp
     assert first.items() < report_files(tmp_path).items()
 
 
-def test_a_new_run_retires_the_previous_reports(tables_with, tmp_path):
+def test_a_new_run_has_none_of_the_previous_reports(tables_with, tmp_path):
     tables = tables_with(FILES)
     run_daily(tables, MONDAY, "active", str(tmp_path))
     run = run_daily(tables, TUESDAY, "active", str(tmp_path))
-    assert not report_files(tmp_path)
+    assert not report_files(tmp_path, TUESDAY)
     assert run.outbox().isEmpty() and run.workbook_rows().isEmpty()
-    assert len(list(tmp_path.glob("archive/*/reports/*.xlsx"))) == 2
+    assert len(report_files(tmp_path)) == 2
+
+
+def test_other_runs_neither_repeat_a_message_nor_change_its_workbook(spark, make_tables, tmp_path):
+    def tables_on(*days):
+        mails = (
+            (f"m{day}", january(day, 8), "Item Updates", {"a": workbook((f"V009 sent {day}",))})
+            for day in days
+        )
+        routing = config(config_store("Yard", "V009"))
+        return make_tables(routing_configs=[("active", routing)], **mailbox(*mails))
+
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop/a").write_bytes(workbook(("V009 trial",)))
+    output = str(tmp_path / "out")
+    run_daily(tables_on(26), MONDAY, "active", output)
+    run_on_folder(tables_on(), str(tmp_path / "drop"), MONDAY, "active", output)
+    for run_date in (MONDAY, TUESDAY, MONDAY):
+        run_daily(tables_on(26, 29), run_date, "active", output)
+
+    def attached_item(path):
+        content = Path(path.removeprefix("file:")).read_bytes()
+        return plain.read_sheet(content, "Add_Update")[1]["E"]
+
+    queued = spark.read.parquet(f"{output}/daily/*/*/outbox").collect()
+    expected = [("Yard_2024-01-26.xlsx", "V009 sent 26"), ("Yard_2024-01-29.xlsx", "V009 sent 29")]
+    found = [(it.attachment_name, attached_item(it.attachment_path)) for it in queued]
+    assert_same_rows(found, expected)
+
+
+def test_a_trial_run_accounts_for_every_file(tables_with, tmp_path):
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    (folder / "zero.xlsx").touch()
+    arguments = tables_with({}), str(folder), SUNDAY, "active", str(tmp_path / "out")
+    assert run_on_folder(*arguments).outbox().count() == len(MESSAGES)
+
+    for name in ODD_FILE_NAMES:
+        (folder / name).write_bytes(workbook(("V009x",)))
+    run = run_on_folder(*arguments)
+    assert run.routed_rows().count() == len(ODD_FILE_NAMES)
+    assert_same_rows(run.unusable_files()["source_file", "reason"], [("zero.xlsx", "not_workbook")])
 
 
 def test_unreadable_mail_still_gives_every_store_a_message(tables_with, tmp_path):
@@ -139,7 +184,8 @@ def test_a_trial_run_reads_the_folder_afresh(tables_with, tmp_path):
     summary = run_on_folder(*arguments, Settings(report_sheet="S", report_header=True)).summary()
     expected = [("Depot & Co", 1, 1, 2, 0), ("Yard", 0, 0, 0, 1), ("Quiet", 0, 0, 0, 0)]
     assert_same_rows(summary.select("store_name", *summary.columns[-4:]), expected)
-    sheet = plain.read_sheet((output / "current/reports/Yard_2024-01-27.xlsx").read_bytes(), "S")
+    book = output / "trial/2024-01-28_active/2/reports/Yard_2024-01-27.xlsx"
+    sheet = plain.read_sheet(book.read_bytes(), "S")
     assert tuple(sheet[1].values()) == REPORT_HEADERS
 
 

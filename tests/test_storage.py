@@ -1,11 +1,15 @@
+import io
 from pathlib import Path
 from types import SimpleNamespace
+from zipfile import BadZipFile, ZipFile
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.storage import datasets, scratch
+from shelfwatch.errors import InputError
+from shelfwatch.storage import archives, datasets, scratch
 from shelfwatch.storage.datasets import Dataset, Table
+from shelfwatch.storage.published import publish, read_published
 from shelfwatch.storage.task_files import create_file
 from tests.compare import assert_same_rows
 
@@ -68,7 +72,8 @@ def test_compaction_keeps_content_and_batch_names(dataset, frame, monkeypatch):
     for number in range(1, 5):
         rows = frame(("a", number))
         dataset.add({TOTALS: rows, PLAIN: rows, LAST: rows}, f"batch_{number}/4")
-    assert len(dataset.live_commits()) == 2
+    assert [len(dataset.live_commits(table)) for table in (TOTALS, PLAIN, LAST)] == [2, 4, 1]
+    assert dataset.spark.read.parquet(f"{dataset.path}/plain").count() == 4
     assert dataset.has_batch("batch_1/4") and not dataset.has_batch("batch_5/4")
     assert_same_rows(dataset.read(TOTALS), [("a", 10)])
     assert_same_rows(dataset.read(LAST), [("a", 4)])
@@ -95,7 +100,63 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(root.removeprefix("file:"))
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_job_frees_its_own_scratch_tables_but_not_its_input_or_result(spark):
+    given, made = scratch.materialize(spark.range(3)), []
+
+    @scratch.keeps_only_result
+    def job(rows):
+        step, count = scratch.counted(rows)
+        made.extend(step.inputFiles())
+        return step.withColumn("count", F.lit(count))
+
+    assert_same_rows(job(given), [(0, 3), (1, 3), (2, 3)])
+    assert made and not any(Path(file.removeprefix("file:")).exists() for file in made)
+    assert given.count() == 3
+
+
+@pytest.mark.parametrize("table", [PLAIN, DIVIDED])
+def test_any_reader_sees_only_the_last_published_run(spark, frame, tmp_path, table):
+    def assert_holds(*rows):
+        assert_same_rows(spark.read.parquet(folder).select("name", "n"), rows)
+        assert_same_rows(read_published(spark, table, folder), rows)
+
+    folder = str(tmp_path / "report")
+    publish(frame(("a", 1), ("b", 1)), table, folder)
+    publish(frame(("b & é", 2)), table, folder)
+    failing = frame(("c", 3)).where(F.assert_true(F.col("n") < 0, "made to fail").isNull())
+    with pytest.raises(Exception, match="made to fail"):
+        publish(failing, table, folder)
+    assert_holds(("b & é", 2))
+    publish(frame(), table, folder)
+    assert_holds()
+
+
+def test_publishing_leaves_a_foreign_folder_alone(frame, tmp_path):
+    (tmp_path / "letter.txt").touch()
+    with pytest.raises(InputError, match="other than a published table"):
+        publish(frame(), PLAIN, str(tmp_path))
+
+
+@pytest.mark.parametrize("wide_from", [0, archives._WIDE_FROM])
+def test_a_reader_inflates_only_its_share_of_an_ordinary_archive(monkeypatch, wide_from):
+    monkeypatch.setattr(archives, "_WIDE_FROM", wide_from)
+    parts, file = [b"<", b"a" * 70_000, b"", b"cc", b"d", b">"], io.BytesIO()
+    segments = [archives.Segment.of(part, last=part == b">") for part in parts]
+    archives.write_archive(file, [("first", segments), ("second", segments)])
+    with ZipFile(file) as archive:
+        assert archive.read("first") == archive.read("second") == b"".join(parts)
+        entry = archive.getinfo("second")
+
+    # The letter in the fifth segment is changed on purpose.
+    content, other = file.getvalue(), archives.Segment.of(b"e").data
+    damaged = io.BytesIO(content.replace(segments[4].data, other))
+    assert list(archives.read_stripe(damaged, entry, 0, 2)) == [b"<", parts[1], b"cc", b">"]
+    with pytest.raises(BadZipFile):
+        list(archives.read_stripe(damaged, entry, 1, 2))

@@ -16,7 +16,7 @@ from shelfwatch.storage.datasets import Dataset
 from shelfwatch.storage.folders import Folder
 from shelfwatch.streaming import history, items, mail, reports
 from tests import awkward
-from tests.builders import feed_row, january, mailbox, store, workbook, write_rows
+from tests.builders import ODD_FILE_NAMES, feed_row, january, mailbox, store, workbook, write_rows
 from tests.compare import assert_same_rows, rows_of
 
 MONDAY = date(2024, 1, 29)
@@ -144,7 +144,7 @@ def test_each_workbook_is_reported_once_however_old(spark, tmp_path, output, lab
     folder.mkdir()
 
     def follow():
-        files = stream_files(spark, str(folder), files_per_batch=1)
+        files = stream_files(spark, str(folder), output, files_per_batch=5)
         return reports.follow_workbooks(files, labeller, MONDAY, output)
 
     assert follow().isEmpty()
@@ -152,12 +152,17 @@ def test_each_workbook_is_reported_once_however_old(spark, tmp_path, output, lab
     follow()
     (folder / "old.xlsx").write_bytes(workbook((), ("V0091",)))
     (folder / "text [1]").write_bytes(b"not a workbook")
+    (folder / "zero.xlsx").touch()
+    for name in ODD_FILE_NAMES:
+        (folder / name).write_bytes(workbook(("V0091",)))
     os.utime(folder / "old.xlsx", (0, 0))
     follow()
 
     expected = [("a & b.xlsx", 2, "Add"), ("a & b.xlsx", 2, "Delete"), ("old.xlsx", 3, None)]
+    expected += [(name, 2, None) for name in ODD_FILE_NAMES]
     assert_same_rows(follow().select("source_file", "source_row", "status"), expected)
-    assert_same_rows(Dataset(spark, output).read(SET_ASIDE), [("text [1]", None, "not_workbook")])
+    set_aside = Dataset(spark, output).read(SET_ASIDE)["source_file", "reason"]
+    assert_same_rows(set_aside, [("text [1]", "not_workbook"), ("zero.xlsx", "not_workbook")])
 
 
 @pytest.mark.parametrize("versions", [2, 16], ids=["compacted", "not compacted"])
@@ -180,3 +185,7 @@ def test_messages_and_payloads_wait_for_each_other(spark, deliver, output, monke
     assert_same_rows(landing.select("filename", "content"), [("a", b"new"), ("b", b"b")])
     waiting = Dataset(spark, output).read(mail.WAITING)
     assert_same_rows(waiting.select("message_id"), [("no payload",)])
+    # Of all the versions on storage, just one holds the bytes of each payload that had to wait.
+    assert "data" not in waiting.columns
+    written = spark.read.parquet(f"{output}/early_payloads")
+    assert_same_rows(written.select("message_id"), [("early payload",)] * 2)
