@@ -7,6 +7,7 @@ phrases, so the language that needs the fewest, allowing for the size of its sam
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +42,12 @@ class PhraseAutomaton:
     bits_per_phrase: float
 
     @classmethod
-    def of(cls, sample: bytes) -> "PhraseAutomaton":
+    def of(cls, sample: bytes) -> Self:
         alphabet = sorted(set(sample))
-        symbols, width = np.zeros(256, np.int32), len(alphabet) + 1
+        symbols, width = np.zeros(256, np.uint8), len(alphabet) + 1
         symbols[alphabet] = np.arange(1, width)
         states = _suffix_automaton(sample)
-        edges = [(state, *edge) for state, edges in enumerate(states) for edge in edges.items()]
+        edges = [(state, *edge) for state, own in enumerate(states) for edge in own.items()]
         sources, labels, targets = np.array(edges, np.int64).reshape(-1, 3).T
         table = np.zeros((len(states), width), np.int32)
         table[sources, symbols[labels]] = 2 * width * targets
@@ -54,19 +55,27 @@ class PhraseAutomaton:
         table = np.where(table > 0, table, table[0])
         return cls(symbols, table.ravel(), float(np.log2(len(sample) + 256)))
 
-    def phrase_starts(self, lanes: np.ndarray) -> np.ndarray:
-        """Mark where phrases start in bytes that run down the columns of ``lanes``, in turn.
-
-        Lanes whose guessed state was wrong are parsed again, so the parse is that of one pass.
-        """
-        symbols = self.symbols[lanes]
+    def phrase_starts(self, data: np.ndarray) -> np.ndarray:
+        """Mark the bytes that start a phrase, exactly as one pass from the first byte would."""
+        symbols = self.symbols[np.pad(data, (0, -len(data) % _LANE_BYTES))]
+        lanes = np.ascontiguousarray(symbols.reshape(-1, _LANE_BYTES).T)
         guessed = np.zeros(lanes.shape[1], np.int32)
-        guessed[1:] = self._walk(symbols[-_RUN_UP_BYTES:, :-1], guessed[1:])[-1] >> 1
-        entries = self._walk(symbols, guessed)
-        while len(wrong := np.flatnonzero(entries[-1, :-1] >> 1 != guessed[1:]) + 1):
-            guessed[wrong] = entries[-1, wrong - 1] >> 1
-            entries[:, wrong] = self._walk(symbols[:, wrong], guessed[wrong])
-        return (entries & 1).astype(bool).T.ravel()
+        guessed[1:] = self._walk(lanes[-_RUN_UP_BYTES:, :-1], guessed[1:])[-1] >> 1
+        walked = self._walk(lanes, guessed)
+        wrong = np.flatnonzero(walked[-1, :-1] >> 1 != guessed[1:]) + 1
+        entries = walked.T.ravel()
+        self._correct(entries, symbols, wrong * _LANE_BYTES)
+        return entries[: len(data)] & 1
+
+    def _correct(self, entries: np.ndarray, symbols: np.ndarray, starts: np.ndarray) -> None:
+        """Parse on from each wrongly guessed start, until the parse meets the one that is there."""
+        entries, symbols, table = map(memoryview, (entries, symbols, self.table))
+        for start in starts:
+            for at in range(start, len(entries)):
+                entry = table[(entries[at - 1] >> 1) + symbols[at]]
+                if entry == entries[at]:
+                    break
+                entries[at] = entry
 
     def _walk(self, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
         entries = np.empty(symbols.shape, np.int32)
@@ -137,12 +146,10 @@ def identify_languages(docs: DataFrame, automata: dict[str, PhraseAutomaton]) ->
 
 def _best_languages(automata: dict[str, dict], texts: pa.Array) -> pa.Array:
     data, bounds = _letters(texts)
-    padded = np.pad(data, (0, -len(data) % _LANE_BYTES))
-    lanes = np.ascontiguousarray(padded.reshape(-1, _LANE_BYTES).T)
     bits = np.empty((len(automata), len(texts)))
     for row, parts in enumerate(automata.values()):
         automaton = PhraseAutomaton(**parts)
-        phrases = T.sum_between(automaton.phrase_starts(lanes)[: len(data)], bounds) - 1
+        phrases = T.sum_between(automaton.phrase_starts(data), bounds) - 1
         bits[row] = phrases * automaton.bits_per_phrase
     fewest = bits.min(axis=0)
     return T.struct_array(

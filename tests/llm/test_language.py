@@ -25,8 +25,8 @@ def test_lanes_give_the_parse_of_one_greedy_pass(seed):
     rng = random.Random(seed)
     sample = bytes(rng.choices(b"abc", k=200 * seed)) + b"z" * 7 * seed
     # A copy of the sample and a periodic run keep lanes from guessing their state.
-    text = (bytes(rng.choices(b"abcd", k=700)) + sample + b"z" * 2000)[:2560]
-    starts = PhraseAutomaton.of(sample).phrase_starts(np.array(list(text)).reshape(-1, 256).T)
+    text = bytes(rng.choices(b"abcd", k=700)) + sample + b"z" * 20_000 + sample
+    starts = PhraseAutomaton.of(sample).phrase_starts(np.frombuffer(text, np.uint8))
     assert np.flatnonzero(starts).tolist() == plain_phrase_starts(text, sample)
 
 
