@@ -76,13 +76,13 @@ def select_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = No
     are never chosen. Rows with the same id and text are chosen together. The result depends on
     the seed, but not on the order or partitioning of the input.
     """
-    sized = materialize(_sized(docs, mixture, tokens))
+    sized = _sized(docs, mixture, tokens)
     return _readings(sized, sized, mixture).select("doc_id", "leaf.*", "n_tokens", "epoch")
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
     """The rows that ``select_mixture`` chooses, once per epoch, with all their columns."""
-    sized = materialize(_sized(docs, mixture, tokens))
+    sized = _sized(docs, mixture, tokens)
     has_tokens = F.col("text").rlike(WORD) if tokens is None else tokens.cast("long") > 0
     rows = docs.where(has_tokens).select(*_placed(mixture), whole_row())
     return _readings(rows, sized, mixture).select("row.*")
@@ -97,17 +97,16 @@ def _placed(mixture: Mixture) -> list[Column]:
 
 
 def _sized(docs: DataFrame, mixture: Mixture, tokens: Column | None) -> DataFrame:
+    """A narrow stored table of the rows that have tokens."""
     tokens = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
-    size = F.greatest(tokens.cast("long"), F.lit(0))
-    return docs.select("doc_id", *_placed(mixture), size.alias("n_tokens"))
+    sizes = docs.select("doc_id", *_placed(mixture), tokens.cast("long").alias("n_tokens"))
+    return materialize(sizes).where("n_tokens > 0")
 
 
 def _readings(rows: DataFrame, sized: DataFrame, mixture: Mixture) -> DataFrame:
     """Repeat each of ``rows`` for every ``epoch`` in which its leaf reads it."""
-    if "n_tokens" in rows.columns:
-        rows = rows.where("n_tokens > 0")
     quotas, small = _quotas(sized, mixture)
-    cuts = _cut_offs(sized.where("n_tokens > 0"), quotas, small, mixture)
+    cuts = _cut_offs(sized, quotas, small, mixture)
     rank, cut = _rank(mixture), F.col("cut")
     in_last_epoch = (rank < cut) | ((rank == cut) & F.col("cut_is_taken"))
     readings = (F.col("epochs") + in_last_epoch.cast("int")).alias("readings")
@@ -130,7 +129,7 @@ def _quotas(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, bool]:
     )
     small = fits_broadcast(sized.sparkSession, total.leaves, total.text_bytes)
     weights = [getattr(mixture, level).of(name) for level, name in zip(LEVELS, names)]
-    leaves = leaves.where((F.col("available") > 0) & (F.least(*weights) > 0))
+    leaves = leaves.where(F.least(*weights) > 0)
 
     def path(depth: int) -> Column:
         return F.slice(F.array(*names), 1, depth)

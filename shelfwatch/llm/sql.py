@@ -17,7 +17,9 @@ QUALITY_MEASURES_SQL = rf"""
     ),
     windows AS (
         SELECT row_no, place, string_agg(word, ' ') OVER ahead AS content FROM places
-        WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING
+        )
         QUALIFY count(*) OVER ahead = 8
     ),
     repeats AS (

@@ -57,7 +57,8 @@ def test_only_hosts_with_enough_evidence_are_blocked(spark, any_scale):
 
     hosts = {it.source: it for it in host_verdicts(docs).collect()}
     assert {name for name, it in hosts.items() if it.host_blocked} == {"farm"}
-    assert 0.1 < hosts["unlucky"].host_failure_rate < 0.55 < hosts["farm"].host_failure_rate < 55 / 60
+    assert 0.1 < hosts["unlucky"].host_failure_rate < 0.55
+    assert 0.55 < hosts["farm"].host_failure_rate < 55 / 60
     kept = Counter(it.source for it in drop_low_quality(docs).collect())
     assert [kept[it] for it in ("farm", "unlucky", None, "mirror", "fine0")] == [0, 1, 1, 10, 18]
 

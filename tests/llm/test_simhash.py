@@ -51,7 +51,8 @@ def clustered(seed, count, loose_bits):
     rng = random.Random(seed)
     centres = [rng.getrandbits(64) for _ in range(3)]
     bits = [1 << 63, *(1 << bit for bit in rng.sample(range(63), loose_bits))]
-    return list({rng.choice(centres) ^ sum(rng.sample(bits, rng.randrange(7))) for _ in range(count)})
+    drawn = (rng.choice(centres) ^ sum(rng.sample(bits, rng.randrange(7))) for _ in range(count))
+    return list(set(drawn))
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7])
