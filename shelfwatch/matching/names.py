@@ -20,7 +20,7 @@ from shelfwatch.operators.joins import lookup_join, tiled_join
 from shelfwatch.operators.ordered import OrderedGroups
 from shelfwatch.operators.skew import KeyProfile
 from shelfwatch.session import shuffle_partitions
-from shelfwatch.storage.scratch import materialize
+from shelfwatch.storage.scratch import counted, materialize
 
 _BUNDLE_ITEMS = 256
 _MAX_DROPPED_WORDS = 2
@@ -81,7 +81,7 @@ def _candidates(bundles: DataFrame, threshold: float) -> DataFrame:
     )
     seeking = signatures.where("seeks").select("signature", F.col("bundle").alias("seeker"))
     sought = signatures.where("is_sought").select("signature", "bundle")
-    pairs = materialize(
+    pairs, pair_count = counted(
         tiled_join(seeking, sought, ["signature"])
         .where(F.col("seeker") != F.col("bundle"))
         .select(
@@ -90,7 +90,7 @@ def _candidates(bundles: DataFrame, threshold: float) -> DataFrame:
         )
         .distinct()
     )
-    joined, pair_count = pairs, pairs.count()
+    joined = pairs
     for side in "ab":
         key = f"bundle_{side}"
         contents = bundles.select("bundle", F.struct("words", "items")).toDF(key, side)

@@ -10,7 +10,7 @@ from shelfwatch.operators.joins import lookup_join
 from shelfwatch.operators.ordered import OrderedGroups, distinct_rows
 from shelfwatch.operators.skew import KeyProfile
 from shelfwatch.schemas import ARRIVAL_ORDER
-from shelfwatch.storage.scratch import materialize
+from shelfwatch.storage.scratch import counted, materialize
 
 
 def product_identity_clusters(feed: DataFrame) -> DataFrame:
@@ -22,14 +22,15 @@ def product_identity_clusters(feed: DataFrame) -> DataFrame:
     vendors = F.lit("vendor"), folded("vendor_name"), folded("vendor_part_number")
     code = ("kind", "owner", "code")
     rows = keyed_rows(feed)
-    codes = materialize(
+    codes, code_count = counted(
         rows.select("item_key", F.stack(F.lit(2), *makers, *vendors).alias(*code))
         .where(all_filled("owner", "code"))
         .distinct()
     )
     # Linking every item to the least item of each of its codes connects as much as all pairs would.
     least = codes.groupBy(*code).agg(F.min("item_key").alias("target"))
-    edges = lookup_join(codes, least, code).select(F.col("item_key").alias("node"), "target")
+    linked = lookup_join(codes, least, code, profile=KeyProfile.of(codes, code, code_count))
+    edges = linked.select(F.col("item_key").alias("node"), "target")
     roots = connected_components(edges).toDF("item_key", "cluster_key")
 
     sizes = roots.groupBy("cluster_key").agg((F.count("*") + 1).alias("cluster_size"))
@@ -39,8 +40,9 @@ def product_identity_clusters(feed: DataFrame) -> DataFrame:
         .join(roots, "item_key", "left")
         .withColumn("cluster_key", F.coalesce("cluster_key", "item_key"))
     )
+    large_clusters = KeyProfile.of(roots, ["cluster_key"], code_count)
     return (
-        lookup_join(members, sizes, ["cluster_key"], "left", KeyProfile.of(roots, ["cluster_key"]))
+        lookup_join(members, sizes, ["cluster_key"], "left", large_clusters)
         .fillna(1, ["cluster_size"])
         .select("item_key", "cluster_key", "cluster_size")
     )

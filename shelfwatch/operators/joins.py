@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.skew import KeyProfile
-from shelfwatch.storage.scratch import materialize
+from shelfwatch.storage.scratch import measured
 
 # Session setting: the most rows that a narrow table may have to be broadcast by hint.
 MAX_BROADCAST_ROWS = "spark.shelfwatch.maxBroadcastRows"
@@ -86,8 +86,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     every tile. The matches of that key are then made by many tasks rather than by one.
     """
     tiles = F.ceil(F.count("*") / _TILE_ROWS).alias("_tiles")
-    crowded = materialize(right.groupBy(*keys).agg(tiles).where(F.col("_tiles") > 1))
-    size = crowded.agg(*size_measures(crowded)).first()
+    crowded = right.groupBy(*keys).agg(tiles).where(F.col("_tiles") > 1)
+    crowded, size = measured(crowded, *size_measures(crowded))
     if size.row_count == 0:
         return lookup_join(left, right, keys)
     small = fits_broadcast(left.sparkSession, *size)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwatch.errors import RoutingConfigError
 from shelfwatch.routing.routes import flatten_routes
 from shelfwatch.storage.datasets import Dataset, Table
-from shelfwatch.storage.scratch import materialize
+from shelfwatch.storage.scratch import materialize, measured
 
 log = logging.getLogger(__name__)
 
@@ -94,9 +94,12 @@ def load_routes(configs: DataFrame, output_dir: str) -> DataFrame:
 
 def require_stores(configs: DataFrame, config_name: str) -> DataFrame:
     """The stores of one config. Raises ``RoutingConfigError`` if it is missing or invalid."""
-    parsed = materialize(parse_configs(configs.where(F.col("config_name") == config_name)))
-    found = parsed.select("problem").first()
-    if found is None:
+    parsed, found = measured(
+        parse_configs(configs.where(F.col("config_name") == config_name)),
+        F.count("*").alias("configs"),
+        F.max("problem").alias("problem"),
+    )
+    if not found.configs:
         raise RoutingConfigError(f"there is no routing config named {config_name!r}")
     if found.problem:
         raise RoutingConfigError(f"routing config {config_name!r} is invalid: {found.problem}")
