@@ -8,7 +8,7 @@ from that then scores the items as they stand at the cutoff. Later rows never re
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,17 +62,20 @@ def delete_risk(history: DataFrame, cutoff: date, horizon_days: int = 90) -> Dat
         )
     )
     examples, candidates = (
-        items.select("item_key", f"{moment}.*")
-        .where("active")
-        .withColumn("features", array_to_vector(F.col("features")))
-        for moment in ("earlier", "current")
+        items.select("item_key", f"{moment}.*").where("active") for moment in ("earlier", "current")
     )
     total, deleted = examples.agg(F.count("*"), F.count_if("deleted_later")).first()
 
     # Without examples of both outcomes, all that can be learned is how common deletes are.
     risk = F.lit((deleted + 1) / (total + 2))
     if 0 < deleted < total:
-        labelled = examples.withColumn("label", F.col("deleted_later").cast("double"))
+        labelled = examples.select(
+            array_to_vector(F.col("features")).alias("features"),
+            F.col("deleted_later").cast("double").alias("label"),
+        )
         model = LogisticRegression(regParam=0.001, maxIter=15).fit(labelled)
-        candidates, risk = model.transform(candidates), vector_to_array(F.col("probability"))[1]
+        # The model object holds the session, which cannot travel to tasks once it has observed a
+        # write. Its few coefficients can.
+        effects = (float(it) * F.col("features")[at] for at, it in enumerate(model.coefficients))
+        risk = 1 / (1 + F.exp(-sum(effects, F.lit(model.intercept))))
     return candidates.select("item_key", "deleted_later", risk.alias("risk"))

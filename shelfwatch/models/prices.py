@@ -20,7 +20,7 @@ from shelfwatch.storage.scratch import measured
 _ATTRIBUTES = ("mfr_name", "vendor_name", "uom", "sin")
 
 # Sightings without any effect that every term is assumed to have, so that rare ones count for less.
-_DOUBT = 3.0
+_DOUBT = 1.0
 
 
 def _terms() -> Column:

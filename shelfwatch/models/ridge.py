@@ -1,7 +1,7 @@
 """Ridge regression on sets of terms, with the weights in a table of one row per term.
 
 The normal equations are solved by conjugate gradients, scaled by each term's frequency. A step is
-two joins with the examples' terms, and only a few sums leave the cluster. So the method is the same
+one join and two aggregations, and only a few sums leave the cluster. So the method is the same
 for any number of examples and terms.
 """
 
@@ -12,9 +12,12 @@ from shelfwatch.operators.joins import lookup_join
 from shelfwatch.operators.skew import KeyProfile
 from shelfwatch.storage.scratch import keeps_only_result, materialize, measured
 
+# Per term: ``pull`` is the system's matrix times ``direction``, and ``scale`` is its diagonal.
+_STATE = ("weight", "residual", "direction", "pull", "scale")
+
 
 @keeps_only_result
-def fit_term_weights(examples: DataFrame, penalty: float, tolerance: float = 0.005) -> DataFrame:
+def fit_term_weights(examples: DataFrame, penalty: float, tolerance: float = 0.01) -> DataFrame:
     """The ``weight`` of each ``term``, so that an example's ``terms`` add up to its ``target``.
 
     Examples have a unique ``key`` and distinct terms. The loss is the squared error plus
@@ -27,7 +30,7 @@ def fit_term_weights(examples: DataFrame, penalty: float, tolerance: float = 0.0
         F.sum(F.when(F.col("place") == 0, F.col("target") ** 2)).alias("loss"),
     )
     common = KeyProfile.of(uses, ["term"], start.uses)
-    residual, direction, pull, scale = map(F.col, ("residual", "direction", "pull", "scale"))
+    weight, residual, direction, pull, scale = map(F.col, _STATE)
     state = materialize(
         uses.groupBy("term").agg(
             (F.count("*") + penalty).alias("scale"), F.sum("target").alias("residual")
@@ -41,11 +44,12 @@ def fit_term_weights(examples: DataFrame, penalty: float, tolerance: float = 0.0
             .groupBy("key")
             .agg(F.sum("direction").alias("move"), F.collect_list("term").alias("terms"))
         )
-        pulls = moves.select(F.explode("terms").alias("term"), "move").groupBy("term")
+        pulls = moves.select(F.explode("terms").alias("term"), F.col("move").alias("pull"))
         state, sums = measured(
-            state.join(pulls.agg(F.sum("move").alias("pull")), "term").withColumn(
-                "pull", pull + penalty * direction
-            ),
+            state.withColumn("pull", penalty * direction)
+            .unionByName(pulls, allowMissingColumns=True)
+            .groupBy("term")
+            .agg(*(F.sum(name).alias(name) for name in _STATE)),
             F.sum(residual * residual / scale).alias("residual"),
             F.sum(direction * pull).alias("curvature"),
             F.sum(pull * pull / scale).alias("pull"),
@@ -59,7 +63,7 @@ def fit_term_weights(examples: DataFrame, penalty: float, tolerance: float = 0.0
             "term",
             "scale",
             (residual - step * pull).alias("residual"),
-            (F.col("weight") + step * direction).alias("weight"),
+            (weight + step * direction).alias("weight"),
             ((residual - step * pull) / scale + turn * direction).alias("direction"),
         )
         gain = step * sums.residual
