@@ -2,7 +2,6 @@
 
 import functools
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -22,11 +21,10 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    # Only a session that runs in a single process shares its temporary folder with its tasks.
+    # Only a session that runs in a single process is sure to share its warehouse with its tasks.
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwatch-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def scratch_dir(spark: SparkSession) -> str:
@@ -56,7 +54,11 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
 
 
 def measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, Row]:
-    """Materialize ``rows``, and take the named aggregates ``measures`` from the same pass."""
+    """Materialize ``rows``, and take the named aggregates ``measures`` from the same pass.
+
+    In Spark 4.1 a session cannot be serialized after its first observation. So apply a freshly
+    fitted Spark ML model, whose summary holds the session, by its coefficients or after reloading.
+    """
     observation = Observation()
     return materialize(rows.observe(observation, *measures)), Row(**observation.get)
 
