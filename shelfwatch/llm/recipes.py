@@ -8,13 +8,13 @@ from shelfwatch.llm.mixing import Mixture, Weights
 # Within a language all sources weigh the same, so that no single crawl dominates.
 TRAINING_MIXTURE = Mixture(
     domain_of_source={
-        "src1": "reference",
-        "src2": "reference",
+        "src1": "books",
+        "src2": "books",
         "src3": "news",
         "src4": "news",
         "src5": "news",
     },
-    domain=Weights({"web": 0.6, "reference": 0.2, "news": 0.2}),
+    domain=Weights({"web": 0.6, "books": 0.2, "news": 0.2}),
     lang=Weights({"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, other=0.05),
     budget_share=1.0,
     max_epochs=3,
