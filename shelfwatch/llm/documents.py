@@ -28,11 +28,9 @@ def document_key() -> Column:
     Rows with the same id and text are the same document. Null ids sort last. The key depends on
     nothing but the row, so a task that is run again gives the same keys.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("no_id"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    ).alias("key")
+    # With the type that it has when read back from a table, a join can reuse its partitioning.
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<no_id boolean, doc_id long, text_hash long>").alias("key")
 
 
 def is_held_out(folds: int) -> Column:

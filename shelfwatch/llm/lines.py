@@ -79,7 +79,9 @@ def _with_spans(docs: DataFrame, carried: list[str | Column], window_lines: int)
         .groupBy("key")
         .agg(_let(covered, _merged).alias("removed"))
     )
-    joined = lookup_join(docs.select(document_key(), *carried), spans, ["key"], "left")
+    # Lists of spans compress so well that their stored size is no bound for a broadcast.
+    rows = docs.select(document_key(), *carried)
+    joined = lookup_join(rows, spans.hint("merge"), ["key"], "left")
     return joined.withColumn("removed", F.coalesce("removed", F.array()))
 
 
