@@ -78,8 +78,10 @@ def link_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) ->
 
 
 def _group(docs: DataFrame, simhash: SimHash) -> tuple[DataFrame, DataFrame, KeyProfile]:
-    """The rows' fingerprints; per fingerprint its least ``key`` and its component's ``leader``;
-    and which fingerprints are hot."""
+    """Each row's fingerprint, the distinct fingerprints, and which of them are hot.
+
+    A distinct fingerprint has the least ``key`` of its rows, and its component's as ``leader``.
+    """
     fingerprint = T.per_text(lambda: partial(_fingerprints, simhash.shingle_words), "long")
     prints, row_count = counted(docs.select(document_key(), fingerprint.alias("fingerprint")))
     distinct, most = measured(
@@ -111,6 +113,10 @@ def _buckets(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     while True:
         longer = {mask: _longer_masks(mask, simhash.max_distance + 1) for mask in masks}
         dealt = crowded.select("fingerprint", F.explode(_mask_table(longer)).alias("mask"))
+        masks = set().union(*longer.values())
+        if len(masks) < sum(map(len, longer.values())):
+            # With few free bits left, a fingerprint can reach the same mask in several ways.
+            dealt = dealt.distinct()
         dealt = dealt.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes, largest = measured(
             dealt.groupBy(*bucket).agg(F.count("*").alias("size")).where("size > 1"),
@@ -122,8 +128,8 @@ def _buckets(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
         if largest.size <= simhash.bucket_size:
             members = F.collect_set("fingerprint").alias("members")
             return reduce(DataFrame.union, levels).groupBy(*bucket).agg(members).select("members")
-        crowded = sized.where(F.col("size") > simhash.bucket_size).select("fingerprint", "mask")
-        crowded, masks = materialize(crowded), set().union(*longer.values())
+        too_large = sized.where(F.col("size") > simhash.bucket_size)
+        crowded = materialize(too_large.select("fingerprint", "mask"))
 
 
 def _longer_masks(mask: int, parts: int) -> list[int]:
