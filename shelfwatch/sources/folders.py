@@ -37,7 +37,7 @@ def stream_files(
     Each call notes the new names in a table of arrivals in the job's ``output_dir``, and returns
     the stream of that table.
     """
-    arrivals = Folder(spark, f"{output_dir}/_arrivals").create().uri
+    arrivals = Folder(spark, f"{output_dir}/arrivals").create().uri
     known = spark.read.schema(_LISTING).parquet(arrivals)
     with scratch_scope():
         new, new_count = counted(_listing(spark, folder).join(known, "file_name", "left_anti"))

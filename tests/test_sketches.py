@@ -4,9 +4,11 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from shelfwatch.errors import InputError
 from shelfwatch.history.sql import ACTIONS
-from shelfwatch.sketches import queries
+from shelfwatch.sketches import profiles, queries
 from shelfwatch.sketches.profiles import QUANTILES
+from shelfwatch.sources.tables import Tables
 from tests.compare import run_sql
 
 
@@ -85,3 +87,9 @@ def test_catalog_screen(spark, data_dir, tmp_path):
     ((catalog_rows,),) = run_sql(data_dir, "SELECT count(*) FROM item_catalog")
     stored_bytes = sum(path.stat().st_size for path in tmp_path.rglob("*") if path.is_file())
     assert stored_bytes <= 2.5 * catalog_rows + 16_000
+
+
+def test_a_share_too_small_for_the_sketch_is_refused(spark, empty_dir):
+    tables = Tables(spark, empty_dir)
+    with pytest.raises(InputError, match="shares below"):
+        profiles.hot_values(tables.history, tables.feed, min_share=0.0005)
