@@ -12,7 +12,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import texts as T
@@ -94,25 +94,26 @@ def learn_languages(docs: DataFrame, sample_bytes: int = 1 << 18) -> dict[str, P
     labelled = docs.select(F.col("lang").cast("string"), T.clean_text().alias("text"))
     labelled = labelled.dropna().where(F.col("text").rlike(_LETTER))
     labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    draws = materialize(labelled.select("lang", "draw").distinct())
+    draws = materialize(labelled.select("lang", "draw"))
     language_count = draws.select("lang").distinct().count()
     share = sample_bytes // max(language_count, 1)
     if share < _PASSAGE_CHARS:
         raise ValueError(f"{sample_bytes} bytes are too few for {language_count} languages")
 
-    def first_drawn(rows: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        wanted = F.col("place") <= 2 * share // _PASSAGE_CHARS
-        return rows.withColumn("place", place).where(wanted).drop("place")
-
+    # The least hash in each of a fixed number of slots is a sample that needs no sort.
+    slots = 4 * share // _PASSAGE_CHARS
+    slot, least = F.pmod("draw", F.lit(slots)), F.min("draw").alias("draw")
+    chosen = draws.groupBy("lang", slot).agg(least)
     passage = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0))
-    passages = (
-        labelled.join(F.broadcast(first_drawn(draws)), ["lang", "draw"], "left_semi")
+    drawn = (
+        labelled.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
         .select("lang", passage.alias("text"))
-        .distinct()
-        .withColumn("draw", F.xxhash64("text"))
+        .withColumn("draw", F.xxhash64("lang", "text"))
+        .groupBy("lang", slot)
+        .agg(least, F.min_by("text", "draw").alias("text"))
+        .toArrow()
+        .sort_by("draw")
     )
-    drawn = first_drawn(passages).toArrow().sort_by("draw")
     automata = {}
     for lang in sorted(drawn["lang"].unique().to_pylist()):
         texts = drawn.filter(pc.field("lang") == lang)["text"].combine_chunks()
