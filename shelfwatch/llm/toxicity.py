@@ -35,11 +35,12 @@ _MIN_EVIDENCE = 0.5
 
 @dataclass(frozen=True)
 class Training:
-    """``sample_per_class`` bounds the distinct labelled texts of each class that are learned from,
-    and ``max_vectors`` the subwords with a vector of their own."""
+    """``sample_per_class`` bounds the distinct labelled texts of each class that are learned from.
+
+    Every telling subword of those texts gets a vector, however many there are.
+    """
 
     sample_per_class: int = 8000
-    max_vectors: int = 1 << 15
     dimensions: int = 16
     steps: int = 200
     learning_rate: float = 0.2
@@ -66,7 +67,7 @@ def train_toxicity(
     """
     with scratch_scope():
         sample = materialize(_sample(docs, labels, training))
-        buckets, evidence = _telling_subwords(sample, training.max_vectors)
+        buckets, evidence = _telling_subwords(sample)
         bags = sample.mapInArrow(
             partial(_bags, buckets), "draw long, toxic int, rows array<int>, shares array<float>"
         )
@@ -105,7 +106,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     return texts.join(F.broadcast(DataFrame.union(*classes)), "draw").distinct()
 
 
-def _telling_subwords(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_subwords(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hash buckets, with a lower bound on the log of how much commoner they are in toxic texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +137,9 @@ def _telling_subwords(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndar
     log_ratio = F.log(toxic / clean * (total.clean / total.toxic))
     evidence = (log_ratio - 2 * F.sqrt(1 / toxic + 1 / clean)).alias("evidence")
     telling = counts.select("bucket", evidence).where(F.col("evidence") > _MIN_EVIDENCE)
-    best = telling.orderBy(F.desc("evidence"), "bucket").limit(most).toArrow()
-    return best["bucket"].to_numpy(), best["evidence"].to_numpy()
+    # There is at most one row per hash bucket.
+    found = telling.toArrow().sort_by("bucket")
+    return found["bucket"].to_numpy(), found["evidence"].to_numpy()
 
 
 def _bags(buckets: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

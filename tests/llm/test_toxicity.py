@@ -6,6 +6,7 @@ from tests.llm.corpus import ODD_ROWS, documents, is_held_out, prose, read, with
 
 # Insults made up for the test.
 INSULTS = ["snorgwurst", "vuzztwyrx", "quyztrox"]
+TO_GREEK = str.maketrans("abcdefghijklmnop", "αβγδεζηθικλμνξοπ")
 
 
 def labels(spark, rows):
@@ -35,6 +36,17 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert clean < 0.3 and toxic > 0.7 and empty < 0.3
 
 
+def test_a_rare_insult_is_learned_beside_thousands_of_commoner_ones(spark):
+    common = prose("insults", 12_000)
+    toxic = [common + " quyztrox" * 400 * (at < 25) + f" {at}" for at in range(60)]
+    clean = [prose(at, 12_000).translate(TO_GREEK) for at in range(60)]
+    marks = labels(spark, [(at, int(at < 60)) for at in range(120)])
+    model = train_toxicity(documents(spark, toxic + clean), marks, Training(steps=20))
+    assert len(model.buckets) > 50_000
+    rare, harmless = scores(spark, model, ["quyztrox", clean[0]])
+    assert rare > 0.7 and harmless < 0.3
+
+
 def test_held_out_accuracy(spark, large_sample_dir):
     found = queries.toxicity(spark, large_sample_dir).toPandas()
     assert (found.held_out == [is_held_out(doc_id, 3) for doc_id in found.doc_id]).all()
