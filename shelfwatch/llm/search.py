@@ -1,12 +1,15 @@
 """Exact top-k search by inner product over sparse integer vectors, term at a time.
 
 Queries and candidates are dealt into blocks of bounded size, and every query block meets every
-candidate block in one tile. A tile inverts its candidates into posting lists, adds each query
-term's weighted postings into dense score arrays, and selects the best by partitioning. The tiles'
-lists are then merged. Neither side is broadcast, so both may be of any size.
+candidate block in one tile. A tile inverts its candidates into posting lists, a shard at a time,
+adds each query term's weighted postings into dense score arrays, and selects the best by
+partitioning. The lists are merged within the tile and then across tiles. Neither side is broadcast,
+so both may be of any size. A vector is shuffled once per block of the other side, so blocks are
+large, while shards are small enough for the processor's cache.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.storage.scratch import counted
+from shelfwatch.session import shuffle_partitions
+from shelfwatch.storage.scratch import measured
+
+# A longer vector counts as several rows towards the size of a block.
+_TERMS_PER_ROW = 64
+_SHARD_ROWS = 4096
+# Tiles reach their partitions by hash, which is even only if there are several for each.
+_TILES_PER_PARTITION = 4
 
 # So many scores are accumulated at once, few enough to stay in the processor's cache.
 _SCORES_AT_ONCE = 1 << 16
@@ -43,7 +53,7 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = 4096
+    queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = 1 << 15
 ) -> DataFrame:
     """For each query row, its ``k`` best candidates: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -51,11 +61,13 @@ def top_k_search(
     query's own id are passed over. Ties go to the smaller id, and a candidate that shares no term
     scores 0. Repeated candidate rows each take a rank, and repeated query rows are each answered.
     Without queries or candidates the result is empty. Scores that could overflow are an error.
+    ``block_rows`` bounds what a task holds of either side, and changes no result.
     """
     if k < 1 or block_rows < 1:
         raise ValueError("k and block_rows must be positive")
     queries, query_blocks = _in_blocks(queries, "query_block", block_rows)
-    candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_rows)
+    wanted = _TILES_PER_PARTITION * shuffle_partitions(queries.sparkSession) / query_blocks
+    candidates, candidate_blocks = _in_blocks(candidates, "candidate_block", block_rows, wanted)
 
     def by_tile(rows: DataFrame, other_block: str, blocks: int):
         visits = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
@@ -74,11 +86,20 @@ def top_k_search(
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _in_blocks(vectors: DataFrame, name: str, block_rows: int) -> tuple[DataFrame, int]:
-    """Deal rows evenly whatever their ids, by a row number that is stored and so never changes."""
+def _in_blocks(
+    vectors: DataFrame, name: str, block_rows: int, wanted_blocks: float = 1
+) -> tuple[DataFrame, int]:
+    """Deal rows evenly whatever their ids, by a row number that is stored and so never changes.
+
+    To reach ``wanted_blocks``, blocks are made smaller than they may be, down to one shard.
+    """
     row = F.monotonically_increasing_id().alias("row")
-    stored, count = counted(vectors.select(F.col("vec_id").cast("long"), "terms", "weights", row))
-    blocks = max(1, math.ceil(count / block_rows))
+    rows_worth = F.greatest(F.size("terms") / _TERMS_PER_ROW, F.lit(1.0))
+    stored, size = measured(
+        vectors.select(F.col("vec_id").cast("long"), "terms", "weights", row),
+        F.coalesce(F.sum(rows_worth), F.lit(1.0)).alias("rows"),
+    )
+    blocks = math.ceil(max(size.rows / block_rows, min(wanted_blocks, size.rows / _SHARD_ROWS)))
     return stored.withColumn(name, F.pmod(F.hash("row"), F.lit(blocks))), blocks
 
 
@@ -99,21 +120,34 @@ def _invert(vectors: pa.Table) -> dict[int, _Postings]:
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((4, 0), np.int64)]
-    if len(candidates):
-        if _greatest_norm(queries) * _greatest_norm(candidates) >= 2.0**62:
-            raise OverflowError("inner products of these vectors may not fit into 64 bits")
-        candidates = candidates.sort_by("vec_id")
-        ids, index = candidates["vec_id"].to_numpy(), _invert(candidates)
-        step = max(1, _SCORES_AT_ONCE // len(ids))
-        for start in range(0, len(queries), step):
-            some = queries.slice(start, step)
-            rows, query_ids = some["row"].to_numpy(), some["vec_id"].to_numpy()
-            scores = _accumulate(some, index, len(ids))
-            scores[query_ids[:, None] == ids] = _NO_SCORE
-            query, place = _select(scores, k)
-            found.append([rows[query], query_ids[query], ids[place], scores[query, place]])
-    return pa.table(list(np.hstack(found)), names=["row", "query_id", "vec_id", "score"])
+    if _greatest_norm(queries) * _greatest_norm(candidates) >= 2.0**62:
+        raise OverflowError("inner products of these vectors may not fit into 64 bits")
+    best = np.empty((4, 0), np.int64)
+    for start in range(0, len(candidates), _SHARD_ROWS):
+        found = _search_shard(queries, candidates.slice(start, _SHARD_ROWS), k)
+        best = _merge(np.hstack([best, *found]), k)
+    return pa.table(list(best), names=["row", "query_id", "vec_id", "score"])
+
+
+def _search_shard(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[np.ndarray]:
+    """Each query's best matches, as columns of its row and id, the candidate's id and the score."""
+    candidates = candidates.sort_by("vec_id")
+    ids, index = candidates["vec_id"].to_numpy(), _invert(candidates)
+    step = _SCORES_AT_ONCE // len(ids)
+    for start in range(0, len(queries), step):
+        some = queries.slice(start, step)
+        rows, query_ids = some["row"].to_numpy(), some["vec_id"].to_numpy()
+        scores = _accumulate(some, index, len(ids))
+        scores[query_ids[:, None] == ids] = _NO_SCORE
+        query, place = _select(scores, k)
+        yield np.stack([rows[query], query_ids[query], ids[place], scores[query, place]])
+
+
+def _merge(matches: np.ndarray, k: int) -> np.ndarray:
+    rows, _, ids, scores = matches
+    order = np.lexsort((ids, -scores, rows))
+    rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+    return matches[:, order[rank < k]]
 
 
 def _accumulate(queries: pa.Table, index: dict[int, _Postings], size: int) -> np.ndarray:

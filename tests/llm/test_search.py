@@ -1,10 +1,13 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwatch.llm import queries
 from shelfwatch.llm.search import quantize, top_k_search
 from shelfwatch.llm.sql import NEAREST_VECTORS_SQL
+from shelfwatch.session import configured
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -40,6 +43,20 @@ def test_tiles_of_tied_sparse_vectors_are_as_by_brute_force(spark, term_count, b
     assert_same_rows(top_k_search(table.where("vec_id % 4 = 0"), table, 5, block_rows), expected)
 
 
+def test_ties_between_the_shards_of_a_large_tile_go_to_the_smaller_id(spark):
+    rng = np.random.default_rng(0)
+    ids, vectors = rng.permutation(40_000), rng.integers(-3, 4, (40_000, 4))
+    rows = pa.table({"vec_id": ids, "embedding": vectors.astype(float).tolist()})
+    table = quantize(spark.createDataFrame(rows), scale=1)
+    expected = []
+    for query_id, query in zip(ids[ids < 20].tolist(), vectors[ids < 20]):
+        scores = sorted(zip((-vectors @ query).tolist(), ids.tolist()))
+        best = enumerate([it for it in scores if it[1] != query_id][:5], 1)
+        expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in best]
+    with configured(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert_same_rows(top_k_search(table.where("vec_id < 20"), table), expected)
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [1.0, None], [float("nan")], [float("inf")], [1.0, float("-inf")]]
     rows = [(0, [1.0, -0.001]), (1, []), (2, [0.5, 1.0, 9.0]), (3, [-1.0]), (None, [1.0])]
