@@ -17,6 +17,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Divide a stored table among all cores, in its order, if most would get none of its rows.
+
+    A Parquet row group is read by one task, however long the work on its texts takes. A table with
+    enough row groups is not shuffled, and only its footers are read to find that out.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    if 2 * busy >= cores:
+        return rows
+    placed = rows.select(whole_row(), F.monotonically_increasing_id().alias("place"))
+    return placed.repartitionByRange(cores, "place").sortWithinPartitions("place").select("row.*")
+
+
 def whole_row() -> Column:
     """All input columns as the struct ``row``; ``select("row.*")`` brings them back."""
     return F.struct("*").alias("row")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.documents import is_held_out, read_table
+from shelfwatch.llm.documents import is_held_out, read_table, spread
 from shelfwatch.llm.language import identify_languages, learn_languages
 from shelfwatch.llm.lines import find_repeated_lines
 from shelfwatch.llm.lm_scoring import score_documents
@@ -76,7 +76,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in sequences of 1,024 tokens, with a checksum of each piece."""
-    return pack_documents(read_table(spark, data_dir)).select(
+    return pack_documents(spread(read_table(spark, data_dir))).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
@@ -89,7 +89,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size, whether it is over the token limit, and how much of it would fit."""
-    return count_tokens(read_table(spark, data_dir), budgets=[TOKEN_LIMIT]).select(
+    return count_tokens(spread(read_table(spark, data_dir)), budgets=[TOKEN_LIMIT]).select(
         "doc_id",
         "n_bytes",
         "n_tokens",

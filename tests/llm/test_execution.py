@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.llm import queries
 from shelfwatch.llm.__main__ import main
+from shelfwatch.llm.documents import spread
 from shelfwatch.llm.lines import drop_repeated_lines
 from shelfwatch.llm.mixing import Mixture, mix_documents
 from shelfwatch.llm.packing import pack_documents
 from shelfwatch.llm.simhash import drop_near_duplicates
+from shelfwatch.storage.scratch import materialize
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS
 from tests.test_execution import losing_shuffle_output
@@ -32,6 +35,14 @@ def test_mixing_filters_the_texts_where_they_lie_and_without_python(odd_docs, ca
     assert not re.search("hashpartitioning|Python|Arrow", plan)
 
 
+def test_only_a_table_with_too_few_row_groups_is_spread(spark, odd_docs, no_docs):
+    one_file = materialize(odd_docs.coalesce(1))
+    assert spread(one_file).collect() == one_file.collect()
+    tasks = spread(one_file).select(F.spark_partition_id()).distinct().count()
+    assert tasks == spark.sparkContext.defaultParallelism
+    assert spread(odd_docs) is odd_docs and spread(no_docs).isEmpty()
+
+
 def test_lost_work_is_redone_to_the_same_result(spark, odd_dir, odd_docs, at_scale):
     def results():
         return [
