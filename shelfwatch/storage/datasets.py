@@ -12,7 +12,8 @@ what a retention job may remove. A dataset has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -26,7 +27,7 @@ from shelfwatch.storage.folders import Folder
 
 _REPLACE, _ADD, _COMPACT = "replace", "add", "compact"
 
-# An upserted table is rewritten as one version once readers have to combine this many.
+# The newest versions of an upserted table are merged once readers have to combine this many.
 MAX_LIVE_VERSIONS = 16
 
 
@@ -35,9 +36,10 @@ class Table:
     """One table of a dataset.
 
     ``combine`` reduces the stored rows of several versions to the table's current rows. Its input
-    has the extra column ``version``, which sorts in the order of writing. A table that
-    ``is_snapshot`` is written whole by every commit, so only its last version counts. The rows of
-    any other table are written once and never again.
+    has the extra column ``version``, which sorts in the order of writing, and its result must not
+    change if the newest versions are combined first. A table that ``is_snapshot`` is written whole
+    by every commit, so only its last version counts. The rows of any other table are written once
+    and never again.
     """
 
     name: str
@@ -60,9 +62,27 @@ class Table:
 
 
 class Commit(NamedTuple):
+    """A completed write. A compaction has, as its ``batch``, the oldest version that it replaces.
+
+    Among a table's live commits, ``writes`` tells how many of the original ones each stands for.
+    """
+
     version: str
     mode: str
     batch: str
+    writes: int = 1
+
+
+def versions_to_merge(writes: Sequence[int]) -> int:
+    """How many of the newest versions to compact, given the ``writes`` of each, oldest first.
+
+    An old version is rewritten only with newer ones that together are at least as large. So a row
+    is copied a few times in its life, and not at every compaction.
+    """
+    count = 2
+    while count < len(writes) and writes[-count - 1] <= sum(writes[-count:]):
+        count += 1
+    return count
 
 
 class Dataset:
@@ -79,10 +99,17 @@ class Dataset:
         return [Commit(version, mode, unquote(batch)) for version, mode, batch in fields]
 
     def live_commits(self, table: Table) -> list[Commit]:
-        """The writes that make up a table: the last that wrote it whole, and all after it."""
-        commits = [it for it in self.commits() if table.combine or it.mode != _COMPACT]
-        whole = (at for at, it in enumerate(commits) if table.is_snapshot or it.mode != _ADD)
-        return commits[max(whole, default=0) :]
+        """The writes that make up a table, oldest first: those that no later one has replaced."""
+        live: list[Commit] = []
+        for commit in self.commits():
+            if commit.mode == _ADD and not table.is_snapshot:
+                live.append(commit)
+            elif commit.mode != _COMPACT:
+                live = [commit]
+            elif table.combine:
+                first = bisect_left(live, commit.batch, key=lambda it: it.version)
+                live[first:] = [commit._replace(writes=sum(it.writes for it in live[first:]))]
+        return live
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -116,13 +143,12 @@ class Dataset:
     def add(self, changes: Mapping[Table, DataFrame], *batches: str) -> None:
         """Add rows to each of the dataset's tables, which upserts if the table has a ``combine``.
 
-        A write costs only its own size, except that upserted tables are compacted now and then.
+        A write costs only its own size, except that recent upserts are compacted now and then.
         It is committed under each name in ``batches`` in turn, where ``has_batch`` will find it.
         """
         self._commit(changes, _ADD, *batches)
-        upserted = [table for table in changes if table.combine]
-        if upserted and len(self.live_commits(upserted[0])) >= MAX_LIVE_VERSIONS:
-            self._commit({table: self.read(table) for table in upserted}, _COMPACT)
+        if upserted := [table for table in changes if table.combine]:
+            self._compact_if_due(upserted)
 
     def expired(self, table: Table) -> list[str]:
         """Folders of a table that no new reader needs: replaced and abandoned versions."""
@@ -131,6 +157,13 @@ class Dataset:
         older = (name for name in root.folder_names() if name < max(live, default=""))
         return [f"{root.uri}/{name}" for name in older if name not in live]
 
+    def _compact_if_due(self, tables: list[Table]) -> None:
+        live = self.live_commits(tables[0])
+        if len(live) >= MAX_LIVE_VERSIONS:
+            newest = live[-versions_to_merge([commit.writes for commit in live]) :]
+            merged = {table: table.combine(self.read_versions(table, newest)) for table in tables}
+            self._commit(merged, _COMPACT, newest[0].version)
+
     def _commit(self, contents: Mapping[Table, DataFrame], mode: str, *batches: str) -> None:
         # The random part keeps a new attempt clear of what a stopped one left behind.
         version = f"{len(self.commits()) + 1:08d}-{uuid.uuid4().hex[:8]}"

@@ -80,6 +80,27 @@ def test_compaction_keeps_content_and_batch_names(dataset, frame, monkeypatch):
     assert dataset.read(PLAIN).count() == 4
 
 
+def test_compaction_leaves_old_and_large_versions_alone(dataset, frame, monkeypatch):
+    monkeypatch.setattr(datasets, "MAX_LIVE_VERSIONS", 3)
+    for name in "abcde":
+        dataset.add({TOTALS: frame((name, 1), ("all", 1))})
+    assert [commit.writes for commit in dataset.live_commits(TOTALS)] == [3, 2]
+    assert_same_rows(dataset.read(TOTALS), [("all", 5), *((name, 1) for name in "abcde")])
+    stored = dataset.spark.read.parquet(f"{dataset.path}/totals")
+    assert stored.where("name = 'a'").count() == 2 and len(dataset.expired(TOTALS)) == 5
+
+
+def test_a_row_is_copied_only_a_few_times_in_many_batches():
+    batches, versions, copied = 20_000, [], 0
+    for _ in range(batches):
+        versions.append(1)
+        if len(versions) >= datasets.MAX_LIVE_VERSIONS:
+            count = datasets.versions_to_merge(versions)
+            versions[-count:] = [sum(versions[-count:])]
+            copied += versions[-1]
+    assert copied < 6 * batches
+
+
 def test_a_file_appears_only_when_complete(tmp_path):
     target = tmp_path / "a b%20.xlsx"
     target.write_bytes(b"old")
