@@ -8,15 +8,7 @@ from shelfwatch.feed.items import with_prefix
 from shelfwatch.operators.joins import lookup_join
 from shelfwatch.schemas import FEED_HEADERS, KEY_HEADER, PRICE, SHEET_COLUMNS, SHEET_ROW, TEXT, ddl
 from shelfwatch.settings import FEED_SHEET
-from shelfwatch.sources.sheets import (
-    FILE_RECORD,
-    cell_number,
-    cell_text,
-    cell_under,
-    has_header,
-    read_sheets,
-    text_cell,
-)
+from shelfwatch.sources.sheets import ABSENT, FILE_RECORD, cell_number, cell_text, read_sheets
 from shelfwatch.storage.datasets import Dataset, Table
 from shelfwatch.storage.scratch import cached
 
@@ -38,33 +30,39 @@ def vendor_sheets(files: DataFrame, sheet: str = FEED_SHEET) -> DataFrame:
     origin = F.struct(F.col("file_name").alias("source_file"), message_id.alias("message_id"))
     file = "content" if "content" in files.columns else "path"
     requests = files.select(origin.alias("origin"), file, F.lit(sheet).alias("sheet"))
-    return read_sheets(requests).select("origin.*", "problem", "error", "header", "row_no", "cells")
+    return read_sheets(requests, FEED_HEADERS).select("origin.*", "*").drop("origin")
 
 
 def with_renamed_headers(records: DataFrame, renames: DataFrame) -> DataFrame:
-    """The raw records of the files that have ``renames``, under their corrected headers.
+    """The raw records of the files that have ``renames``, with the renamed columns in ``places``.
 
-    ``renames`` has a ``suggested_header`` for any ``file_name`` and ``column_no``, from 1.
+    ``renames`` has a ``file_name`` and ``column_no``, from 1, for any ``suggested_header``.
     """
-    entry = F.struct("column_no", text_cell(F.col("suggested_header")))
+    entry = F.struct("suggested_header", F.col("column_no") - 1)
     per_file = renames.groupBy(F.col("file_name").alias("source_file")).agg(
         F.map_from_entries(F.collect_list(entry)).alias("renames")
     )
-    header = F.transform(
-        "header", lambda cell, index: F.coalesce(F.try_element_at("renames", index + 1), cell)
+    places = F.zip_with(
+        F.lit(list(FEED_HEADERS)),
+        "places",
+        lambda header, place: F.coalesce(F.try_element_at("renames", header), place),
     )
-    renamed = lookup_join(records, per_file, ["source_file"]).withColumn("header", header)
+    renamed = lookup_join(records, per_file, ["source_file"]).withColumn("places", places)
     return renamed.drop("renames")
 
 
+def has_header(header: str) -> Column:
+    return _place_of(header) != ABSENT
+
+
 def missing_headers() -> Column:
     """The expected headers that a raw record's sheet lacks."""
-    return F.filter(F.lit(list(FEED_HEADERS)), lambda text: ~has_header(text))
+    return F.filter(F.lit(list(FEED_HEADERS)), lambda _, at: F.get("places", at) == ABSENT)
 
 
 def rejection() -> Column:
     """Why a raw record's file gives no feed rows; null if it is accepted."""
-    return F.coalesce("problem", F.when(~has_header(F.lit(KEY_HEADER)), NO_KEY))
+    return F.coalesce("problem", F.when(~has_header(KEY_HEADER), NO_KEY))
 
 
 def feed_rows(records: DataFrame) -> DataFrame:
@@ -76,10 +74,12 @@ def feed_rows(records: DataFrame) -> DataFrame:
     values, has_value = {"source_row": F.col("row_no")}, F.lit(False)
     for group, kind, convert in (("texts", TEXT, cell_text), ("prices", PRICE, cell_number)):
         names, headers = zip(*((name, text) for name, text, its in SHEET_COLUMNS if its == kind))
-        cells = F.transform(F.lit(list(headers)), cell_under)
-        rows = rows.withColumn(group, F.transform(cells, convert))
+        cells = [F.get("cells", _place_of(header)) for header in headers]
+        rows = rows.withColumn(group, F.transform(F.array(*cells), convert))
         values |= {name: F.get(group, index) for index, name in enumerate(names)}
-        has_value |= F.exists(group, F.isnotnull)
+        # Any cell reads as text, so the filter need not convert those a second time.
+        is_text = kind == TEXT
+        has_value |= F.coalesce(*cells).isNotNull() if is_text else F.exists(group, F.isnotnull)
     return with_prefix(rows.where(has_value).withColumns(values)).select(FEED.columns)
 
 
@@ -95,7 +95,7 @@ def require_all_headers(records: DataFrame) -> None:
     One workbook may leave a column out, but if all do, the template has changed.
     """
     sheets = records.where((F.col("row_no") == FILE_RECORD) & F.col("problem").isNull())
-    found = [F.bool_or(has_header(F.lit(header))).alias(header) for header in FEED_HEADERS]
+    found = [F.bool_or(has_header(header)).alias(header) for header in FEED_HEADERS]
     by_acceptance = sheets.groupBy(rejection().isNull().alias("accepted")).agg(*found)
     # Sheets without the key column count only if there are no others.
     best = max(by_acceptance.collect(), default=None)
@@ -124,10 +124,11 @@ def validate_workbooks(files: DataFrame, sheet: str = FEED_SHEET) -> DataFrame:
     The verdict is the first of not_workbook, no_sheet, no_key, no_rows, drifted and ok that
     applies. A second copy of an expected header counts as an extra one.
     """
+    header = F.get(F.collect_list(F.when(F.col("row_no") == FILE_RECORD, F.col("header"))), 0)
     per_file = (
         vendor_sheets(files, sheet)
-        .groupBy("source_file", "problem", "header")
-        .agg(F.count_if(F.col("row_no") > 1).alias("data_rows"))
+        .groupBy("source_file", "problem", "places")
+        .agg(F.count_if(F.col("row_no") > 1).alias("data_rows"), header.alias("header"))
         .withColumn("texts", F.transform(F.array_compact("header"), cell_text))
     )
     extra = F.filter(
@@ -147,3 +148,7 @@ def validate_workbooks(files: DataFrame, sheet: str = FEED_SHEET) -> DataFrame:
         F.when(has_sheet, F.array_join(F.sort_array("extra"), "|")).alias("extra_headers"),
         F.when(has_sheet, F.col("data_rows")).alias("data_rows"),
     )
+
+
+def _place_of(header: str) -> Column:
+    return F.col("places")[FEED_HEADERS.index(header)]

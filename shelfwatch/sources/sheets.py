@@ -1,7 +1,8 @@
 """Workbook sheets as a table of raw rows, and the expressions that give their cells a type."""
 
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import batched
 from typing import BinaryIO
 
@@ -23,7 +24,13 @@ FILE_RECORD = 0
 # The day from which sheets count dates.
 DAY_ZERO = "1899-12-30"
 
-_FIELDS = "problem string, error string, header array<string>, row_no long, cells array<string>"
+# The place of a header that a sheet lacks.
+ABSENT = -1
+
+_FIELDS = (
+    "problem string, error string, places array<int>, header array<string>, row_no long, "
+    "cells array<string>"
+)
 _BATCH_ROWS = 5_000
 _ERROR_CHARS = 500
 _PLAIN_DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)\z"
@@ -33,7 +40,7 @@ _AFTER_FALSE_LEAP_DAY, _END_OF_DATES = 61, 2_958_466
 _DAYS_FROM_1900_TO_1904 = 1_462
 
 
-def read_sheets(requests: DataFrame) -> DataFrame:
+def read_sheets(requests: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
     """Unpack one sheet for each request, spread over the cluster.
 
     A request has a ``sheet`` name, the file as ``content`` or as a ``path``, and an ``origin`` of
@@ -41,37 +48,50 @@ def read_sheets(requests: DataFrame) -> DataFrame:
     share of the rows, so that several tasks can read a sheet written by this library.
 
     Each request gives one file record, with a ``problem`` and the parser's ``error`` if the sheet
-    cannot be read to its end, and otherwise also one record per non-empty row. All carry ``origin``
-    and row 1 as ``header``. A file that the storage cannot deliver fails the job.
+    cannot be read to its end, and otherwise also one record per non-empty row. A file that the
+    storage cannot deliver fails the job.
+
+    All records carry ``origin`` and ``places``: for each of ``headers``, the index of the leftmost
+    cell of row 1 with exactly that text, or ``ABSENT``. Row 1 itself is the ``header`` of the file
+    record, and is repeated on the rows only if the sheet lacks one of ``headers``.
     """
     schema = StructType([requests.schema["origin"], *StructType.fromDDL(_FIELDS)])
     # Parsing takes far longer than moving the files, so balance is worth a shuffle.
     balanced = requests.repartition(shuffle_partitions(requests.sparkSession))
-    return balanced.mapInArrow(_unpack_all, schema)
+    return balanced.mapInArrow(partial(_unpack_all, headers), schema)
 
 
-def _unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_all(
+    headers: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    wanted = [xlsx.TEXT + text for text in headers]
     for batch in batches:
         for index, request in enumerate(batch.drop_columns("origin").to_pylist()):
             problem, error, header, parts = _unpack(request)
+            places = [header.index(cell) if cell in header else ABSENT for cell in wanted]
             constants = {
                 "origin": batch["origin"][index],
                 "problem": pa.scalar(problem, pa.string()),
                 "error": pa.scalar(error, pa.string()),
-                "header": pa.scalar(header, pa.list_(pa.string())),
+                "places": pa.scalar(None if problem else places, pa.list_(pa.int32())),
+                "header": pa.scalar(None if problem else header, pa.list_(pa.string())),
             }
-            for part in parts:
-                size = len(part["row_no"])
-                repeated = {name: pa.repeat(value, size) for name, value in constants.items()}
-                yield pa.record_batch(repeated | part)
+            yield _with_constants(constants, _to_arrow([(FILE_RECORD, None)]))
+            if ABSENT not in places:
+                constants["header"] = pa.scalar(None, pa.list_(pa.string()))
+            yield from (_with_constants(constants, part) for part in parts)
+
 
+def _with_constants(constants: dict[str, pa.Scalar], rows: dict[str, pa.Array]) -> pa.RecordBatch:
+    size = len(rows["row_no"])
+    return pa.record_batch({name: pa.repeat(it, size) for name, it in constants.items()} | rows)
 
-def _unpack(request: dict) -> tuple[str | None, str | None, xlsx.Cells | None, list[dict]]:
+
+def _unpack(request: dict) -> tuple[str | None, str | None, xlsx.Cells, list[dict]]:
     """Read a sheet, which the format limits to about a million rows, before giving out any."""
     header: xlsx.Cells = []
 
-    def records() -> Iterator[tuple[int, xlsx.Cells | None]]:
-        yield FILE_RECORD, None
+    def records() -> Iterator[tuple[int, xlsx.Cells]]:
         with _open(request) as file:
             stripe = request.get("stripe", 0), request.get("stripes", 1)
             for row_no, cells in xlsx.sheet_rows(file, request["sheet"], *stripe):
@@ -82,9 +102,9 @@ def _unpack(request: dict) -> tuple[str | None, str | None, xlsx.Cells | None, l
     try:
         return None, None, header, [_to_arrow(rows) for rows in batched(records(), _BATCH_ROWS)]
     except xlsx.SheetNotFound:
-        return NO_SHEET, None, None, [_to_arrow([(FILE_RECORD, None)])]
+        return NO_SHEET, None, [], []
     except xlsx.DAMAGE as error:
-        return NOT_WORKBOOK, ascii(error)[:_ERROR_CHARS], None, [_to_arrow([(FILE_RECORD, None)])]
+        return NOT_WORKBOOK, ascii(error)[:_ERROR_CHARS], [], []
 
 
 def _open(request: dict) -> BinaryIO:
@@ -105,15 +125,6 @@ def _to_arrow(records: Iterable[tuple[int, xlsx.Cells | None]]) -> dict[str, pa.
     }
 
 
-def has_header(header_text: Column) -> Column:
-    return _column_no(header_text) > 0
-
-
-def cell_under(header_text: Column) -> Column:
-    """The cell of a row below the leftmost header with exactly this text; null if there is none."""
-    return F.get("cells", _column_no(header_text) - 1)
-
-
 def cell_date(cell: Column) -> Column:
     """The day shown by a date cell; null for any other cell."""
     kind, stored = _split(cell)
@@ -150,19 +161,10 @@ def cell_number(cell: Column) -> Column:
     return F.when(is_number & (F.abs(number) < float("inf")), number)
 
 
-def text_cell(text: Column) -> Column:
-    """The raw cell that holds this text."""
-    return F.concat(F.lit(xlsx.TEXT), text)
-
-
 def stored_text(cell: Column) -> Column:
     """A cell's value exactly as the file has it."""
     return F.substr(cell, F.lit(2))
 
 
-def _column_no(header_text: Column) -> Column:
-    return F.array_position("header", text_cell(header_text)).cast("int")
-
-
 def _split(cell: Column) -> tuple[Column, Column]:
     return F.substring(cell, 1, 1), stored_text(cell)
