@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import texts as T
-from shelfwatch.llm.tokens import ID_TYPE, broadcast_tokenizer, text_encoder
+from shelfwatch.llm.tokens import ID_TYPE, WORD_SLICE_BYTES, broadcast_tokenizer, text_encoder
 from shelfwatch.storage.scratch import materialize
 
 _TOKENIZED = "doc_id long, part int, part_offset long, doc_tokens long, ids binary"
@@ -95,7 +95,7 @@ def _tokenize(
     encode, part_total = None, 0
     for batch in batches:
         encode = encode or text_encoder(tokenizer.value)
-        for rows in T.slices(batch["text"]):
+        for rows in T.slices(batch["text"], WORD_SLICE_BYTES):
             data, byte_bounds = T.flat_bytes(encode(batch["text"][rows]))
             text_bounds = byte_bounds // ID_TYPE.itemsize
             ids = np.insert(data.view(ID_TYPE), text_bounds[1:], end_id)

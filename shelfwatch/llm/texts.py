@@ -49,9 +49,9 @@ def per_text(setup: Callable[[], TextFunction], result_type: str, text: str = "t
     return F.arrow_udf(compute, result_type)(clean_text(text))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut non-null texts into runs of about ``SLICE_BYTES``. A longer text is a run of its own."""
-    return runs(flat_bytes(texts)[1], SLICE_BYTES)
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut non-null texts into runs of about ``slice_bytes``. A longer text is a run of its own."""
+    return runs(flat_bytes(texts)[1], slice_bytes)
 
 
 def runs(bounds: np.ndarray, limit: int) -> Iterator[slice]:

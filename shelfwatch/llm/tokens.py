@@ -10,11 +10,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelfwatch.llm import texts as T
+from shelfwatch.llm.merges import Merges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -22,7 +24,16 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 # Words that the tokenizer's pattern is known to leave in one piece, so that it need not be asked.
-PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+PLAIN_WORD = re.compile(f" ?{_LETTER}+")
+# Those that are converted side by side, which takes a pass for each byte of the longest.
+_SHORT_PLAIN_WORD = rf"\A ?{_LETTER}{{1,32}}\z"
+
+# Marks that start a new word after a letter. Those that special tokens are made of are left out.
+_MARKS = "!\"#$%&()*+,.:;=?@"
+
+# A larger slice of text than usual holds fewer distinct words for its size.
+WORD_SLICE_BYTES = 2 << 20
 
 # A printable byte stands for itself in a vocabulary; the others are numbered on from U+0100.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -56,30 +67,42 @@ def as_symbols(text: str) -> str:
     return codecs.charmap_decode(text.encode(), "strict", _BYTE_SYMBOLS)[0]
 
 
+def load_merges(definition: str) -> Merges:
+    model = json.loads(definition)["model"]
+    ids = model["vocab"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+    return Merges([ids[symbol] for symbol in _BYTE_SYMBOLS], rules)
+
+
 def text_encoder(definition: str) -> T.TextFunction:
     """Gives each text the ids that the tokenizer gives it, with no special tokens added."""
-    tokenizer = load_tokenizer(definition)
-    merge = tokenizer.model.tokenize
-
-    def encode(word: str) -> bytes:
-        if PLAIN_WORD.fullmatch(word):
-            ids = [token.id for token in merge(as_symbols(word))]
-        else:
-            ids = tokenizer.encode(word, add_special_tokens=False).ids
+    tokenizer, merges = load_tokenizer(definition), load_merges(definition)
+
+    def encode_word(word: str) -> bytes:
+        ids = tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    return WordByWord(encode).convert
+    def encode_plain(words: pa.Array) -> pa.Array:
+        ids, bounds = merges.encode(*T.flat_bytes(words))
+        return T.cut_bytes(ids.astype(ID_TYPE), bounds * ID_TYPE.itemsize)
+
+    return WordByWord(encode_word, encode_plain).convert
 
 
 class WordByWord(dict[bytes, bytes]):
-    """Turns each text into a binary by joining the remembered binaries of its words.
+    """Turns each text into a binary by joining the binaries of its words.
 
     Texts are cut only where the tokenizer's own pattern cuts whatever comes before and after, so
-    a word alone has the tokens that it has in its text.
+    a word alone has the tokens that it has in its text. Short plain words go to ``convert_plain``
+    all at once, if it is given. The others are converted one by one, and remembered.
     """
 
-    def __init__(self, convert_word: Callable[[str], bytes]):
+    def __init__(
+        self, convert_word: Callable[[str], bytes], convert_plain: T.TextFunction | None = None
+    ):
         self._convert_word = convert_word
+        self._convert_plain = convert_plain
         self._size = 0
 
     def __missing__(self, word: bytes) -> bytes:
@@ -88,20 +111,27 @@ class WordByWord(dict[bytes, bytes]):
         return value
 
     def convert(self, texts: pa.Array) -> pa.Array:
-        if self._size > _MEMO_BYTES:
-            self.clear()
-            self._size = 0
         data, bounds = T.flat_bytes(texts)
         cuts = _word_cuts(data, bounds)
         numbers, words = T.number_values(T.cut_bytes(data, cuts))
-        values = list(map(self.__getitem__, words.to_numpy(zero_copy_only=False)))
-        joined, places = T.flat_bytes(pa.array(values, pa.large_binary()).take(numbers))
+        is_plain = pc.match_substring_regex(words.cast(pa.large_string()), _SHORT_PLAIN_WORD)
+        others = self._recall(words.filter(pc.invert(is_plain)))
+        plain = (self._convert_plain or self._recall)(words.filter(is_plain))
+        place_of = pc.rank(is_plain, tiebreaker="first").to_numpy() - 1
+        joined, places = T.flat_bytes(pa.concat_arrays([others, plain]).take(place_of[numbers]))
         return T.cut_bytes(joined, places[np.searchsorted(cuts, bounds)])
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        if self._size > _MEMO_BYTES:
+            self.clear()
+            self._size = 0
+        values = list(map(self.__getitem__, words.to_numpy(zero_copy_only=False)))
+        return pa.array(values, pa.large_binary())
+
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cuts between texts, before white space that follows something else, and before a comma or
-    full stop that follows an ASCII letter."""
+    """Cuts between texts, before white space that follows something else, and before one of
+    ``_MARKS`` that follows an ASCII letter."""
     before, here = data[:-1], data[1:]
     # All white space beyond ASCII is encoded with the first byte C2, E1, E2 or E3.
     solid = before > 0x20
@@ -110,7 +140,8 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = solid & ((here == ord(" ")) | (here == ord("\n")))
-    is_cut[1:-1] |= letter & ((here == ord(",")) | (here == ord(".")))
+    after_letter = np.flatnonzero(letter & (here > ord(" ")) & (here < ord("A")))
+    is_cut[after_letter[np.isin(here[after_letter], list(_MARKS.encode()))] + 1] = True
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
@@ -125,9 +156,10 @@ def _splits_into_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and model["type"] == "BPE"
+        and all(symbol in model["vocab"] for symbol in _BYTE_SYMBOLS)
         and not any(map(model.get, variations))
         and not any(
-            set(added["content"]) & set(" \n,.")
+            set(added["content"]) & set(f" \n{_MARKS}")
             or added["content"].isalpha()
             or any(map(added.get, ("lstrip", "rstrip", "single_word")))
             for added in definition["added_tokens"]
