@@ -33,7 +33,9 @@ def clean_text(text: str | Column = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def per_text(setup: Callable[[], TextFunction], result_type: str, text: str = "text") -> Column:
+def per_text(
+    setup: Callable[[], TextFunction], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column computed from slices of whole texts, by the function that ``setup`` returns.
 
     ``setup`` runs once in each task that has rows.
@@ -43,10 +45,10 @@ def per_text(setup: Callable[[], TextFunction], result_type: str, text: str = "t
         function = None
         for texts in batches:
             function = function or setup()
-            for rows in slices(texts):
+            for rows in slices(texts, slice_bytes):
                 yield function(texts[rows])
 
-    return F.arrow_udf(compute, result_type)(clean_text(text))
+    return F.arrow_udf(compute, result_type)(clean_text())
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:

@@ -21,11 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm import texts as T
+from shelfwatch.llm.merges import NEVER, Merges
 from shelfwatch.llm.tokens import (
     PLAIN_WORD,
+    WORD_SLICE_BYTES,
     WordByWord,
     as_symbols,
     broadcast_tokenizer,
+    load_merges,
     load_tokenizer,
 )
 
@@ -50,14 +53,14 @@ def count_tokens(
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def setup() -> T.TextFunction:
-        words = WordByWord(_PrefixCounter(tokenizer.value).steps)
-        return lambda texts: _answer(words.convert(texts), budgets, with_table)
+        steps = prefix_steps(tokenizer.value)
+        return lambda texts: _answer(steps(texts), budgets, with_table)
 
     answers = "n_tokens long, fitting_chars array<long>" + ", prefix_tokens array<int>" * with_table
     return docs.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        T.per_text(setup, answers).alias("answers"),
+        T.per_text(setup, answers, WORD_SLICE_BYTES).alias("answers"),
     ).select("doc_id", "n_bytes", "answers.*")
 
 
@@ -73,6 +76,13 @@ def longest_prefix(prefix_tokens: Column, budget: Column) -> Column:
     return F.coalesce(F.array_max(fitting), F.lit(0))
 
 
+def prefix_steps(definition: str) -> T.TextFunction:
+    """Gives for each text by how much each character changes the count, as 32-bit integers."""
+    plain = _PlainPrefixCounter(load_merges(definition))
+    side_by_side = plain.steps if plain.is_exact else None
+    return WordByWord(_PrefixCounter(definition).steps, side_by_side).convert
+
+
 def _answer(steps: pa.Array, budgets: Sequence[int], with_table: bool) -> pa.Array:
     """Add up each text's steps from one prefix to the next, and read the answers off the sums."""
     data, byte_bounds = T.flat_bytes(steps)
@@ -93,8 +103,66 @@ def _answer(steps: pa.Array, budgets: Sequence[int], with_table: bool) -> pa.Arr
     return T.struct_array(**answers)
 
 
+class _PlainPrefixCounter:
+    """The dynamic program for many plain words side by side, one byte position at a time.
+
+    It grows the last token from the new byte instead of searching for it. A token joins a right
+    part of the token before it if their merge ranks ahead of the one that used up that part. This
+    ``is_exact`` if every token has a single merge, which ranks after those of its parts.
+    """
+
+    def __init__(self, merges: Merges):
+        self._merges = merges
+        ranks = np.arange(len(merges.merged))
+        size = np.hstack([merges.byte_ids, merges.left, merges.right, merges.merged]).max() + 1
+        self._made_by = made_by = np.full(size, -1)
+        made_by[merges.merged] = ranks
+        in_order = np.maximum(made_by[merges.left], made_by[merges.right]) < ranks
+        self.is_exact = bool(np.all(in_order & (made_by[merges.merged] == ranks)))
+        self._sizes = np.ones(size, np.int64)
+        for left, right, merged in zip(merges.left, merges.right, merges.merged):
+            self._sizes[merged] = self._sizes[left] + self._sizes[right]
+
+    def steps(self, words: pa.Array) -> pa.Array:
+        data, bounds = T.flat_bytes(words)
+        counts = self._counts(data, bounds)
+        steps = np.diff(counts, prepend=0)
+        steps[bounds[:-1]] = 1
+        chars = np.flatnonzero(data & 0xC0 != 0x80)
+        per_char = T.sum_between(steps, np.append(chars, len(data)))
+        return T.cut_bytes(per_char.astype("<i4"), 4 * np.searchsorted(chars, bounds))
+
+    def _counts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each byte, the tokens of its word up to and including it."""
+        last_tokens, counts = self._merges.byte_ids[data], np.ones(len(data), np.int64)
+        word_sizes = np.diff(bounds)
+        for position in range(1, word_sizes.max(initial=0)):
+            ends = bounds[:-1][word_sizes > position] + position
+            while len(ends):
+                before = ends - self._sizes[last_tokens[ends]]
+                counts[ends] = counts[before] + 1
+                ranks = self._first_merges(last_tokens[before], last_tokens[ends])
+                ends, grown = ends[ranks != NEVER], self._merges.merged[ranks[ranks != NEVER]]
+                last_tokens[ends], counts[ends] = grown, 1
+                ends = ends[self._sizes[grown] <= position]
+        return counts
+
+    def _first_merges(self, parts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The rank at which each token joins the one in ``parts``, or else a right part of that."""
+        first = np.full(len(tokens), NEVER)
+        open_rows, used_up_at = np.arange(len(tokens)), NEVER
+        while len(open_rows):
+            ranks = self._merges.rank_of(parts, tokens[open_rows])
+            in_time = np.flatnonzero(ranks < used_up_at)
+            first[open_rows[in_time]] = ranks[in_time]
+            divisible = np.flatnonzero(self._made_by[parts] >= 0)
+            open_rows, used_up_at = open_rows[divisible], self._made_by[parts[divisible]]
+            parts = self._merges.right[used_up_at]
+        return first
+
+
 class _PrefixCounter:
-    """Counts the tokens of all prefixes of one word. Lists of counts begin with the empty one."""
+    """Counts the tokens of all prefixes of any word. Lists of counts begin with the empty one."""
 
     def __init__(self, definition: str):
         tokenizer = load_tokenizer(definition)

@@ -1,4 +1,6 @@
+import json
 import os
+import random
 from functools import cache
 
 import numpy as np
@@ -7,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from shelfwatch.llm import queries, token_counts
-from shelfwatch.llm.token_counts import count_tokens, longest_prefix, tokens_in_prefix
-from shelfwatch.llm.tokens import WordByWord, text_encoder
+from shelfwatch.llm import queries
+from shelfwatch.llm.token_counts import count_tokens, longest_prefix, prefix_steps, tokens_in_prefix
+from shelfwatch.llm.tokens import text_encoder
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, read, token_ids, tokenizer
 
@@ -28,19 +31,41 @@ def plain_counts(text):
 @cache
 def converters():
     definition = tokenizer().to_str()
-    return text_encoder(definition), WordByWord(token_counts._PrefixCounter(definition).steps)
+    return text_encoder(definition), prefix_steps(definition)
 
 
 @settings(max_examples=1000)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_ids_and_the_count_of_every_prefix_are_the_tokenizer_s(texts):
     encode, counter = converters()
-    ids, steps = encode(pa.array(texts)), counter.convert(pa.array(texts))
+    ids, steps = encode(pa.array(texts)), counter(pa.array(texts))
     for text, its_ids, its_steps in zip(texts, ids.to_pylist(), steps.to_pylist(), strict=True):
         assert np.frombuffer(its_ids, "<u4").tolist() == token_ids(text)
         assert np.frombuffer(its_steps, "<i4").cumsum().tolist() == plain_counts(text)
 
 
+def prefix_tables(counter, texts):
+    return [np.frombuffer(it, "<i4").cumsum().tolist() for it in counter(pa.array(texts)).tolist()]
+
+
+def test_every_prefix_of_joined_tokens_and_of_runs_of_letters():
+    rng = random.Random(0)
+    tokens = tokenizer().decode_batch([[it] for it in range(tokenizer().get_vocab_size())])
+    endings = [token for token in tokens if token.isalpha()]
+    texts = [token + rng.choice(endings) for token in rng.sample(tokens, 10_000)]
+    for letters in ("a", "ab", "oO", "aeinrst", "éàßÃÂe"):
+        texts += ["".join(rng.choices(letters, k=rng.randrange(40))) for _ in range(300)]
+    assert prefix_tables(converters()[1], texts) == [plain_counts(text) for text in texts]
+
+
+def test_a_vocabulary_that_makes_a_token_in_two_ways():
+    definition = json.loads(tokenizer().to_str())
+    definition["model"]["merges"] = [["e", "r"], ["h", "e"], ["he", "r"], ["h", "er"]]
+    other, text = Tokenizer.from_str(json.dumps(definition)), "herheherer"
+    counts = [len(other.encode(text[:end]).ids) for end in range(1, len(text) + 1)]
+    assert prefix_tables(prefix_steps(other.to_str()), [text]) == [counts]
+
+
 def test_sample_and_odd_rows_are_counted_as_by_the_tokenizer(spark, sample_dir, odd_dir):
     for folder, rows in ((sample_dir, read(sample_dir).values), (odd_dir, ODD_ROWS)):
         sizes = [(it[0], len((it[1] or "").encode()), len(token_ids(it[1]))) for it in rows]
