@@ -1,10 +1,15 @@
 """Ridge regression on sets of terms, with the weights in a table of one row per term.
 
-The normal equations are solved by conjugate gradients, scaled by each term's frequency. A step is
-one join and two aggregations, and only a few sums leave the cluster. So the method is the same
-for any number of examples and terms.
+The normal equations are solved by conjugate gradients, scaled by each term's frequency. The
+examples are packed once into sparse blocks of bounded size. A step sends a block one number for
+each of its distinct terms and gets one back, and only a few sums leave the cluster. So the method
+is the same for any number of examples and terms.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +20,9 @@ from shelfwatch.storage.scratch import keeps_only_result, materialize, measured
 # Per term: ``pull`` is the system's matrix times ``direction``, and ``scale`` is its diagonal.
 _STATE = ("weight", "residual", "direction", "pull", "scale")
 
+# About the most terms, repeats included, that one task holds at a time.
+_USES_PER_BLOCK = 2_000_000
+
 
 @keeps_only_result
 def fit_term_weights(examples: DataFrame, penalty: float, tolerance: float = 0.01) -> DataFrame:
@@ -24,12 +32,24 @@ def fit_term_weights(examples: DataFrame, penalty: float, tolerance: float = 0.0
     ``penalty`` times the squared weights, and the fit ends once a step lowers it by less than the
     share ``tolerance``.
     """
-    uses, start = measured(
-        examples.select("key", "target", F.posexplode("terms").alias("place", "term")),
-        F.count("*").alias("uses"),
-        F.sum(F.when(F.col("place") == 0, F.col("target") ** 2)).alias("loss"),
+    examples, start = measured(
+        examples.where(F.size("terms") > 0).select("key", "terms", "target"),
+        F.coalesce(F.sum(F.size("terms")), F.lit(0)).alias("uses"),
+        F.sum(F.col("target") ** 2).alias("loss"),
     )
-    common = KeyProfile.of(uses, ["term"], start.uses)
+    uses = examples.select("target", F.explode("terms").alias("term"))
+    term_type = dict(uses.dtypes)["term"]
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    block_count = max(cores, math.ceil(start.uses / _USES_PER_BLOCK))
+    blocks = materialize(
+        examples.select(F.pmod(F.xxhash64("key"), block_count).alias("block"), "terms")
+        .groupBy("block")
+        .applyInArrow(
+            _pack, f"block long, terms array<{term_type}>, sizes array<int>, slots array<int>"
+        )
+    )
+    needs = blocks.select(F.col("block").alias("user"), F.posexplode("terms").alias("slot", "term"))
+    common = KeyProfile.of(needs, ["term"], start.uses)
     weight, residual, direction, pull, scale = map(F.col, _STATE)
     state = materialize(
         uses.groupBy("term").agg(
@@ -39,12 +59,13 @@ def fit_term_weights(examples: DataFrame, penalty: float, tolerance: float = 0.0
 
     loss = start.loss
     while True:
-        moves = (
-            lookup_join(uses, state["term", "direction"], ["term"], "inner", common)
-            .groupBy("key")
-            .agg(F.sum("direction").alias("move"), F.collect_list("term").alias("terms"))
+        directions = lookup_join(needs, state["term", "direction"], ["term"], "inner", common)
+        pulls = (
+            blocks.drop("terms")
+            .groupBy("block")
+            .cogroup(directions.groupBy("user"))
+            .applyInArrow(_pulls, f"term {term_type}, pull double")
         )
-        pulls = moves.select(F.explode("terms").alias("term"), F.col("move").alias("pull"))
         state, sums = measured(
             state.withColumn("pull", penalty * direction)
             .unionByName(pulls, allowMissingColumns=True)
@@ -71,3 +92,26 @@ def fit_term_weights(examples: DataFrame, penalty: float, tolerance: float = 0.0
             break
         loss -= gain
     return state.select("term", "weight")
+
+
+def _pack(examples: pa.Table) -> pa.Table:
+    """One row for a block: its distinct ``terms``, and its examples as runs of indexes into them.
+
+    The runs follow each other in ``slots``, and ``sizes`` has their lengths.
+    """
+    terms = examples["terms"].combine_chunks()
+    coded = terms.flatten().dictionary_encode(null_encoding="encode")
+    lists = {"terms": coded.dictionary, "sizes": terms.value_lengths(), "slots": coded.indices}
+    row = {name: pa.ListArray.from_arrays([0, len(it)], it) for name, it in lists.items()}
+    return pa.table({"block": examples["block"][:1], **row})
+
+
+def _pulls(block: pa.Table, directions: pa.Table) -> pa.Table:
+    """For each term of a block, the sum of how far the ``directions`` move its examples."""
+    sizes, slots = (block[name][0].values.to_numpy() for name in ("sizes", "slots"))
+    given = directions["slot"].to_numpy()
+    direction = np.zeros(slots.max() + 1)
+    direction[given] = directions["direction"].to_numpy()
+    moves = np.add.reduceat(direction[slots], np.cumsum(sizes) - sizes)
+    pulls = np.bincount(slots, np.repeat(moves, sizes))
+    return pa.table({"term": directions["term"], "pull": pulls[given]})

@@ -15,6 +15,7 @@ from shelfwatch.models import categories, deletes, prices, queries, ridge
 from shelfwatch.sources.tables import Tables
 from tests.builders import feed_of, feed_row, january
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.stages import task_metrics
 
 CUTOFF = date(2024, 1, 22)
 NEW_ITEMS = f"""
@@ -87,6 +88,18 @@ def test_term_weights_solve_the_normal_equations(spark):
     assert_same_rows(ridge.fit_term_weights(examples, 0.5, 1e-9), enumerate(expected))
 
 
+def test_a_step_of_the_fit_does_not_shuffle_the_examples(spark, at_scale):
+    count = 20_000
+    examples = spark.range(count).selectExpr(
+        "id AS key", "array(id % 3, 3 + id % 5, 8 + id % 7) AS terms", "double(id % 3) AS target"
+    )
+    with task_metrics(spark) as tasks:
+        weights = ridge.fit_term_weights(examples, 1.0)
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 2 * count
+    weight = dict(weights.collect())
+    assert weight[2] - weight[0] == pytest.approx(2, abs=0.01)
+
+
 def test_items_that_get_deleted_rank_higher(spark, learnable_dir):
     rows = queries.delete_risk(spark, learnable_dir).collect()
     kept = sorted(row.risk for row in rows if not row.deleted_later)
