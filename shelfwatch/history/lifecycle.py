@@ -31,14 +31,16 @@ def action_transitions(history: DataFrame) -> DataFrame:
     D to A shows items that came back, and D to C changes to items that were gone. An item's first
     event comes from 'start' and has no gap.
     """
-    events = _events(history).previous("before", "action", "process_date").rows()
     gap = seconds_between(F.col("before.process_date"), F.col("process_date"))
-    per_item = events.groupBy(
-        "item_key",
-        F.coalesce("before.action", F.lit("start")).alias("from_action"),
-        F.col("action").alias("to_action"),
-    ).agg(F.count("*").alias("transitions"), F.sum(gap).alias("gap_seconds"))
 
+    def count_per_item(events: DataFrame) -> DataFrame:
+        return events.groupBy(
+            "item_key",
+            F.coalesce("before.action", F.lit("start")).alias("from_action"),
+            F.col("action").alias("to_action"),
+        ).agg(F.count("*").alias("transitions"), F.sum(gap).alias("gap_seconds"))
+
+    per_item = _events(history).previous("before", "action", "process_date").reduced(count_per_item)
     gap_days = F.sum("gap_seconds").cast("double") / SECONDS_PER_DAY
     key_prefix = prefix_of("item_key").alias("key_prefix")
     return per_item.groupBy(key_prefix, "from_action", "to_action").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -12,6 +13,10 @@ from shelfwatch.operators.skew import KeyProfile
 from shelfwatch.session import shuffle_partitions
 from shelfwatch.storage.scratch import materialize
 
+# Session setting: about the most rows that one task sorts, however few shuffle partitions are set.
+MAX_WINDOW_ROWS = "spark.shelfwatch.maxWindowRows"
+_DEFAULT_MAX_WINDOW_ROWS = 500_000
+
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 _WindowFunction = Callable[[Column, WindowSpec], Column]
@@ -23,7 +28,8 @@ class OrderedGroups:
 
     A plain window sends each group to one task. That is kept for ordinary groups, but hot groups
     are cut by range into consecutive blocks. A window function then runs inside every block, and
-    again over one summary row per block to carry its value across the cuts.
+    again over one summary row per block to carry its value across the cuts. The number of
+    tasks grows with the rows, so that the memory of each does not.
     """
 
     keys: tuple[str, ...]
@@ -44,19 +50,32 @@ class OrderedGroups:
         ``collapse`` is an aggregation that keeps the keys and leaves no two rows of a group tied
         in ``order``. For ordinary groups it shares one shuffle with all the windows.
         """
-        profile = KeyProfile.of(rows, keys)
+        spark = rows.sparkSession
+        task_rows = int(spark.conf.get(MAX_WINDOW_ROWS, str(_DEFAULT_MAX_WINDOW_ROWS)))
+        profile = KeyProfile.of(rows, keys, task_rows=task_rows)
+        needed = math.ceil(profile.row_bound / task_rows)
+        tasks = max(needed, shuffle_partitions(spark))
+
+        def divided(part: DataFrame, *by: str) -> DataFrame:
+            # Unless it is given a number, Spark merges partitions by their compressed size, down
+            # to one per core. That suits a small table, but says little about a sort's memory.
+            if needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+                return part.repartition(*by)
+            return part.repartition(tasks, *by)
+
         blocks = None
         if profile.is_skewed:
             pieces = len(profile.hot_hashes) * profile.pieces
-            block_count = min(pieces, 4 * shuffle_partitions(rows.sparkSession))
+            block_count = min(pieces, 4 * tasks)
             # Ranges are chosen by sampling, so store the blocks to have them cut only once.
             blocks = materialize(
                 collapse(rows.where(profile.is_hot))
                 .repartitionByRange(block_count, *keys, *order)
                 .withColumns({"_group": F.struct(*keys), "_block": F.spark_partition_id()})
             )
+            blocks = divided(blocks, "_group", "_block")
             rows = rows.where(~profile.is_hot)
-        return cls(tuple(keys), tuple(order), collapse(rows.repartition(*keys)), blocks)
+        return cls(tuple(keys), tuple(order), collapse(divided(rows, *keys)), blocks)
 
     def previous(self, name: str, *columns: str) -> OrderedGroups:
         """Add a struct with ``columns`` of the row before; null for a group's first row."""
@@ -106,9 +125,14 @@ class OrderedGroups:
         return replace(self, ordinary=self.ordinary.where(condition), blocks=blocks)
 
     def rows(self) -> DataFrame:
+        return self.reduced(lambda rows: rows)
+
+    def reduced(self, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The result of an aggregation within groups. Ordinary ones are not shuffled again."""
+        ordinary = aggregate(self.ordinary)
         if self.blocks is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.blocks.drop("_group", "_block"))
+            return ordinary
+        return ordinary.unionByName(aggregate(self.blocks.drop("_group", "_block")))
 
     def _add(
         self,

@@ -68,16 +68,30 @@ class KeyProfile:
         return cls(tuple(keys))
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], row_bound: int | None = None) -> KeyProfile:
-        """Scan the key columns, unless ``row_bound`` shows that no key can be hot."""
-        spark = rows.sparkSession
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        row_bound: int | None = None,
+        task_rows: int = sys.maxsize,
+    ) -> KeyProfile:
+        """Scan the key columns, unless ``row_bound`` shows that no key can be hot.
+
+        ``task_rows`` is for callers that add partitions to keep each within that many rows.
+        """
+        spark, value = rows.sparkSession, F.xxhash64(*keys)
         if row_bound is not None and row_bound <= _hot_limit(spark, 0):
             return cls(tuple(keys), row_bound=row_bound)
-        is_wide = shuffle_partitions(spark) > _MAX_SKETCHED_PARTITIONS
-        estimate = _sampled_counts if is_wide else _sketched_counts
-        row_count, counts = estimate(rows, F.xxhash64(*keys))
-
-        limit = _hot_limit(spark, row_count)
+        partitions = shuffle_partitions(spark)
+        if partitions > _MAX_SKETCHED_PARTITIONS:
+            row_count, counts = rows.count(), {}
+        else:
+            row_count, counts = _sketched_counts(rows, value)
+
+        partitions = max(partitions, math.ceil(row_count / task_rows))
+        limit = _hot_limit(spark, row_count // partitions)
+        if partitions > _MAX_SKETCHED_PARTITIONS and row_count > limit:
+            counts = _sampled_counts(rows, value, limit)
         hot = tuple(sorted(key for key, count in counts.items() if count > limit))
         # Several pieces may land in one partition, so make them well below the limit.
         pieces = math.ceil(8 * max(counts.values(), default=1) / limit)
@@ -98,10 +112,10 @@ class KeyProfile:
         return F.expr(f"xxhash64({keys}) IN ({hashes})")
 
 
-def _hot_limit(spark: SparkSession, row_count: int) -> int:
-    """The number of rows above which a key is hot in a table of this size."""
+def _hot_limit(spark: SparkSession, partition_rows: int) -> int:
+    """The number of rows above which a key is hot among partitions of this size."""
     floor = int(spark.conf.get(MIN_SPLIT_ROWS, str(_DEFAULT_MIN_SPLIT_ROWS)))
-    return max(floor, row_count // (2 * shuffle_partitions(spark)))
+    return max(floor, partition_rows // 2)
 
 
 def _sketched_counts(rows: DataFrame, value: Column) -> tuple[int, Mapping[int, float]]:
@@ -115,13 +129,9 @@ def _sketched_counts(rows: DataFrame, value: Column) -> tuple[int, Mapping[int,
     return row_count, counts
 
 
-def _sampled_counts(rows: DataFrame, value: Column) -> tuple[int, Mapping[int, float]]:
-    """The same from a count and a sample, which has a few hundred rows per shuffle partition."""
-    row_count = rows.count()
-    limit = _hot_limit(rows.sparkSession, row_count)
-    if row_count <= limit:
-        return row_count, {}
+def _sampled_counts(rows: DataFrame, value: Column, limit: int) -> Mapping[int, float]:
+    """The estimates above ``limit``, from a sample of a few hundred rows per shuffle partition."""
     fraction = min(1.0, _DRAWS_PER_HOT_KEY / limit)
     estimate = (F.count("*") / fraction).alias("estimate")
     estimates = rows.sample(fraction, seed=0).groupBy(value).agg(estimate)
-    return row_count, dict(estimates.where(F.col("estimate") > limit).collect())
+    return dict(estimates.where(F.col("estimate") > limit).collect())
