@@ -58,15 +58,18 @@ def item_active_periods(history: DataFrame) -> DataFrame:
     """
     is_active = F.col("action") != "D"
     was_active = F.coalesce(F.col("before.action") != "D", F.lit(False))
-    in_periods = (
+
+    def one_per_period(events: DataFrame) -> DataFrame:
+        return events.groupBy("item_key", "period_no").agg(
+            F.min("process_date").alias("active_from"),
+            F.max(F.when(~is_active, F.col("process_date"))).alias("active_to"),
+            F.count_if(is_active).alias("event_count"),
+        )
+
+    return (
         _events(history)
         .previous("before", "action")
         .running_sum("period_no", (is_active & ~was_active).cast("int"))
         .where(is_active | was_active)
-        .rows()
-    )
-    return in_periods.groupBy("item_key", "period_no").agg(
-        F.min("process_date").alias("active_from"),
-        F.max(F.when(~is_active, F.col("process_date"))).alias("active_to"),
-        F.count_if(is_active).alias("event_count"),
+        .reduced(one_per_period)
     )

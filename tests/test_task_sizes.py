@@ -42,3 +42,7 @@ def test_a_tiny_share_of_the_rows_is_hot_if_it_overfills_a_task(spark):
 
 def test_transitions_are_counted_in_small_tasks(spark, history):
     assert_runs_in_small_tasks(spark, lambda: lifecycle.action_transitions(history))
+
+
+def test_active_periods_are_found_in_small_tasks(spark, history):
+    assert_runs_in_small_tasks(spark, lambda: lifecycle.item_active_periods(history))
