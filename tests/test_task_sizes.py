@@ -46,3 +46,8 @@ def test_transitions_are_counted_in_small_tasks(spark, history):
 
 def test_active_periods_are_found_in_small_tasks(spark, history):
     assert_runs_in_small_tasks(spark, lambda: lifecycle.item_active_periods(history))
+
+
+def test_the_daily_assortment_is_counted_in_small_tasks(spark, history):
+    days = date(2024, 1, 1), date(2024, 1, 20)
+    assert_runs_in_small_tasks(spark, lambda: assortment.active_items_by_day(history, *days))
