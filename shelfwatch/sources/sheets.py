@@ -1,11 +1,12 @@
 """Workbook sheets as a table of raw rows, and the expressions that give their cells a type."""
 
 import io
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ _FIELDS = (
     "problem string, error string, places array<int>, header array<string>, row_no long, "
     "cells array<string>"
 )
+_CELLS = pa.list_(pa.string())
+_SHARED = pa.struct(
+    {"problem": pa.string(), "error": pa.string(), "places": pa.list_(pa.int32()), "header": _CELLS}
+)
+_ROW = pa.struct({"row_no": pa.int64(), "cells": _CELLS})
+_FILE_ROW = pa.array([(FILE_RECORD, None)], _ROW)
 _BATCH_ROWS = 5_000
 _ERROR_CHARS = 500
 _PLAIN_DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)\z"
@@ -64,30 +71,46 @@ def read_sheets(requests: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
 def _unpack_all(
     headers: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # Handing a batch to Spark costs about as much as parsing a small file, so files share batches.
     wanted = [xlsx.TEXT + text for text in headers]
     for batch in batches:
-        for index, request in enumerate(batch.drop_columns("origin").to_pylist()):
-            problem, error, header, parts = _unpack(request)
-            places = [header.index(cell) if cell in header else ABSENT for cell in wanted]
-            constants = {
-                "origin": batch["origin"][index],
-                "problem": pa.scalar(problem, pa.string()),
-                "error": pa.scalar(error, pa.string()),
-                "places": pa.scalar(None if problem else places, pa.list_(pa.int32())),
-                "header": pa.scalar(None if problem else header, pa.list_(pa.string())),
-            }
-            yield _with_constants(constants, _to_arrow([(FILE_RECORD, None)]))
-            if ABSENT not in places:
-                constants["header"] = pa.scalar(None, pa.list_(pa.string()))
-            yield from (_with_constants(constants, part) for part in parts)
-
-
-def _with_constants(constants: dict[str, pa.Scalar], rows: dict[str, pa.Array]) -> pa.RecordBatch:
-    size = len(rows["row_no"])
-    return pa.record_batch({name: pa.repeat(it, size) for name, it in constants.items()} | rows)
-
-
-def _unpack(request: dict) -> tuple[str | None, str | None, xlsx.Cells, list[dict]]:
+        requests = enumerate(batch.drop_columns("origin").to_pylist())
+        parts = ((index, *part) for index, request in requests for part in _parts(request, wanted))
+        waiting, size = [], 0
+        for part in parts:
+            waiting.append(part)
+            size += len(part[-1])
+            if size >= _BATCH_ROWS:
+                yield _joined(batch["origin"], waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield _joined(batch["origin"], waiting)
+
+
+def _parts(request: dict, wanted: xlsx.Cells) -> Iterator[tuple[tuple, pa.StructArray]]:
+    """A request's records in runs, each behind the ``_SHARED`` values of all its records."""
+    problem, error, header, runs = _unpack(request)
+    if problem:
+        yield (problem, error, None, None), _FILE_ROW
+        return
+    places = [header.index(cell) if cell in header else ABSENT for cell in wanted]
+    yield (None, None, places, header), _FILE_ROW
+    for rows in runs:
+        yield (None, None, places, header if ABSENT in places else None), rows
+
+
+def _joined(origins: pa.Array, parts: list[tuple[int, tuple, pa.StructArray]]) -> pa.RecordBatch:
+    indexes, shared, runs = zip(*parts)
+    part_of_row = np.repeat(np.arange(len(parts)), [len(rows) for rows in runs])
+    columns = [
+        origins.take(np.take(indexes, part_of_row)),
+        *pa.array(shared, _SHARED).take(part_of_row).flatten(),
+        *pa.concat_arrays(runs).flatten(),
+    ]
+    return pa.record_batch(columns, ["origin", *(field.name for field in (*_SHARED, *_ROW))])
+
+
+def _unpack(request: dict) -> tuple[str | None, str | None, xlsx.Cells, list[pa.StructArray]]:
     """Read a sheet, which the format limits to about a million rows, before giving out any."""
     header: xlsx.Cells = []
 
@@ -100,7 +123,7 @@ def _unpack(request: dict) -> tuple[str | None, str | None, xlsx.Cells, list[dic
                 yield row_no, cells
 
     try:
-        return None, None, header, [_to_arrow(rows) for rows in batched(records(), _BATCH_ROWS)]
+        return None, None, header, [pa.array(run, _ROW) for run in batched(records(), _BATCH_ROWS)]
     except xlsx.SheetNotFound:
         return NO_SHEET, None, [], []
     except xlsx.DAMAGE as error:
@@ -117,14 +140,6 @@ def _open(request: dict) -> BinaryIO:
         return io.BytesIO(file.read())
 
 
-def _to_arrow(records: Iterable[tuple[int, xlsx.Cells | None]]) -> dict[str, pa.Array]:
-    row_numbers, cells = zip(*records)
-    return {
-        "row_no": pa.array(row_numbers, pa.int64()),
-        "cells": pa.array(cells, pa.list_(pa.string())),
-    }
-
-
 def cell_date(cell: Column) -> Column:
     """The day shown by a date cell; null for any other cell."""
     kind, stored = _split(cell)
